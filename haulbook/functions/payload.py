@@ -12,38 +12,69 @@ bad input: what cannot be read becomes null.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 
 from haulbook.rules import ResponseRules
+from haulbook.schemas import METRICS
 
-# How Spark prints the falsy values that are not strings.
-_FALSY = "'null', 'false', '0', '0.0', '-0.0', '[]', '{}'"
+# The falsy values as Spark prints them.
+_FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
-_DECIMAL = r"^\s*+[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|infinity|inf))\s*+\z"
 
 
-def struct_of(names: Iterable[str], kind: str) -> str:
-    """A struct type whose fields all have the type ``kind``."""
-    return f"STRUCT<{', '.join(f'`{name}`: {kind}' for name in names)}>"
+def struct_type(kinds: Mapping[str, str]) -> str:
+    """A struct type with the given fields."""
+    return f"STRUCT<{', '.join(f'`{name}`: {kind}' for name, kind in kinds.items())}>"
+
+
+def struct_of(values: Mapping[str, str]) -> str:
+    """A struct with the given fields."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
 
 
 def sealed_document(body: str) -> str:
     """Parse ``body`` as the first element of an array whose second element is a checksum of it.
 
     ``try_parse_json`` stops after the first value and ignores whatever follows. With the checksum in place,
-    `whole_value` can tell that the body was one JSON value and nothing else.
+    `shape` can tell that the body was one JSON value and nothing else.
     """
     return f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
 
 
-def whole_value(document: str, body: str) -> str:
-    """The body's value out of its `sealed_document`; null unless the body was valid JSON."""
-    return f"if(try_variant_get({document}, '$[1]', 'bigint') = xxhash64({body}), variant_get({document}, '$[0]'), NULL)"
+def extract(document: str, member: str | None = None, kind: str = "VARIANT") -> str:
+    """The body of a `sealed_document`, or one of its members, as ``kind``; null if it is not of that kind."""
+    return f"try_variant_get({document}, '{_path(member)}', '{kind}')"
+
+
+def _path(member: str | None) -> str:
+    return "$[0]" if member is None else f'$[0]["{member}"]'
+
+
+def shape(document: str, body: str) -> str:
+    """What the body of a `sealed_document` is: 'object', 'array' or 'scalar', or null if it is not valid JSON."""
+    return f"""CASE WHEN try_variant_get({document}, '$[1]', 'BIGINT') IS DISTINCT FROM xxhash64({body}) THEN NULL
+        WHEN {extract(document, kind="STRUCT<_: VARIANT>")} IS NOT NULL THEN 'object'
+        WHEN {extract(document, kind="ARRAY<VARIANT>")} IS NOT NULL THEN 'array' ELSE 'scalar' END"""
+
+
+def list_name(document: str, names: Sequence[str]) -> str:
+    """Which of ``names`` is the body's first truthy member. A filled array is recognised without printing it."""
+    branches = (
+        f"""WHEN try_variant_get({document}, '{_path(name)}[0]', 'VARIANT') IS NOT NULL
+            OR {json_is_truthy(json_text(extract(document, name)))} THEN '{name}'"""
+        for name in names
+    )
+    return f"CASE {' '.join(branches)} END"
+
+
+def json_text(variant: str) -> str:
+    """An element or member as compact JSON text."""
+    return f"coalesce(to_json({variant}), 'null')"
 
 
 def json_is_truthy(json: str) -> str:
     """Whether a value, given as compact JSON text, is truthy."""
-    return f"{json} NOT IN ({_FALSY}, '\"\"')"
+    return f"{json} NOT IN {_FALSY}"
 
 
 def json_type(json: str) -> str:
@@ -53,29 +84,39 @@ def json_type(json: str) -> str:
         WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
-def first_truthy(variants: Iterable[str]) -> str:
-    """The first truthy one of some VARIANT values. A filled array is recognised without printing it."""
-    branches = (
-        f"WHEN variant_get({value}, '$[0]') IS NOT NULL OR {json_is_truthy(f'to_json({value})')} THEN {value}"
-        for value in variants
-    )
-    return f"CASE {' '.join(branches)} END"
+def sent_record(rules: ResponseRules) -> str:
+    """The type of a record whose members stay as they were sent."""
+    return struct_type(dict.fromkeys(rules.known_members, "VARIANT"))
 
 
-def first_truthy_text(texts: str, raw: str, names: Iterable[str]) -> str:
-    """The text of a record's first truthy member among ``names``, with '1' for true.
+def coerced_record(rules: ResponseRules) -> str:
+    """The type of a record whose dates are text and whose metrics are numbers.
 
-    ``texts`` is the record cast to a struct of strings, which settles nearly every value. The VARIANT ``raw`` is
-    only consulted for the few spellings that a string shares with another type, such as 0 and "0".
+    Numeric text becomes its value and true becomes 1. Anything else that is not a number becomes null.
     """
-    members = (
-        f"""CASE WHEN {texts}.`{name}` IS NULL OR {texts}.`{name}` = '' THEN NULL
-            WHEN {texts}.`{name}` NOT IN ({_FALSY}, 'true')
-                OR schema_of_variant(variant_get({raw}, '$["{name}"]')) = 'STRING' THEN {texts}.`{name}`
-            WHEN {texts}.`{name}` = 'true' THEN '1' END"""
-        for name in names
+    kinds = {name: "DOUBLE" if field in METRICS else "STRING" for field, names in rules.member_names for name in names}
+    return struct_type(kinds)
+
+
+def first_truthy(field: str, results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The one of ``results`` that belongs to the first truthy member of a record.
+
+    The record is in scope twice, as ``sent`` and as ``coerced``. The coerced value settles nearly every member; only
+    those that might be falsy, such as 0 and "0", are printed to tell them apart.
+    """
+    clearly_truthy = "{} <> 0" if field in METRICS else f"octet_length({{}}) > {max(map(len, _FALSY))}"
+    branches = (
+        f"""WHEN sent.`{name}` IS NOT NULL
+            AND ({clearly_truthy.format(f"coerced.`{name}`")} OR {json_is_truthy(json_text(f"sent.`{name}`"))})
+            THEN {result}"""
+        for name, result in results.items()
     )
-    return f"coalesce({', '.join(members)})"
+    return f"CASE {' '.join(branches)} ELSE {otherwise} END"
+
+
+def field_value(field: str, names: Sequence[str]) -> str:
+    """The coerced value of a field's `first_truthy` member. Without one, a metric is 0 and the date is null."""
+    return first_truthy(field, {name: f"coerced.`{name}`" for name in names}, "0D" if field in METRICS else "NULL")
 
 
 def record_date(text: str) -> str:
@@ -83,12 +124,6 @@ def record_date(text: str) -> str:
     return f"if(left({text}, 10) RLIKE r'{_DAY}', try_cast(left({text}, 10) AS DATE), NULL)"
 
 
-def metric(text: str) -> str:
-    """Decimal text as a double: 0 if nothing was sent, and null if what was sent is not a number."""
-    return f"""CASE WHEN {text} IS NULL THEN 0D
-        WHEN {text} RLIKE r'{_DECIMAL}' THEN coalesce(try_cast({text} AS DOUBLE), double('NaN')) END"""
-
-
 def distance_in_km(distance: str, rules: ResponseRules) -> str:
     """A distance too large to be kilometres, rescaled from metres; any other distance as it is."""
     return f"if({distance} > {rules.metres_above!r}D, {distance} / {rules.metres_per_km!r}D, {distance})"

@@ -17,13 +17,15 @@ from haulbook.sources.storage import StoredTable
 _QUARANTINE = struct(
     run_date=DATE, plate=STRING, attempt=INT, pos=INT, bad_field=STRING, list_length=INT, raw_element=STRING
 )
-_STATUS_LOG = struct(seq=LONG, line_no=LONG, plate=STRING, recency=LONG, status_ts=LOCAL_TIME, status=STRING, part=STRING)
+_STATUS_LOG = struct(
+    seq=LONG, line_no=LONG, plate=STRING, recency=LONG, status_ts=LOCAL_TIME, status=STRING, part=STRING
+)
 
 
 def quarantine_records(log: DataFrame, path: str, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
     """Store the malformed records of the runs in ``log``, in place of those runs' earlier ones; return the table."""
     table = StoredTable(log.sparkSession, path, _QUARANTINE, ["run_date"])
-    malformed = malformed_records(judge(spread_small(log.where("http_status = 200")), rules))
+    malformed = malformed_records(judge(spread_small(log.where("http_status = 200")), rules), rules)
     table.replace(malformed, table.count_by_partition(log))
     return table.read()
 

@@ -14,6 +14,8 @@ from haulbook.operators.upsert import upsert
 from haulbook.schemas import HISTORY, LOAD_ORDER, MONTH, require_columns
 from haulbook.sources.storage import StoredTable
 
+# A history has few months, so each is written by at least this many tasks.
+_LANES_PER_MONTH = 4
 _log = logging.getLogger(__name__)
 
 
@@ -34,7 +36,7 @@ class StoredHistory(StoredTable):
         """Store an existing history, replacing the months it brings and no others."""
         require_columns(rows, HISTORY)
         if not rows.isEmpty():
-            self.replace(self.clustered(rows))
+            self.replace(self.clustered(rows.selectExpr("*", f"pmod(hash(plate), {_LANES_PER_MONTH}) AS lane"), "lane"))
 
     def save(self, batch: DataFrame, order: Sequence[str] = LOAD_ORDER) -> int:
         """Upsert the rows with activity as if one by one in ``order``; return their number, repeats included.
@@ -45,7 +47,7 @@ class StoredHistory(StoredTable):
         submitted = batch.where(has_activity())
         months = self.count_by_partition(submitted)
         if months:
-            self.replace(upsert(self.read(months), submitted, order))
+            self.replace(upsert(self.read(months), submitted, order), months)
         count = sum(months.values())
         _log.info("Submitted %d rows to %d months of %s", count, len(months), self.path)
         return count

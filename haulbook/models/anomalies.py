@@ -19,7 +19,7 @@ from haulbook.schemas import HISTORY_KEY, METRICS
 from haulbook.sources.scratch import materialize
 
 # A generous first guess at the spread of each gap. It only decides which days the first estimate is made from.
-_FIRST_SPREADS = {"score": 0.1, "distance_km": 1.0, "avg_speed": 0.2, "fuel_total": 0.1, "onboard_avg": 0.1, "odometer": 1.0}
+_FIRST_SPREADS = dict(score=0.1, distance_km=1.0, avg_speed=0.2, fuel_total=0.1, onboard_avg=0.1, odometer=1.0)
 # No gap is taken to be steadier than this share of its first guess.
 _SPREAD_FLOOR = 0.1
 _REFITS = 2
@@ -70,8 +70,10 @@ def _with_squared_distance(days: DataFrame, covariance: np.ndarray) -> DataFrame
     patterns = [[i for i in range(len(METRICS)) if bits >> i & 1] for bits in range(2 ** len(METRICS))]
     table = F.from_json(F.lit(str([_weights(covariance, present) for present in patterns])), "array<array<double>>")
     pattern = F.expr(" + ".join(f"if({gap} IS NULL, 0, {1 << i})" for i, gap in enumerate(_GAPS)))
-    terms = (f"zeroifnull(weights[{n}] * {_GAPS[i]} * {_GAPS[j]})" for n, (i, j) in enumerate(_PAIRS))
-    return days.withColumn("weights", table[pattern]).selectExpr("*", f"{' + '.join(terms)} AS squared")
+    terms = (f"zeroifnull(get(weights, {n})) * gap_{i} * gap_{j}" for n, (i, j) in enumerate(_PAIRS))
+    zero_if_missing = {f"gap_{i}": F.zeroifnull(gap) for i, gap in enumerate(_GAPS)}
+    filled = days.withColumns({"weights": table[pattern], **zero_if_missing})
+    return filled.selectExpr("*", f"{' + '.join(terms)} AS squared")
 
 
 def _ordinary_covariance(days: DataFrame) -> np.ndarray:
@@ -79,12 +81,16 @@ def _ordinary_covariance(days: DataFrame) -> np.ndarray:
     first_guess = np.diag([_FIRST_SPREADS[metric] ** 2 for metric in METRICS])
     covariance = first_guess
     for _ in range(_REFITS):
-        ordinary = _with_squared_distance(days.dropna(subset=_GAPS), covariance).where(f"squared < {_ORDINARY}")
-        count, *moments = ordinary.selectExpr("count(*)", *(f"avg({_GAPS[i]} * {_GAPS[j]})" for i, j in _PAIRS)).first()
-        if count <= len(_PAIRS):
+        complete = _with_squared_distance(days.dropna(subset=_GAPS), covariance)
+        # Ordinary days are marked, not filtered: a filter would pull the whole formula into the scan's loop, which
+        # would then be too long for the JVM to compile.
+        marked = complete.selectExpr("*", f"double(squared < {_ORDINARY}) AS ordinary")
+        products = (f"sum(ordinary * gap_{i} * gap_{j})" for i, j in _PAIRS)
+        count, *sums = marked.selectExpr("sum(ordinary)", *products).first()
+        if not count or count <= len(_PAIRS):
             break
         upper = np.zeros_like(covariance)
-        upper[np.triu_indices(len(METRICS))] = np.round(moments, 9)
+        upper[np.triu_indices(len(METRICS))] = np.round(np.divide(sums, count), 9)
         covariance = upper + np.triu(upper, 1).T + first_guess * _SPREAD_FLOOR**2
     return covariance
 

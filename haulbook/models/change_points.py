@@ -13,24 +13,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.models.common import MAX_EFFICIENCY_GAP, driven_days
+from haulbook.operators.skew import join_per_day
 from haulbook.schemas import HISTORY_KEY
 
 # For normal noise, the median size of the step from one day to the next is this many standard deviations.
 _MEDIAN_STEP = 0.954
 _MIN_NOISE = 0.005
+# In a shift that lasts, every day keeps at least this share of it between itself and the other side's level.
+_MIN_SEPARATION = 0.25
 
 
 def _adjusted_levels(history: DataFrame) -> DataFrame:
     """Log efficiency per driven day as ``level``, less the fleet's mean gap on that day."""
     usual = F.median("log_efficiency").over(Window.partitionBy("plate"))
-    days = driven_days(history).select(*HISTORY_KEY, "log_efficiency").withColumn("gap", F.col("log_efficiency") - usual)
+    days = driven_days(history).withColumn("gap", F.col("log_efficiency") - usual)
     # The extra weight in the divisor keeps a vehicle's own shift from passing for the day's when few were driving.
     one_per_day = (
         days.where(f"abs(gap) < {MAX_EFFICIENCY_GAP}")
         .groupBy("record_date")
         .agg(F.expr("round(sum(gap) / (count(*) + 20), 9) AS day_effect"))
     )
-    adjusted = days.join(F.broadcast(one_per_day), "record_date", "left")
+    adjusted = join_per_day(days, one_per_day, "record_date", "left")
     return adjusted.selectExpr(*HISTORY_KEY, "log_efficiency - zeroifnull(day_effect) AS level")
 
 
@@ -40,14 +43,11 @@ def efficiency_changes(
     """One row per shift: the first driven day at the new level, and the km per litre before and after.
 
     Levels are taken over ``span`` driven days on either side. They must differ by the fraction ``min_change`` and by
-    ``min_strength`` standard errors, and the far half of each side must still show half of the difference.
+    ``min_strength`` standard errors, and neither side may come near the level of the other on any day.
     """
     vehicle = Window.partitionBy("plate")
     by_day = vehicle.orderBy("record_date")
 
-    def mean(first: int, last: int) -> Column:
-        return F.avg("smooth").over(by_day.rowsBetween(first, last))
-
     def neighbour(step: int) -> Column:
         """The level ``step`` days on; at either end of the series, the one two days the other way."""
         return F.coalesce(F.lead("level", step).over(by_day), F.lead("level", -2 * step).over(by_day), "level")
@@ -58,27 +58,27 @@ def efficiency_changes(
             "step": F.abs(F.col("level") - F.lag("level").over(by_day)),
         }
     )
-    tried = smoothed.withColumns(
-        {
-            "noise": F.greatest(F.median("step").over(vehicle) / _MEDIAN_STEP, F.lit(_MIN_NOISE)),
-            "has_room": F.lag("level", span).over(by_day).isNotNull() & F.lead("level", span - 1).over(by_day).isNotNull(),
-            "before": mean(-span, -1),
-            "after": mean(0, span - 1),
-            "far_shift": mean(span // 2, span - 1) - mean(-span, -span // 2 - 1),
-        }
-    ).selectExpr("*", "after - before AS shift", f"abs(after - before) / (noise * {sqrt(2 / span)}) AS strength")
+    trailing = by_day.rowsBetween(1 - span, 0)
+    side = F.struct(*(F.expr(f"{name}(smooth)").over(trailing).alias(name) for name in ("count", "min", "avg", "max")))
+    noise = F.greatest(F.median("step").over(vehicle) / _MEDIAN_STEP, F.lit(_MIN_NOISE))
+    closest_approach = """if(shift > 0,
+        least(after.min - before.avg, after.avg - before.max), least(before.min - after.avg, before.avg - after.max))"""
     merit = F.expr("struct(abs(shift) AS size, record_date)")
     return (
-        tried.where("has_room")
+        smoothed.withColumns({"side": side, "noise": noise})
+        .withColumns({"before": F.lag("side").over(by_day), "after": F.lead("side", span - 1).over(by_day)})
+        .where(f"before.count = {span} AND after IS NOT NULL")
+        .selectExpr("*", "after.avg - before.avg AS shift")
+        .selectExpr("*", f"abs(shift) / (noise * {sqrt(2 / span)}) AS strength")
         .withColumn("is_best", merit == F.max(merit).over(by_day.rowsBetween(1 - span, span - 1)))
         .where(f"is_best AND abs(shift) >= {log1p(min_change)} AND strength >= {min_strength}")
-        .where("far_shift * sign(shift) >= abs(shift) / 2")
+        .where(f"{closest_approach} >= abs(shift) * {_MIN_SEPARATION}")
         .selectExpr(
             "plate",
             "record_date AS change_date",
             "if(shift > 0, 'improved', 'worsened') AS direction",
-            "exp(before) AS km_per_litre_before",
-            "exp(after) AS km_per_litre_after",
+            "exp(before.avg) AS km_per_litre_before",
+            "exp(after.avg) AS km_per_litre_after",
             "expm1(shift) AS relative_change",
             "strength",
         )

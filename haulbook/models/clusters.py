@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.values import is_driven_day
@@ -27,17 +27,20 @@ def usage_features(history: DataFrame, min_days: int = 10) -> DataFrame:
     return vehicles.where(F.col("days") >= min_days).drop("days")
 
 
-def _standardised(name: str, mean: float, spread: float) -> Column:
-    return (F.col(name) - mean) / spread if spread > _CONSTANT_SPREAD * abs(mean) else F.lit(0.0)
-
-
 def usage_clusters(history: DataFrame, profiles: int = 4, seed: int = 1) -> DataFrame:
-    """`usage_features` with a ``cluster_id``. Clusters are numbered by rising mean daily distance."""
+    """`usage_features` with a ``cluster_id``. Clusters are numbered by rising mean daily distance.
+
+    Features are standardised, and one that is the same for all vehicles is left out.
+    """
     vehicles = materialize(usage_features(history), "usage")
-    count, *moments = vehicles.selectExpr("count(*)", *(f"struct(avg({f}), stddev_pop({f}))" for f in _FEATURES)).first()
-    if not count:
+    moments = vehicles.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES)).first()
+    scaled = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(_FEATURES, moments)
+        if spread and spread > _CONSTANT_SPREAD * abs(mean)
+    ]
+    if not scaled:
         return vehicles.withColumn("cluster_id", F.lit(0))
-    scaled = [_standardised(name, *moment) for name, moment in zip(_FEATURES, moments)]
     points = vehicles.withColumn("features", feature_vector(scaled))
     model = KMeans(k=profiles, seed=seed, maxIter=100, tol=5e-3).fit(points)
     distances = [centre[0] for centre in model.clusterCenters()]

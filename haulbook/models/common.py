@@ -45,7 +45,8 @@ def fit_linear(examples: DataFrame, label: Column | str, features: Sequence[str]
 
 def fit_chance(examples: DataFrame, label: str, features: Sequence[str]) -> Column:
     """The chance that ``label`` is true, by logistic regression; one half if there are no examples."""
-    log_odds = _fit(LogisticRegression(regParam=_RIDGE, family="binomial", tol=1e-5), examples, label, features, F.lit(0.0))
+    estimator = LogisticRegression(regParam=_RIDGE, family="binomial", tol=1e-5)
+    log_odds = _fit(estimator, examples, label, features, F.lit(0.0))
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -57,5 +58,5 @@ def _fit(
         if not training.count():
             return fallback
         model = estimator.fit(training)
-    intercept, *weights = (f"double('{round(float(w), _WEIGHT_DECIMALS)}')" for w in (model.intercept, *model.coefficients))
-    return F.expr(" + ".join([intercept, *(f"{weight} * zeroifnull({name})" for weight, name in zip(weights, features))]))
+    weights = {"1": model.intercept} | {f"zeroifnull({name})": w for name, w in zip(features, model.coefficients)}
+    return F.expr(" + ".join(f"double('{weight:.{_WEIGHT_DECIMALS}f}') * {term}" for term, weight in weights.items()))

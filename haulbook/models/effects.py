@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.models.common import driven_days
+from haulbook.operators.skew import join_per_day
 from haulbook.schemas import HISTORY_KEY
 from haulbook.sources.scratch import cached, materialize
 
@@ -26,7 +27,7 @@ def vehicle_effects(history: DataFrame, sweeps: int = 10) -> DataFrame:
                 .groupBy("record_date")
                 .agg(F.expr("avg(log_efficiency - vehicle_effect) AS day_effect"))
             )
-            adjusted = days.join(F.broadcast(day_effects), "record_date")
+            adjusted = join_per_day(days, day_effects, "record_date")
         vehicles = adjusted.groupBy("plate").agg(
             F.count("*").alias("driven_days"),
             F.exp(F.avg("log_efficiency")).alias("raw_km_per_litre"),

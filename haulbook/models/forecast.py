@@ -62,11 +62,12 @@ def forecast_distance(history: DataFrame, first_day: date) -> DataFrame:
     origin = first_day - timedelta(days=1)
     origins = [origin - timedelta(weeks=back) for back in range(_TRAINING_WEEKS + 1)]
     pooled = f"if(weekday(forecast_date) < 5, {_POOLED_WEEKS}, 0)"
+    chance = f"least((same_weekday[day] + {pooled} * workdays / (5 * weeks)) / (weeks + {pooled}), 1)"
     days = (
         materialize(_vehicle_weeks(history, origins), "vehicle-weeks")
         .selectExpr("*", "span / 7 AS weeks", "posexplode(actual) AS (day, actual_km)")
         .selectExpr("*", "date_add(origin, day + 1) AS forecast_date")
-        .selectExpr("*", f"least((same_weekday[day] + {pooled} * workdays / (5 * weeks)) / (weeks + {pooled}), 1) AS chance")
+        .selectExpr("*", f"{chance} AS chance")
         .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
     )
     is_past = F.col("origin") < origin

@@ -45,7 +45,8 @@ def predict_fuel(history: DataFrame, train_before: date) -> DataFrame:
         }
     )
     gap = F.col("log_efficiency") - F.col("usual")
-    driving_effect = fit_linear(days.where(is_training & (F.abs(gap) < MAX_EFFICIENCY_GAP)), gap, ["score_gap"], F.lit(0.0))
+    examples = days.where(is_training & (F.abs(gap) < MAX_EFFICIENCY_GAP))
+    driving_effect = fit_linear(examples, gap, ["score_gap"], F.lit(0.0))
 
     prior = f"-coalesce(ln(nanvl(group_rate, NULL)), ln({_DEFAULT_LITRES_PER_KM}))"
     level = F.expr(f"(known_days * zeroifnull(usual) + {_GROUP_WEIGHT} * {prior}) / (known_days + {_GROUP_WEIGHT})")

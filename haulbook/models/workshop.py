@@ -9,40 +9,48 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import date_array
 from haulbook.functions.values import clamp, is_driven_day
-from haulbook.models.common import fit_chance, sent_score
+from haulbook.models.common import MAX_SCORE, fit_chance, sent_score
 from haulbook.operators.skew import join_lookup
 from haulbook.rules import WORKSHOP_LABEL
 from haulbook.sources.scratch import materialize
 
-HORIZON_DAYS = 14
-_TELEMETRY_DAYS = 90
-_VISIT_DAYS = 730
+HORIZON_WEEKS = 2
+_TELEMETRY_WEEKS = 13
+_VISIT_WEEKS = 104
 _TRAINING_CUTOFFS = 6
-_FEATURES = ("week_sag", "fortnight_sag", "score_sag", "log_visits", "just_serviced", "silent_weeks")
+# Weeks are numbered from the real cutoff, which begins week 0. A training cutoff's outcome is over by then.
+_CUTOFFS = (0, *range(-HORIZON_WEEKS, -HORIZON_WEEKS - _TRAINING_CUTOFFS, -1))
+_SAGS = {"week_sag": ("efficiency", 1), "fortnight_sag": ("efficiency", 2), "score_sag": ("score", 2)}
+# Wear explains no more than this; anything beyond is a fault in the data.
+_SAG_RANGE = (-0.05, 0.2)
+_FEATURES = (*_SAGS, "log_visits", "just_serviced", "silent_week")
 
 
-def _at_cutoffs(rows: DataFrame, day: str, cutoffs: list[date], look_back: int, look_ahead: int) -> DataFrame:
-    """Repeat each row for the cutoffs it is in reach of, with its ``age`` in days; 1 is the day before the cutoff."""
-    in_reach = F.col(day).between(min(cutoffs) - timedelta(look_back), max(cutoffs) + timedelta(look_ahead - 1))
+def _at_cutoffs(weeks: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
+    """Repeat each ``week`` for the cutoffs it is in reach of, with its ``age``; 1 is the week before the cutoff."""
     return (
-        rows.where(in_reach)
-        .withColumn("cutoff", F.explode(date_array(cutoffs)))
-        .withColumn("age", F.datediff("cutoff", day))
+        weeks.withColumn("cutoff", F.explode(F.lit(list(_CUTOFFS))))
+        .selectExpr("*", "cutoff - week AS age")
         .where(f"age BETWEEN {1 - look_ahead} AND {look_back}")
     )
 
 
-def _visit_record(status_history: DataFrame, vehicle_status: DataFrame, cutoffs: list[date], label: str) -> DataFrame:
-    """Per plate and cutoff: its earlier visits, and whether one followed."""
-    entries = join_lookup(status_history, vehicle_status.where(F.col("status") == label), "status_id")
-    visit_days = entries.selectExpr("plate", "date(status_ts) AS day").distinct()
+def _in_weeks(rows: DataFrame, day: str, cutoff: date, look_back: int, look_ahead: int) -> DataFrame:
+    """The rows that some cutoff can reach, with the number of their ``week``."""
+    first_day, end = (cutoff + timedelta(weeks=weeks) for weeks in (min(_CUTOFFS) - look_back, look_ahead))
+    in_reach = rows.where(f"{day} >= DATE '{first_day}' AND {day} < DATE '{end}'")
+    return in_reach.selectExpr("*", f"floor(datediff({day}, DATE '{cutoff}') / 7) AS week")
+
+
+def _visit_record(entries: DataFrame, cutoff: date) -> DataFrame:
+    """Per plate and cutoff: its earlier workshop visits, and whether one followed."""
+    weeks = _in_weeks(entries, "date(status_ts)", cutoff, _VISIT_WEEKS, HORIZON_WEEKS).select("plate", "week")
     return (
-        _at_cutoffs(visit_days, "day", cutoffs, _VISIT_DAYS, HORIZON_DAYS)
+        _at_cutoffs(weeks.distinct(), _VISIT_WEEKS, HORIZON_WEEKS)
         .groupBy("plate", "cutoff")
         .agg(
             F.expr("bool_or(age <= 0) AS entered_workshop"),
@@ -52,35 +60,38 @@ def _visit_record(status_history: DataFrame, vehicle_status: DataFrame, cutoffs:
     )
 
 
-def _examples(history: DataFrame, visits: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """Features and outcome for each cutoff and each plate that reported in the two weeks before it."""
-    days = history.select(
-        "plate",
-        "record_date",
-        F.when(is_driven_day(), F.expr("ln(distance_km) - ln(fuel_total)")).alias("log_efficiency"),
-        sent_score().alias("score"),
+def _weekly_levels(history: DataFrame, cutoff: date) -> DataFrame:
+    """Per plate and week on record: mean log efficiency without the worst day, which may be a leak, and mean score."""
+    days = _in_weeks(history, "record_date", cutoff, _TELEMETRY_WEEKS, 0).withColumn(
+        "level", F.when(is_driven_day(), F.expr("ln(distance_km) - ln(fuel_total)"))
+    )
+    return days.groupBy("plate", "week").agg(
+        F.expr("coalesce(try_divide(sum(level) - min(level), count(level) - 1), min(level)) AS efficiency"),
+        (F.avg(sent_score()) / MAX_SCORE).alias("score"),
     )
 
-    def sag(value: str, last_days: int) -> str:
-        """How far the recent median, since the last visit, lies below the vehicle's better days."""
-        is_recent = f"age <= {last_days} AND (visit_age IS NULL OR age < visit_age)"
-        return f"percentile({value}, 0.7) - median(if({is_recent}, {value}, NULL))"
+
+def _examples(levels: DataFrame, visits: DataFrame) -> DataFrame:
+    """Features and outcome for each cutoff and each plate that reported in the two weeks before it."""
+
+    def sag(level: str, weeks: int) -> Column:
+        """How far the last weeks, since the last visit, lie below the vehicle's better weeks."""
+        is_recent = f"age <= {weeks} AND (visit_age IS NULL OR age < visit_age)"
+        better_weeks = f"avg({level}) + stddev_pop({level}) / 2"
+        return clamp(F.expr(f"{better_weeks} - avg(if({is_recent}, {level}, NULL))"), *_SAG_RANGE)
 
     return (
-        _at_cutoffs(days, "record_date", cutoffs, _TELEMETRY_DAYS, 0)
+        _at_cutoffs(levels, _TELEMETRY_WEEKS, 0)
         .join(visits, ["plate", "cutoff"], "left")
         .groupBy("plate", "cutoff")
         .agg(
             F.expr("coalesce(bool_or(entered_workshop), false) AS entered_workshop"),
-            F.expr(f"{sag('log_efficiency', 7)} AS week_sag"),
-            F.expr(f"{sag('log_efficiency', 14)} AS fortnight_sag"),
-            F.expr(f"({sag('score', 10)}) / 100 AS score_sag"),
+            *(sag(*definition).alias(name) for name, definition in _SAGS.items()),
             F.expr("log1p(max(visits)) AS log_visits"),
-            F.expr(f"int(min(visit_age) <= {HORIZON_DAYS}) AS just_serviced"),
-            F.expr("min(age) / 7 AS silent_weeks"),
+            F.expr(f"int(min(visit_age) <= {HORIZON_WEEKS}) AS just_serviced"),
+            F.expr("min(age) - 1 AS silent_week"),
         )
-        .where(f"silent_weeks <= {HORIZON_DAYS} / 7")
-        .withColumns({name: clamp(name, -0.05, 0.2) for name in ("week_sag", "fortnight_sag", "score_sag")})
+        .where(f"silent_week < {HORIZON_WEEKS}")
     )
 
 
@@ -88,10 +99,7 @@ def workshop_risk(
     history: DataFrame, status_history: DataFrame, vehicle_status: DataFrame, cutoff: date, label: str = WORKSHOP_LABEL
 ) -> DataFrame:
     """Each reporting plate's ``risk`` for the two weeks from ``cutoff``, beside what then happened."""
-    earlier = [cutoff - timedelta(days=HORIZON_DAYS, weeks=back) for back in range(_TRAINING_CUTOFFS)]
-    cutoffs = [*earlier, cutoff]
-    visits = _visit_record(status_history, vehicle_status, cutoffs, label)
-    examples = materialize(_examples(history, visits, cutoffs), "workshop-examples")
-    is_past = F.col("cutoff") < cutoff
-    risk = fit_chance(examples.where(is_past), "entered_workshop", _FEATURES)
-    return examples.where(~is_past).select("plate", "entered_workshop", F.round(risk, 6).alias("risk"))
+    entries = join_lookup(status_history, vehicle_status.where(F.col("status") == label), "status_id")
+    examples = materialize(_examples(_weekly_levels(history, cutoff), _visit_record(entries, cutoff)), "examples")
+    risk = fit_chance(examples.where("cutoff < 0"), "entered_workshop", _FEATURES)
+    return examples.where("cutoff = 0").select("plate", "entered_workshop", F.round(risk, 6).alias("risk"))

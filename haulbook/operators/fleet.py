@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import date_array, window_days, window_first_day
-from haulbook.functions.values import has_plate, reads_active
+from haulbook.functions.values import has_activity, has_plate, reads_active
 from haulbook.operators.ordered import first_per_key
 from haulbook.operators.skew import join_lookup
 from haulbook.operators.status import known_entries, status_as_of, status_spans
@@ -77,9 +77,11 @@ def active_fleet(registry: Registry, as_of: date, rules: FleetRules = DEFAULT_FL
 def _vehicles_by_run(registry: Registry, run_dates: Sequence[date], rules: FleetRules) -> DataFrame:
     """`vehicles_with_status` at the cutoff of every run, from one pass over the log."""
     runs = sorted(set(run_dates))
-    cutoffs = [window_days(run)[1] for run in runs] or [date.min]
+    cutoffs = [window_days(run)[1] for run in runs]
     if len(runs) < 2:
-        return vehicles_with_status(registry, cutoffs[0], rules).withColumn("run_date", F.explode(date_array(runs)))
+        # Without a run there are no rows, and any day will do for the columns.
+        vehicles = vehicles_with_status(registry, cutoffs[0] if runs else date(2000, 1, 1), rules)
+        return vehicles.withColumn("run_date", F.explode(date_array(runs)))
     spans = status_spans(status_entries(registry), cutoffs[0], cutoffs[-1])
     covered = F.filter(date_array(runs), lambda run: F.date_sub(run, 1).between(F.col("from_day"), F.col("to_day")))
     return (
@@ -147,3 +149,36 @@ def daily_fleet_size(
     return levels.where("vehicles > 0").selectExpr(
         "explode(sequence(day, date_sub(next_step, 1))) AS as_of_date", "vehicle_group", "vehicles", "strictly_active"
     )
+
+
+def utilisation(
+    registry: Registry, history: DataFrame, first_day: date, last_day: date, rules: FleetRules = DEFAULT_FLEET_RULES
+) -> DataFrame:
+    """Per vehicle and month of a period: the days it ended in the fleet, and on how many of those it worked.
+
+    A month's days are held as the bits of one number, so no span has to be expanded into days.
+    """
+    working = history.where(has_activity() & F.col("record_date").between(first_day, last_day))
+    worked = working.groupBy("plate", F.trunc("record_date", "month").alias("month_start")).agg(
+        F.expr("bit_or(shiftleft(1L, day(record_date))) AS worked")
+    )
+    available = (
+        status_spans(status_entries(registry), first_day, last_day)
+        .where(reads_active(rules) & F.expr("from_day <= to_day"))
+        .selectExpr("*", "explode(sequence(trunc(from_day, 'month'), to_day, INTERVAL 1 MONTH)) AS month_start")
+        .selectExpr("*", "greatest(from_day, month_start) AS first", "least(to_day, last_day(month_start)) AS last")
+        .groupBy("plate", "month_start")
+        .agg(F.expr("bit_or(shiftleft(2L, day(last)) - shiftleft(1L, day(first))) AS available"))
+    )
+    return (
+        available.join(eligible_vehicles(registry, rules), "plate")
+        .join(worked, ["plate", "month_start"], "left")
+        .selectExpr(
+            "plate",
+            "month_start",
+            "vehicle_group",
+            "bit_count(available) AS available_days",
+            "bit_count(available & zeroifnull(worked)) AS working_days",
+        )
+        .selectExpr("*", "working_days / available_days AS utilisation")
+    )

@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.operators.ordered import OrderedGroups
-from haulbook.operators.readings import READING_ORDER, distinct_readings
+from haulbook.operators.ordered import SLICE, OrderedGroups
+from haulbook.operators.readings import READING_ORDER, usable_readings
+from haulbook.schemas import HISTORY_KEY
 
 SLACK_METRES = 100
 MAX_METRES_PER_SECOND = 50
@@ -27,25 +28,45 @@ _STATES = range(FAILURES_TO_RESET)
 _TALLIES = ("accepted", "rejected", "resets", "metres")
 
 
-def _outcome(state: int, metres: str = "0L", **tallies: int) -> str:
+def _outcome(state: int, **tallies: int | str) -> str:
     """SQL for what a stretch does: the state it leaves and what it adds to the tallies."""
-    counts = ", ".join(f"{tallies.get(name, 0)}L AS {name}" for name in _TALLIES[:-1])
-    return f"struct({state} AS state, {counts}, {metres} AS metres)"
+    return f"struct({state} AS state, {', '.join(f'bigint({tallies.get(name, 0)}) AS {name}' for name in _TALLIES)})"
 
 
-def _reading_outcome(failures: int) -> str:
-    """SQL for the outcome of one reading that is reached after ``failures`` failures."""
-    anchor = f"anchor_{failures}"
-    advance = f"try_subtract(odometer_m, {anchor}.odometer_m)"
-    allowed = f"{SLACK_METRES} + {MAX_METRES_PER_SECOND} * bigint(reading_ts - {anchor}.reading_ts)"
-    on_failure = _outcome(0, resets=1) if failures + 1 == FAILURES_TO_RESET else _outcome(failures + 1, rejected=1)
-    return f"""CASE WHEN {anchor} IS NULL THEN {_outcome(0, accepted=1)}
-        WHEN {advance} BETWEEN 0 AND {allowed} THEN {_outcome(0, advance, accepted=1)}
-        ELSE {on_failure} END"""
+def _advance(reading: int, anchor: int) -> str:
+    """SQL for the metres from an anchor to a reading, each so many rows back; null if the reading is not accepted."""
+    metres = f"try_subtract(metres_{reading}, metres_{anchor})"
+    allowed = f"{SLACK_METRES} + {MAX_METRES_PER_SECOND} * bigint(time_{reading} - time_{anchor})"
+    return f"CASE WHEN metres_{anchor} IS NULL THEN 0 WHEN {metres} BETWEEN 0 AND {allowed} THEN {metres} END"
+
+
+def _stretches(readings: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Turn a piece of a plate's readings into stretches, each with a ``start`` and an outcome per entry state.
+
+    Most readings are *plain*: the one before leaves state 0 whichever its anchor was, and they are accepted against
+    it. They leave the state as they find it, so a day's plain readings are simply added up into one stretch.
+    """
+    previous_accepted = (f"{_advance(1, state + 2)} IS NOT NULL" for state in _STATES[:-1])
+    plain = " AND ".join([f"{_advance(0, 1)} IS NOT NULL", *previous_accepted])
+    position = F.row_number().over(Window.partitionBy(*piece).orderBy(*READING_ORDER))
+    advances = (
+        F.expr(f"sum(if(plain, {_advance(0, 1)}, {_advance(0, state + 1)})) AS advance_{state}") for state in _STATES
+    )
+    failed = [*(_outcome(state, rejected=1) for state in _STATES[1:]), _outcome(0, resets=1)]
+    outcomes = (
+        f"if(advance_{state} IS NULL, {failed[state]}, {_outcome(0, accepted='readings', metres=f'advance_{state}')})"
+        for state in _STATES
+    )
+    return (
+        readings.withColumns({"position": position, "plain": F.expr(plain)})
+        .groupBy(*piece, "record_date", F.expr("if(plain, 0, position) AS stretch"))
+        .agg(F.count("*").alias("readings"), F.max("position").alias("start"), *advances)
+        .withColumn("outcomes", F.expr(f"array({', '.join(outcomes)})"))
+    )
 
 
 def _chain(stretches: DataFrame, *keys: Column | str) -> DataFrame:
-    """Chain each key's consecutive stretches into one. A stretch has a ``start`` and an outcome per entry state."""
+    """Chain each key's consecutive stretches into one."""
     tallies = ", ".join(f"done.{name} + next.outcomes[done.state].{name} AS {name}" for name in _TALLIES)
     step = f"(done, next) -> struct(next.outcomes[done.state].state AS state, {tallies})"
     outcomes = ", ".join(f"aggregate(parts, {_outcome(state)}, {step})" for state in _STATES)
@@ -59,10 +80,11 @@ def _with_entry_state(days: DataFrame) -> DataFrame:
     Nearly every day ends in the same state whichever it began in, so only the days since the last such one matter.
     """
     by_day = Window.partitionBy("plate").orderBy("record_date")
+    in_run = Window.partitionBy("plate", "run").orderBy("record_date")
     runs = (
         days.withColumn("exits_before", F.lag("outcomes.state").over(by_day))
         .withColumn("run", F.count_if(F.expr("array_min(exits_before) = array_max(exits_before)")).over(by_day))
-        .withColumn("path", F.collect_list("exits_before").over(Window.partitionBy("plate", "run").orderBy("record_date")))
+        .withColumn("path", F.collect_list("exits_before").over(in_run))
     )
     return runs.withColumn("state", F.expr("aggregate(path, 0, (state, exits) -> exits[state])"))
 
@@ -70,27 +92,21 @@ def _with_entry_state(days: DataFrame) -> DataFrame:
 def filter_glitches(readings: DataFrame, block_size: int = 2048) -> DataFrame:
     """Per plate and day, the readings accepted, rejected and taken for resets, and the accepted distance.
 
-    No more than ``block_size`` readings are ever held together.
+    No more than ``block_size`` stretches are ever held together.
     """
 
     def chain_piece(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*piece).orderBy(*READING_ORDER))
-        stretches = rows.withColumns(
-            {
-                "block": F.floor(position / block_size),
-                "start": F.struct(*READING_ORDER),
-                "outcomes": F.expr(f"array({', '.join(map(_reading_outcome, _STATES))})"),
-            }
-        )
-        return _chain(_chain(stretches, *piece, "record_date", "block"), *piece, "record_date")
-
-    counted = distinct_readings(readings.where("odometer_m IS NOT NULL"), "odometer_m")
-    points = counted.withColumn("point", F.struct("reading_ts", "odometer_m"))
-    pieces = (
-        OrderedGroups.of(points, ["plate"], READING_ORDER, sized_by=readings)
-        .with_neighbours(**{f"anchor_{failures}": ("point", -failures - 1) for failures in _STATES})
-        .per_piece(chain_piece)
+        blocks = _chain(_stretches(rows, piece), *piece, "record_date", F.expr(f"start DIV {block_size} AS block"))
+        return _chain(blocks, *piece, "record_date").withColumn("start", F.col(SLICE) if SLICE in piece else F.lit(0))
+
+    points = usable_readings(readings, "odometer_m").where("odometer_m IS NOT NULL")
+    # Times become intervals, which subtract as plain numbers.
+    numbers = points.selectExpr(
+        *HISTORY_KEY, *READING_ORDER, "odometer_m AS metres_0", "reading_ts - TIMESTAMP_NTZ '2000-01-01' AS time_0"
     )
+    earlier = {f"{name}_{state + 1}": (f"{name}_0", -state - 1) for name in ("metres", "time") for state in _STATES}
+    groups = OrderedGroups.of(numbers, ["plate"], READING_ORDER, distinct=True)
+    pieces = groups.with_neighbours(**earlier).per_piece(chain_piece)
     days = _with_entry_state(_chain(pieces, "plate", "record_date"))
     return days.selectExpr("plate", "record_date", "outcomes[state] AS day").selectExpr(
         "plate", "record_date", "day.accepted", "day.rejected", "day.resets", "day.metres / 1000 AS distance_km"

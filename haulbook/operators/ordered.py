@@ -55,28 +55,36 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def rank_over_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the rank within ``keys``, from 1, to rows that were sliced by ``keys`` and then ``order``."""
-    group = F.struct(*keys, SLICE)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only the group that a cut runs through has rows in earlier slices, so there is at most one offset per slice.
-    offsets = (
-        sliced.groupBy(*keys, SLICE)
-        .count()
-        .select(group.alias("_group"), F.sum("count").over(earlier_slices).alias("_offset"))
-        .where("_offset IS NOT NULL")
-    )
-    return (
-        sliced.withColumn(name, F.rank().over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
-        .join(F.broadcast(offsets), group == F.col("_group"), "left")
-        .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
-        .drop("_group", "_offset")
-    )
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing would put several slices into some tasks and none into others."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+
+
+def rank_over_slices(sliced: DataFrame, order: Sequence[Column | str], **ranks: Sequence[str]) -> DataFrame:
+    """Add ranks, from 1, to rows that were sliced by ``order``. Each rank names the leading columns it restarts at."""
+    windows = {name: Window.partitionBy(SLICE, *keys).orderBy(*order[len(keys) :]) for name, keys in ranks.items()}
+    ranked = _one_task_per_slice(sliced).withColumns({name: F.rank().over(windows[name]) for name in ranks})
+    for name, keys in ranks.items():
+        group = F.struct(*keys, SLICE)
+        earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        # Only the group that a cut runs through has rows in earlier slices, so there is at most one offset per slice.
+        offsets = (
+            sliced.groupBy(*keys, SLICE)
+            .count()
+            .select(group.alias("_group"), F.sum("count").over(earlier_slices).alias("_offset"))
+            .where("_offset IS NOT NULL")
+        )
+        ranked = (
+            ranked.join(F.broadcast(offsets), group == F.col("_group"), "left")
+            .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+            .drop("_group", "_offset")
+        )
+    return ranked
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``, which must not tie within a group."""
+    """Rows grouped by ``keys`` and ordered by ``order``, which must not tie if neighbours are asked for."""
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
@@ -86,26 +94,20 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], distinct: bool = False
     ) -> OrderedGroups:
-        """Find the heavy groups of ``rows`` and slice them.
-
-        ``sized_by`` is a stand-in with the same keys that is cheaper to count, such as the table before a shuffle.
-        It affects only how the work is divided, never the result.
-        """
-        is_heavy = heavy_group_test(rows if sized_by is None else sized_by, keys)
-        if is_heavy is None:
-            return cls(tuple(keys), tuple(order), rows)
-        heavy = cut_into_slices(rows.where(is_heavy), [*keys, *order])
-        return cls(tuple(keys), tuple(order), rows.where(~is_heavy), heavy)
-
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        """Apply a row-by-row step, such as a filter or a new column."""
-        return replace(self, ordinary=step(self.ordinary), heavy=None if self.heavy is None else step(self.heavy))
+        """Find the heavy groups of ``rows`` and slice them. With ``distinct``, repeated rows are kept once."""
+        is_heavy = heavy_group_test(rows, keys)
+        ordinary, heavy = rows, None
+        if is_heavy is not None:
+            ordinary, heavy = rows.where(~is_heavy), rows.where(is_heavy)
+            heavy = cut_into_slices(heavy.distinct() if distinct else heavy, [*keys, *order])
+        return cls(tuple(keys), tuple(order), ordinary.repartition(*keys).distinct() if distinct else ordinary, heavy)
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep some rows; those on either side of a dropped one become neighbours."""
-        return self.map(lambda rows: rows.where(condition))
+        heavy = None if self.heavy is None else self.heavy.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), heavy=heavy)
 
     def with_neighbours(self, **columns: tuple[str, int]) -> OrderedGroups:
         """Add columns from nearby rows: ``before=("x", -1)`` is the previous row's x, or null if there is none."""
@@ -119,7 +121,8 @@ class OrderedGroups:
         def near_cut(rows: int) -> Column:
             return F.lag(SLICE, rows).over(in_slice).isNull() | F.lead(SLICE, rows).over(in_slice).isNull()
 
-        marked = self._stored_heavy().withColumns({"_at_cut": near_cut(reach), "_in_reach": near_cut(2 * reach)})
+        sliced = _one_task_per_slice(self._stored_heavy())
+        marked = sliced.withColumns({"_at_cut": near_cut(reach), "_in_reach": near_cut(2 * reach)})
         inner = marked.withColumns(self._shifted(columns, (*self.keys, SLICE))).where("NOT _at_cut")
         mended = marked.where("_in_reach").withColumns(self._shifted(columns, self.keys)).where("_at_cut")
         heavy = inner.unionByName(mended).drop("_at_cut", "_in_reach")
@@ -131,14 +134,14 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumn(name, rank.cast("long"))
         if self.heavy is None:
             return replace(self, ordinary=ordinary)
-        heavy = rank_over_slices(self._stored_heavy(), self.keys, self.order, name)
+        heavy = rank_over_slices(self._stored_heavy(), [*self.keys, *self.order], **{name: self.keys})
         return replace(self, ordinary=ordinary, heavy=heavy, heavy_is_stored=False)
 
     def per_piece(self, step: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
         """Run ``step(rows, piece_keys)``, where a piece is an ordinary group or one slice of a heavy group."""
         results = [step(self.ordinary, self.keys)]
         if self.heavy is not None:
-            results.append(step(self.heavy, (*self.keys, SLICE)).drop(SLICE))
+            results.append(step(_one_task_per_slice(self.heavy), (*self.keys, SLICE)).drop(SLICE))
         return reduce(DataFrame.unionByName, results)
 
     def rows(self) -> DataFrame:

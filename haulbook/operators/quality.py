@@ -5,16 +5,16 @@ The history has one row per plate and day, so the calendar bounds every window o
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import day_start
-from haulbook.functions.values import MAX_DAILY_KM, finite, is_finite, is_positive, positive, total
+from haulbook.functions.periods import day_start, month_of
+from haulbook.functions.values import MAX_DAILY_KM, finite, is_driven_day, is_finite, is_positive, positive, total
 from haulbook.operators.readings import daily_rollup, usable_readings
 from haulbook.rules import DEFAULT_RESPONSE_RULES, ResponseRules
-from haulbook.schemas import HISTORY_KEY, METRICS, MONTH
+from haulbook.schemas import HISTORY, HISTORY_KEY, METRICS, MONTH
 
 # Two distances for one day agree if they are no further apart than this.
 TOLERANCE_KM = 5
@@ -92,7 +92,11 @@ def fill_odometer(history: DataFrame) -> DataFrame:
         .withColumn("valid_until", F.coalesce(F.date_sub(next_observed, 1), "record_date"))
         .selectExpr("*", "explode(sequence(0, datediff(valid_until, record_date))) AS age_days")
         .selectExpr(
-            "plate", "date_add(record_date, age_days) AS calendar_date", "odometer", "record_date AS observed_on", "age_days"
+            "plate",
+            "date_add(record_date, age_days) AS calendar_date",
+            "odometer",
+            "record_date AS observed_on",
+            "age_days",
         )
     )
 
@@ -125,12 +129,15 @@ def repair_distances(history: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE
     return _with_unit_check(history, rules).withColumn("distance_km", repaired).select(*history.columns)
 
 
+def _rollup_between(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The `daily_rollup` of a period. The bounds are put on the time itself, so that the scan can skip files."""
+    taken = F.col("reading_ts")
+    return daily_rollup(readings.where((taken >= day_start(first_day)) & (taken < day_start(last_day + timedelta(1)))))
+
+
 def reconcile_with_readings(history: DataFrame, readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Compare stored distances with those from raw readings, for every plate whose tracker has ever reported."""
-    in_period = (F.col("reading_ts") >= day_start(first_day)) & (
-        F.col("reading_ts") < day_start(F.date_add(F.lit(last_day), 1))
-    )
-    measured = daily_rollup(readings.where(in_period)).selectExpr(
+    measured = _rollup_between(readings, first_day, last_day).selectExpr(
         *HISTORY_KEY, "distance_km AS readings_km", "true AS in_readings"
     )
     stored = (
@@ -147,3 +154,22 @@ def reconcile_with_readings(history: DataFrame, readings: DataFrame, first_day:
     )
     both = measured.join(stored, list(HISTORY_KEY), "full_outer")
     return both.select(*HISTORY_KEY, "readings_km", "history_km", verdict.alias("verdict"))
+
+
+def days_from_readings(
+    history: DataFrame, readings: DataFrame, fleet: DataFrame, first_day: date, last_day: date, source_tag: str
+) -> DataFrame:
+    """History rows for the fleet's days that the history lacks although the tracker shows plausible driving.
+
+    A tracker knows no score and no on-board average; they are 0, like any metric that was not sent.
+    """
+    stored = history.where(F.col("record_date").between(first_day, last_day))
+    constants = {"source": F.lit(source_tag), "score": F.lit(0.0), "onboard_avg": F.lit(0.0)}
+    return (
+        _rollup_between(readings, first_day, last_day)
+        .where(is_driven_day())
+        .join(fleet, "plate")
+        .join(stored, list(HISTORY_KEY), "left_anti")
+        .withColumns({"avg_speed": F.zeroifnull("avg_speed"), **constants, **month_of("record_date")})
+        .select(*HISTORY.names)
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.values import has_plate, positive
+from haulbook.operators.skew import distinct_in_groups
 from haulbook.schemas import DOUBLE, HISTORY_KEY, LOCAL_TIME, LONG, struct
 
 READING_ORDER = ("reading_ts", "reading_id")
@@ -17,6 +18,7 @@ MEASURED = ("odometer_m", "fuel_ml", "speed_kmh")
 TRIP_GAP = "30 MINUTES"
 CLOCK_TOLERANCE = "5 MINUTES"
 LATE_AFTER = "24 HOURS"
+MAX_SPEED_KMH = 180
 
 _COUNTER = struct(reading_ts=LOCAL_TIME, reading_id=LONG, value=LONG)
 SUMMARY = struct(
@@ -43,14 +45,13 @@ def route() -> Column:
     )
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
-    """The readings that have a plate and a time, with the calendar day of that time as ``record_date``."""
-    return readings.where(has_plate()).where("reading_ts IS NOT NULL").selectExpr("*", "date(reading_ts) AS record_date")
+def usable_readings(readings: DataFrame, *measured: str) -> DataFrame:
+    """The readings that have a plate and a time, with that time's day as ``record_date`` and the ``measured`` columns.
 
-
-def distinct_readings(readings: DataFrame, *measured: str) -> DataFrame:
-    """Each usable reading once, with the ``measured`` columns. Redelivered rows are equal in every column."""
-    return usable_readings(readings).select(*HISTORY_KEY, *READING_ORDER, *measured).distinct()
+    Redelivered readings are still among them, as rows that are equal in every column.
+    """
+    usable = readings.where(has_plate()).where("reading_ts IS NOT NULL")
+    return usable.selectExpr("plate", "date(reading_ts) AS record_date", *READING_ORDER, *measured)
 
 
 def summarise(readings: DataFrame, *keys: Column | str) -> DataFrame:
@@ -104,7 +105,8 @@ def day_figures(summaries: DataFrame, *keys: str) -> DataFrame:
 
 def daily_rollup(readings: DataFrame) -> DataFrame:
     """One row per plate and calendar day of the tracker's clock, however late the readings arrived."""
-    return day_figures(summarise(distinct_readings(readings, *MEASURED), *HISTORY_KEY), *HISTORY_KEY)
+    once = distinct_in_groups(usable_readings(readings, *MEASURED), ["plate"])
+    return day_figures(summarise(once, *HISTORY_KEY), *HISTORY_KEY)
 
 
 def trip_pieces(readings: DataFrame) -> DataFrame:
@@ -134,3 +136,27 @@ def trip_figures(trips: DataFrame) -> DataFrame:
         f"{_advance('odometer_m')} AS distance_km",
         f"{_advance('fuel_ml')} AS fuel_total",
     )
+
+
+def tracker_faults(readings: DataFrame) -> DataFrame:
+    """Per plate, its distinct readings, how many surplus copies came, and how many readings had each fault."""
+    faults = {
+        "undated": route() == "no_time",
+        "future": route() == "future",
+        "late": route() == "late",
+        "no_odometer": F.expr("coalesce(odometer_m <= 0, true)"),
+        "no_fuel": F.isnull("fuel_ml"),
+        "bad_speed": F.expr(f"coalesce(speed_kmh NOT BETWEEN 0 AND {MAX_SPEED_KMH}, true)"),
+    }
+    copies = (
+        readings.where(has_plate())
+        .withColumns(faults)
+        .groupBy("plate", "reading_id", "received_at", *faults)
+        .agg((F.count("*") - 1).alias("surplus"))
+    )
+    return copies.groupBy("plate").agg(
+        F.count("*").alias("readings"),
+        F.sum("surplus").alias("redelivered"),
+        *(F.count_if(name).alias(name) for name in faults),
+        F.max("received_at").alias("last_heard_at"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.functions import payload
 from haulbook.functions.periods import date_array, window_bounds, window_first_day, window_last_day
 from haulbook.functions.values import active_records, total
-from haulbook.operators.responses import counted_attempts, is_settled, once_per_attempt, unwrap
+from haulbook.operators.responses import counted_attempts, is_settled, once_per_attempt, record_list, unwrap
 from haulbook.rules import DEFAULT_RESPONSE_RULES, ResponseRules
 from haulbook.schemas import ATTEMPT_KEY, METRICS, REQUEST_KEY
 
@@ -51,10 +51,16 @@ def coverage(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def malformed_records(judged: DataFrame) -> DataFrame:
+def malformed_records(judged: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
     """The elements that got a response rejected, each with the first field at fault and its JSON text."""
-    rejected = once_per_attempt(judged.where("verdict = 'bad_record'"), "list_length", "faults")
-    return rejected.select("*", F.inline("faults")).select(*ATTEMPT_KEY, "pos", "bad_field", "list_length", "raw_element")
+    rejected = once_per_attempt(judged.where("verdict = 'bad_record'"), "http_status", "body", "list_length", "faults")
+    raw_element = payload.json_text("raw[fault.pos]")
+    quote = f"fault -> struct(fault.pos, fault.bad_field, list_length, {raw_element} AS raw_element)"
+    return (
+        unwrap(rejected, rules)
+        .selectExpr("*", f"explode(array({record_list('VARIANT', rules)})) AS raw")
+        .selectExpr(*ATTEMPT_KEY, f"inline(transform(faults, {quote}))")
+    )
 
 
 def salvaged_records(judged: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
@@ -79,11 +85,12 @@ def field_profile(log: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES)
     A renamed member does not fail a response; its field silently becomes 0. Here it shows as a new, unread name.
     """
     answers = once_per_attempt(log.where("http_status = 200"), "http_status", "body")
+    as_maps = record_list("MAP<STRING, VARIANT>", rules)
     members = (
         unwrap(answers, rules)
-        .selectExpr(*REQUEST_KEY, "explode(if(is_object, try_cast(list AS ARRAY<MAP<STRING, VARIANT>>), NULL)) AS item")
+        .selectExpr(*REQUEST_KEY, f"explode(if(shape = 'object', {as_maps}, NULL)) AS item")
         .selectExpr(*REQUEST_KEY, "explode(item) AS (member_name, value)")
-        .selectExpr(*REQUEST_KEY, "member_name", "coalesce(to_json(value), 'null') AS json")
+        .selectExpr(*REQUEST_KEY, "member_name", f"{payload.json_text('value')} AS json")
         .selectExpr("*", f"{payload.json_type('json')} AS json_type", f"{payload.json_is_truthy('json')} AS truthy")
     )
     profile = members.groupBy("run_date", "member_name", "json_type").agg(

@@ -37,57 +37,58 @@ def responses_of_runs(log: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def unwrap(log: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
-    """Find the record list of each answer with status 200.
+    """Parse each answer with status 200 and find its record list, which `record_list` then extracts.
 
-    Adds ``root``, the parsed body; ``is_object``; ``list``, the first truthy list member of an object or else the
-    body itself; and ``elements``, that list as an array of VARIANT, or null if it is not an array.
+    Adds ``shape``, which is 'object', 'array', 'scalar' or null for invalid JSON, and ``list_name``, an object's
+    first truthy list member. The list is not copied out here, since every copy of a VARIANT encodes it anew.
     """
-    members = [f"envelope.`{name}`" for name in rules.list_names]
     return (
         log.selectExpr("*", f"if(http_status = 200, {payload.sealed_document('body')}, NULL) AS document")
-        .selectExpr("*", f"{payload.whole_value('document', 'body')} AS root")
-        .selectExpr("*", f"try_cast(root AS {payload.struct_of(rules.list_names, 'VARIANT')}) AS envelope")
-        .selectExpr("*", f"if(envelope IS NULL, root, {payload.first_truthy(members)}) AS list")
-        .selectExpr("*", "envelope IS NOT NULL AS is_object", "try_cast(list AS ARRAY<VARIANT>) AS elements")
-        .drop("document", "envelope")
+        .selectExpr("*", f"{payload.shape('document', 'body')} AS shape")
+        .selectExpr("*", f"if(shape = 'object', {payload.list_name('document', rules.list_names)}, NULL) AS list_name")
     )
 
 
-def _named_struct(fields: Mapping[str, str]) -> str:
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+def record_list(element_type: str, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> str:
+    """SQL for the list of an `unwrap`ped answer, or its bare array; null if it has neither.
 
+    An element that is not of ``element_type`` is null.
+    """
+    kind = f"ARRAY<{element_type}>"
+    members = (f"WHEN list_name = '{name}' THEN {payload.extract('document', name, kind)}" for name in rules.list_names)
+    return f"CASE {' '.join(members)} WHEN shape = 'array' THEN {payload.extract('document', kind=kind)} END"
 
-def choose_members(unwrapped: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
-    """Add ``chosen``: for each element, the text of every field's first truthy member; null for a non-object."""
-    as_texts = f"try_cast(list AS ARRAY<{payload.struct_of(rules.known_members, 'STRING')}>)"
-    fields = {field: payload.first_truthy_text("texts", "raw", names) for field, names in rules.member_names}
-    return unwrapped.selectExpr(
-        "*", f"zip_with({as_texts}, elements, (texts, raw) -> if(texts IS NULL, NULL, {_named_struct(fields)})) AS chosen"
-    )
+
+def for_each_object(fields: Mapping[str, str], rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> str:
+    """SQL for the `record_list` with each object replaced by ``fields``, and any other element by null."""
+    sent, coerced = (record_list(kind, rules) for kind in (payload.sent_record(rules), payload.coerced_record(rules)))
+    return f"zip_with({sent}, {coerced}, (sent, coerced) -> if(sent IS NULL, NULL, {payload.struct_of(fields)}))"
+
+
+def chosen_values(rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> str:
+    """SQL for each object's date, still as text, and its metrics, of which a malformed one is null."""
+    return for_each_object({field: payload.field_value(field, names) for field, names in rules.member_names}, rules)
 
 
-def _read_records(chosen: DataFrame, rules: ResponseRules) -> DataFrame:
+def _read_records(unwrapped: DataFrame, rules: ResponseRules) -> DataFrame:
     """Sort the elements into sound ``records`` and ``faults``. An object without a date is neither."""
-    typed = _named_struct(
-        {
-            "pos": "pos",
-            "is_object": "item IS NOT NULL",
-            "undated": "item IS NOT NULL AND item.record_date IS NULL",
-            "record_date": payload.record_date("item.record_date"),
-            **{name: payload.metric(f"item.{name}") for name in METRICS},
-        }
-    )
-    unreadable = " ".join(f"WHEN item.{field} IS NULL THEN '{field}'" for field, _ in rules.member_names)
-    bad_field = f"CASE WHEN NOT item.is_object THEN 'element' {unreadable} END"
-    record = {name: f"item.{name}" for name in RECORD_COLUMNS}
+    record = {"pos": "pos", "record_date": payload.record_date("item.record_date")}
+    record |= {name: f"item.{name}" for name in METRICS}
     record["distance_km"] = payload.distance_in_km("item.distance_km", rules)
-    fault = {"pos": "item.pos", "bad_field": bad_field, "raw_element": "coalesce(to_json(elements[item.pos]), 'null')"}
-    return chosen.selectExpr(
-        "*", f"filter(transform(chosen, (item, pos) -> {typed}), item -> NOT item.undated) AS typed"
-    ).selectExpr(
-        "*",
-        f"transform(filter(typed, item -> {bad_field} IS NULL), item -> {_named_struct(record)}) AS records",
-        f"transform(filter(typed, item -> {bad_field} IS NOT NULL), item -> {_named_struct(fault)}) AS faults",
+    read = f"(item, pos) -> if(item IS NULL OR item.record_date IS NOT NULL, {payload.struct_of(record)}, NULL)"
+
+    fields = [field for field, _ in rules.member_names]
+    is_sound = " AND ".join(f"item.{field} IS NOT NULL" for field in fields)
+    unreadable = " ".join(f"WHEN item.{field} IS NULL THEN '{field}'" for field in fields)
+    fault = f"struct(item.pos AS pos, CASE WHEN chosen[item.pos] IS NULL THEN 'element' {unreadable} END AS bad_field)"
+    return (
+        unwrapped.selectExpr("*", f"{chosen_values(rules)} AS chosen")
+        .selectExpr("*", "array_size(chosen) AS list_length", f"transform(chosen, {read}) AS typed")
+        .selectExpr(
+            "*",
+            f"filter(typed, item -> {is_sound}) AS records",
+            f"transform(filter(typed, item -> item IS NOT NULL AND NOT ({is_sound})), item -> {fault}) AS faults",
+        )
     )
 
 
@@ -98,27 +99,27 @@ def judge(log: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> Data
     malformed element rejects the whole response. ``records`` holds the sound dated elements and ``faults`` the
     malformed ones whatever the verdict; ``bare_array`` and ``list_length`` describe the list.
     """
-    readable = "(is_object OR elements IS NOT NULL)" if rules.accept_bare_array else "is_object"
+    shapes = "'object', 'array'" if rules.accept_bare_array else "'object'"
     ladder = [
         ("http_status IS DISTINCT FROM 200", "http_error", "coalesce(concat('status ', http_status), 'no answer')"),
-        ("root IS NULL", "bad_body", "'the body is not valid JSON'"),
-        (f"NOT {readable}", "bad_body", "'the body is not a JSON object'"),
-        ("list IS NULL OR array_size(elements) = 0", "empty", "'no records'"),
-        ("elements IS NULL", "bad_body", "'the record list is not an array'"),
+        ("shape IS NULL", "bad_body", "'the body is not valid JSON'"),
+        (f"shape NOT IN ({shapes})", "bad_body", "'the body is not a JSON object'"),
+        ("list_name IS NOT NULL AND list_length IS NULL", "bad_body", "'the record list is not an array'"),
+        ("zeroifnull(list_length) = 0", "empty", "'no records'"),
         ("array_size(faults) > 0", "bad_record", "concat('unreadable ', faults[0].bad_field, ' at ', faults[0].pos)"),
         ("true", "ok", "concat(array_size(records), ' dated records')"),
     ]
-    findings = _named_struct(
+    findings = payload.struct_of(
         {
             "verdict": f"CASE {' '.join(f'WHEN {test} THEN {verdict!r}' for test, verdict, _ in ladder)} END",
             "detail": f"CASE {' '.join(f'WHEN {test} THEN {detail}' for test, _, detail in ladder)} END",
-            "bare_array": "NOT is_object AND elements IS NOT NULL",
-            "list_length": "array_size(elements)",
+            "bare_array": "shape <=> 'array'",
+            "list_length": "list_length",
             "records": "records",
             "faults": "faults",
         }
     )
-    parsed = _read_records(choose_members(unwrap(log, rules), rules), rules)
+    parsed = _read_records(unwrap(log, rules), rules)
     # Spark cannot push a filter on the findings through a generator. Through a projection it would, and would
     # parse the body again for every mention of them.
     return parsed.selectExpr(*(f"`{name}`" for name in log.columns), f"inline(array({findings}))")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from haulbook.functions.values import has_plate, is_positive
-from haulbook.operators.readings import distinct_readings
-from haulbook.operators.skew import join_skewed
+from haulbook.operators.readings import usable_readings
+from haulbook.operators.skew import join_per_day, join_skewed
 from haulbook.schemas import DATE, INT, LONG, MONTH, STRING, struct
-from haulbook.sources.scratch import materialize
 
 DAILY_SKETCHES = struct(source=STRING, year=INT, month=INT, record_date=DATE, vehicle_days=LONG, plates=BinaryType())
 # 2^14 buckets: at most 16 kB per sketch and a standard error of 0.8%.
@@ -23,8 +22,8 @@ _SPEED_PERCENTILES = (50, 90, 99)
 def daily_plate_sketches(history: DataFrame) -> DataFrame:
     """Per source and day, the number of rows and a HyperLogLog sketch of the plates."""
     # The sketch would skip an empty string, but not its hash.
-    plates = F.hll_sketch_agg(F.xxhash64("plate"), _SKETCH_BITS)
-    return history.groupBy("source", *MONTH, "record_date").agg(F.count("*").alias("vehicle_days"), plates.alias("plates"))
+    plates = F.hll_sketch_agg(F.xxhash64("plate"), _SKETCH_BITS).alias("plates")
+    return history.groupBy("source", *MONTH, "record_date").agg(F.count("*").alias("vehicle_days"), plates)
 
 
 def reporting_vehicles(sketches: DataFrame) -> DataFrame:
@@ -45,11 +44,10 @@ def reporting_vehicles(sketches: DataFrame) -> DataFrame:
 
 def speed_percentiles(readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """Estimated percentiles of moving speed per vehicle group and day. Each is a speed that was really read."""
-    groups = materialize(fleet.select("plate", "vehicle_group"), "vehicle-groups")
-    moving = distinct_readings(readings.where(is_positive("speed_kmh")), "speed_kmh")
+    moving = usable_readings(readings, "speed_kmh").where(is_positive("speed_kmh")).distinct()
     speeds = F.percentile_approx("speed_kmh", [level / 100 for level in _SPEED_PERCENTILES], _RANK_ACCURACY)
     return (
-        join_skewed(moving, groups, ["plate"], sized_by=readings)
+        join_skewed(moving, fleet.select("plate", "vehicle_group"), ["plate"], sized_by=readings)
         .groupBy("vehicle_group", "record_date")
         .agg(F.count("*").alias("readings"), speeds.alias("speeds"))
         .selectExpr("*", *(f"speeds[{index}] AS p{level}" for index, level in enumerate(_SPEED_PERCENTILES)))
@@ -71,7 +69,7 @@ def flooding_trackers(readings: DataFrame, share: float = 0.02) -> DataFrame:
     )
     one_per_day = counts.groupBy("received_date").agg(F.sum("estimated_rows").alias("day_rows"))
     return (
-        counts.join(F.broadcast(one_per_day), "received_date")
+        join_per_day(counts, one_per_day, "received_date")
         .where(F.col("estimated_rows") > F.col("day_rows") * share)
         .select("received_date", "plate", "day_rows", "estimated_rows")
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.sources.scratch import materialize
+
 # Session settings and their defaults.
 BROADCAST_BYTES = ("spark.haulbook.broadcastBytes", 8 * 2**20)
 HEAVY_GROUP_ROWS = ("spark.haulbook.heavyGroupRows", 50_000)
@@ -29,23 +31,34 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are known to be small enough to send to every executor."""
+def _fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= _setting(rows.sparkSession, BROADCAST_BYTES)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join a lookup table: broadcast if its size allows, else shuffled, where Spark splits skewed partitions."""
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, on, how)
+def _measured(rows: DataFrame) -> DataFrame:
+    """``rows``, stored first unless they are known to be small. The estimate for an aggregate is far too high."""
+    return rows if _fits_broadcast(rows) else materialize(rows, "lookup")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a table that should be small: broadcast if it is, else shuffled, where Spark splits skewed partitions."""
+    lookup = _measured(lookup)
+    return rows.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, on, how)
+
+
+def join_per_day(rows: DataFrame, one_per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:
+    """Join a few numbers per calendar day. A century of them is about a megabyte, so they are always broadcast."""
+    return rows.join(F.broadcast(one_per_day), day, how)
 
 
 def spread_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores ahead of costly work on each row.
 
-    A small file has too few row groups to keep the cores busy. A large input is returned as it is, unshuffled.
+    A few small files have too few row groups to keep the cores busy. Any other input is returned unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE else rows
+    is_small = planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_small else rows
 
 
 def heavy_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -63,6 +76,17 @@ def heavy_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heavy]) if heavy else None
 
 
+def distinct_in_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, with each ordinary group left together in one task and the heavy ones spread over all.
+
+    A plain ``distinct`` scatters every group, so that an aggregation after it has to shuffle all rows once more.
+    """
+    heavy = heavy_group_test(rows, keys)
+    if heavy is None:
+        return rows.repartition(*keys).distinct()
+    return rows.where(~heavy).repartition(*keys).distinct().unionByName(rows.where(heavy).distinct())
+
+
 def join_skewed(
     rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:
@@ -71,7 +95,8 @@ def join_skewed(
     If the table is too large to broadcast, only its rows for the heavy keys are, and the rest is shuffled.
     ``sized_by`` is a stand-in for ``rows`` that has the same keys and is cheaper to count.
     """
-    if fits_broadcast(one_per_key):
+    one_per_key = _measured(one_per_key)
+    if _fits_broadcast(one_per_key):
         return rows.join(F.broadcast(one_per_key), list(keys))
     heavy = heavy_group_test(rows if sized_by is None else sized_by, keys)
     if heavy is None:

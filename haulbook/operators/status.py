@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.periods import day_end, day_start, first_counted_day, seconds_between
@@ -23,6 +23,11 @@ ENTRY_ORDER = ("status_ts", "seq")
 _SECONDS_PER_HOUR = 3600
 
 
+def newest_first() -> list[Column]:
+    """`ENTRY_ORDER` reversed."""
+    return [F.desc(name) for name in ENTRY_ORDER]
+
+
 def known_entries(status_history: DataFrame, vehicle_status: DataFrame) -> DataFrame:
     """The log entries that count, with their ``status`` label: those with a plate, a time and a known status."""
     dated = status_history.where(has_plate()).where("status_ts IS NOT NULL")
@@ -86,10 +91,9 @@ def numbered_log(entries: DataFrame) -> DataFrame:
 
     Rows keep their ``slice``: slices follow each other in that order, and each lies within one task.
     """
-    newest_first = [F.desc(name) for name in ENTRY_ORDER]
-    sliced = cut_into_slices(entries.select("seq", "plate", "status_ts", "status"), ["plate", *newest_first])
-    lines = rank_over_slices(sliced, [], ["plate", *newest_first], "line_no")
-    return rank_over_slices(lines, ["plate"], newest_first, "recency")
+    order = ["plate", *newest_first()]
+    sliced = cut_into_slices(entries.select("seq", "plate", "status_ts", "status"), order)
+    return rank_over_slices(sliced, order, line_no=[], recency=["plate"])
 
 
 def monthly_time_in_status(entries: DataFrame, until: date) -> DataFrame:
@@ -139,15 +143,15 @@ def status_transitions(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_latest(days: DataFrame, changes: DataFrame, name: str) -> DataFrame:
-    """As-of join of two tables with one row per plate and ``record_date``: carry ``name`` from ``changes`` forward.
+def _with_latest(days: DataFrame, changes: DataFrame, name: str, *keys: str) -> DataFrame:
+    """As-of join of two tables with one row per key and ``record_date``: carry ``name`` from ``changes`` forward.
 
     The rows of both tables are returned; ``is_day`` marks those of ``days``. It takes one shuffle and pairs nothing.
     """
     merged = days.withColumn("is_day", F.lit(True)).unionByName(
         changes.withColumn("is_day", F.lit(False)), allowMissingColumns=True
     )
-    so_far = Window.partitionBy("plate").orderBy("record_date", "is_day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("record_date", "is_day").rowsBetween(Window.unboundedPreceding, 0)
     return merged.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
 
 
@@ -163,7 +167,7 @@ def driving_while_not_active(history: DataFrame, entries: DataFrame) -> DataFram
         .when(F.upper("status").contains(INACTIVE_LABEL), "inactive_label")
     )
     return (
-        _with_latest(driven, changes, "entry")
+        _with_latest(driven, changes, "entry", "plate")
         .where("is_day")
         .select("*", "entry.*")
         .select("plate", "record_date", finding.alias("finding"), "distance_km", "status", "status_ts")
@@ -181,21 +185,23 @@ def usage_between_workshop_visits(history: DataFrame, entries: DataFrame, label:
         .where("valid_to IS NOT NULL")
         .selectExpr("plate", "valid_to AS released_at", "next_visit_at")
     )
-    # A vehicle that is back the same day has no day to count. That leaves at most one release per plate and day.
-    back_same_day = F.expr("date(next_visit_at) <=> date(released_at)")
-    stretches = releases.where(~back_same_day).selectExpr(
-        "plate", "date(released_at) AS record_date", "struct(released_at, next_visit_at) AS stretch"
+    # A stretch that ends the day it began has no day to count, and gets a lane of its own. In the plate's main lane
+    # that leaves at most one stretch per day, however often it visits.
+    stretches = releases.selectExpr(
+        "plate",
+        "if(date(next_visit_at) = date(released_at), released_at, NULL) AS lane",
+        "date(released_at) AS record_date",
+        "struct(released_at, next_visit_at) AS stretch",
     )
     driven = history.where(is_driven_day()).select("plate", "record_date", "distance_km", "fuel_total")
-    used = (
-        _with_latest(driven, stretches, "stretch")
-        .where("stretch IS NOT NULL")
-        .groupBy("plate", "stretch.released_at", "stretch.next_visit_at")
+    return (
+        _with_latest(driven, stretches, "stretch", "plate", "lane")
+        .where("stretch IS NOT NULL AND (is_day AND record_date >= date(stretch.next_visit_at)) IS NOT TRUE")
+        .groupBy("plate", "lane", "stretch.released_at", "stretch.next_visit_at")
         .agg(
             F.count_if("is_day").alias("driven_days"),
             total("distance_km").alias("distance_km"),
             total("fuel_total").alias("fuel_total"),
         )
+        .drop("lane")
     )
-    unused = releases.where(back_same_day).selectExpr("*", "0L AS driven_days", "0D AS distance_km", "0D AS fuel_total")
-    return used.unionByName(unused)

@@ -32,11 +32,12 @@ LABEL_LEVELS = ("vehicle_group", "brand", "model")
 def monthly_summary(history: DataFrame) -> DataFrame:
     """Each vehicle's month. Metrics that are not finite are missing; a score or odometer of 0 was not sent."""
     fuelled = is_positive("distance_km") & is_positive("fuel_total")
+    km, litres = (F.sum(F.when(fuelled, F.col(name))) for name in ("distance_km", "fuel_total"))
     return history.groupBy("plate", *MONTH).agg(
         F.count("*").alias("stored_days"),
         total(finite("distance_km")).alias("distance_km"),
         total(finite("fuel_total")).alias("fuel_total"),
-        (F.sum(F.when(fuelled, F.col("distance_km"))) / F.sum(F.when(fuelled, F.col("fuel_total")))).alias("km_per_litre"),
+        (km / litres).alias("km_per_litre"),
         F.avg(positive("score")).alias("mean_score"),
         F.max_by("odometer", F.when(is_positive("odometer"), F.col("record_date"))).alias("last_odometer"),
     )

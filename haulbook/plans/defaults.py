@@ -3,6 +3,7 @@
 from datetime import date
 
 SOURCE_TAG = "PROVIDER_A"
+TRACKER_TAG = "TRACKER"
 
 # An ordinary mid-month run, and the day whose end decides its fleet.
 RUN_DATE = date(2024, 1, 21)
@@ -12,6 +13,7 @@ CLOSING_RUN_DATE = date(2024, 2, 1)
 MONTH_END = date(2024, 1, 31)
 
 REGISTRY_START = date(2021, 1, 1)
+HISTORY_START = date(2023, 10, 1)
 READINGS_START = date(2023, 12, 29)
 # The last day in the history before those runs, and the run that brought it.
 HISTORY_END = date(2024, 1, 9)

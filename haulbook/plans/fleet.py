@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators import fleet, registry_audit
 from haulbook.operators.responses import logged_run_dates
-from haulbook.plans.defaults import AS_OF, MONTH_END, REGISTRY_START
+from haulbook.plans.defaults import AS_OF, HISTORY_END, HISTORY_START, MONTH_END, REGISTRY_START
 from haulbook.plans.inputs import read_history, read_log
 from haulbook.rules import FleetRules
-from haulbook.sources.tables import read_registry
+from haulbook.sources.tables import read_registry, read_table
 
 
 def active_fleet(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -49,3 +49,17 @@ def fleet_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
 def history_attribute_drift(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Stored labels of active vehicles that no longer agree with the registry."""
     return registry_audit.attribute_drift(read_history(spark, folder), active_fleet(spark, folder, as_of))
+
+
+def misspelt_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that reach no vehicle because their plate differs from a registered one only in case or spacing."""
+    names = ("vehicle_modality", "status_history", "telemetry_history", "pending_facts", "tracker_readings")
+    tables = {name: read_table(spark, folder, name) for name in names}
+    return registry_audit.misspelt_plates(read_table(spark, folder, "vehicle"), tables)
+
+
+def fleet_utilisation(
+    spark: SparkSession, folder: str, first_day: date = HISTORY_START, last_day: date = HISTORY_END
+) -> DataFrame:
+    """For each vehicle and month, the share of its days in the fleet on which it worked."""
+    return fleet.utilisation(read_registry(spark, folder), read_history(spark, folder), first_day, last_day)

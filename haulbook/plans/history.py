@@ -6,12 +6,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.jobs.history import StoredHistory, refresh_summary, save_loads
 from haulbook.operators import quality, upsert, usage
-from haulbook.plans.defaults import HISTORY_END, READINGS_START
+from haulbook.plans.defaults import HISTORY_END, READINGS_START, TRACKER_TAG
+from haulbook.plans.fleet import active_fleet
 from haulbook.plans.inputs import output_folder, read_history, read_pending, read_readings, working_history
 from haulbook.schemas import MONTH
+from haulbook.sources.scratch import cached
 from haulbook.sources.storage import StoredTable
 from haulbook.sources.tables import read_checked_table
 
@@ -77,4 +80,20 @@ def readings_history_reconciliation(
     spark: SparkSession, folder: str, first_day: date = READINGS_START, last_day: date = HISTORY_END
 ) -> DataFrame:
     """Stored daily distances beside those rolled up from raw readings, with the days that either side lacks."""
-    return quality.reconcile_with_readings(read_history(spark, folder), read_readings(spark, folder), first_day, last_day)
+    history, readings = read_history(spark, folder), read_readings(spark, folder)
+    return quality.reconcile_with_readings(history, readings, first_day, last_day)
+
+
+def backfill_from_readings(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = READINGS_START,
+    last_day: date = HISTORY_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Fill the fleet's gaps in a period from raw readings, changing no stored day. Returns the days so filled."""
+    history = working_history(spark, folder, output_folder(spark, output))
+    readings, fleet = read_readings(spark, folder), active_fleet(spark, folder, last_day)
+    with cached(quality.days_from_readings(history.read(), readings, fleet, first_day, last_day, TRACKER_TAG)) as days:
+        history.save(days, order=["record_date"])
+    return history.read().where(F.col("source") == TRACKER_TAG)

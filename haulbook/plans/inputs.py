@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.jobs.history import StoredHistory
-from haulbook.operators.responses import judge
+from haulbook.operators.fleet import fleet_by_run
+from haulbook.operators.responses import fleet_outcomes, judge, responses_of_runs
 from haulbook.operators.skew import spread_small
 from haulbook.operators.status import known_entries
 from haulbook.sources.scratch import scratch_folder
-from haulbook.sources.tables import read_table
+from haulbook.sources.service import TelemetryService
+from haulbook.sources.tables import read_registry, read_table
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -47,6 +53,17 @@ def judged_log(spark: SparkSession, folder: str) -> DataFrame:
     return judge(spread_small(read_log(spark, folder)))
 
 
+def logged_outcomes(spark: SparkSession, folder: str, run_dates: Sequence[date]) -> DataFrame:
+    """The active fleet of each run with what the log holds for it."""
+    fleet = fleet_by_run(read_registry(spark, folder), run_dates)
+    return fleet_outcomes(fleet, responses_of_runs(read_log(spark, folder), run_dates))
+
+
+def replayed_service(spark: SparkSession, folder: str, run_date: date) -> TelemetryService:
+    """A service that answers as the log says the real one did in that run."""
+    return TelemetryService.replaying(read_log(spark, folder).where(F.col("run_date") == run_date))
+
+
 def working_history(spark: SparkSession, folder: str, output: str) -> StoredHistory:
     """The stored history in ``output``. The first time, it starts as a copy of the one among the input tables."""
     history = StoredHistory(spark, f"{output}/history")

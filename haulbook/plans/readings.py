@@ -30,3 +30,8 @@ def approx_speed_percentiles(spark: SparkSession, folder: str, as_of: date = AS_
 def approx_flooding_trackers(spark: SparkSession, folder: str, share: float = 0.02) -> DataFrame:
     """Day by day, the trackers that send an outsized share of the feed."""
     return sketches.flooding_trackers(read_readings(spark, folder), share)
+
+
+def tracker_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tracker's redeliveries, clock faults and missing or impossible values, as a work list for repairs."""
+    return readings.tracker_faults(read_readings(spark, folder))

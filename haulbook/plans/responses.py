@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.jobs.exports import quarantine_records
-from haulbook.operators import response_audit, responses
+from haulbook.operators import request_audit, response_audit, responses
 from haulbook.plans.defaults import SOURCE_TAG
 from haulbook.plans.inputs import judged_log, output_folder, read_history, read_log
 
@@ -49,3 +49,8 @@ def stale_history_rows(spark: SparkSession, folder: str, source_tag: str = SOURC
     """Stored days that the service has since zeroed or dropped, which the upsert never removes."""
     resolved = responses.resolve_attempts(judged_log(spark, folder))
     return response_audit.stale_rows(read_history(spark, folder), resolved, source_tag)
+
+
+def retry_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a retry helps after each kind of failure, to decide which are worth retrying."""
+    return request_audit.retry_outcomes(responses.resolve_attempts(judged_log(spark, folder)))

@@ -12,11 +12,18 @@ from haulbook.jobs.drill import run_until_commit
 from haulbook.jobs.fetch import Fetcher
 from haulbook.jobs.history import StoredHistory
 from haulbook.jobs.sync import Sync, keep_rejected
-from haulbook.operators import response_audit
+from haulbook.operators import request_audit, response_audit
 from haulbook.operators.fleet import fleet_by_run
-from haulbook.operators.responses import daily_facts, fleet_outcomes, is_settled, logged_run_dates, responses_of_runs
+from haulbook.operators.responses import daily_facts, is_settled, logged_run_dates
 from haulbook.plans.defaults import CLOSING_RUN_DATE, RUN_DATE, SOURCE_TAG
-from haulbook.plans.inputs import output_folder, read_log, working_history
+from haulbook.plans.inputs import (
+    judged_log,
+    logged_outcomes,
+    output_folder,
+    read_log,
+    replayed_service,
+    working_history,
+)
 from haulbook.sources.scratch import materialize
 from haulbook.sources.service import TelemetryService, with_parameters
 from haulbook.sources.tables import read_registry
@@ -27,11 +34,6 @@ def _configured(spark: SparkSession, folder: str, output: str, source_tag: str)
     return Sync(read_registry(spark, folder), read_log(spark, folder), history, source_tag, output), history
 
 
-def _outcomes(spark: SparkSession, folder: str, run_dates: Sequence[date]) -> DataFrame:
-    fleet = fleet_by_run(read_registry(spark, folder), run_dates)
-    return fleet_outcomes(fleet, responses_of_runs(read_log(spark, folder), run_dates))
-
-
 def sync_month_to_date(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, source_tag: str = SOURCE_TAG, output: str | None = None
 ) -> DataFrame:
@@ -70,7 +72,7 @@ def resume_interrupted_sync(
 def sync_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each logged run: its window, its active vehicles, how their requests ended, and the rows it submits."""
     run_dates = logged_run_dates(read_log(spark, folder))
-    return response_audit.run_counts(_outcomes(spark, folder, run_dates), run_dates)
+    return response_audit.run_counts(logged_outcomes(spark, folder, run_dates), run_dates)
 
 
 def fetch_with_retries(
@@ -81,7 +83,7 @@ def fetch_with_retries(
     output: str | None = None,
 ) -> DataFrame:
     """Ask the service, by default a replay of the log, for every active vehicle; one row per request made."""
-    service = service or TelemetryService.replaying(read_log(spark, folder).where(F.col("run_date") == run_date))
+    service = service or replayed_service(spark, folder, run_date)
     fetcher = Fetcher(service, f"{output_folder(spark, output)}/responses")
     answers = with_parameters(fetcher.fetch(fleet_by_run(read_registry(spark, folder), [run_date])))
     is_last = is_settled() | (F.col("attempt") == fetcher.rules.max_attempts)
@@ -93,11 +95,23 @@ def daily_telemetry(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, source_tag: str = SOURCE_TAG, output: str | None = None
 ) -> DataFrame:
     """One run's accepted records as typed daily rows with registry labels. Rejected responses are stored aside."""
-    outcomes = materialize(_outcomes(spark, folder, [run_date]), "outcomes")
+    outcomes = materialize(logged_outcomes(spark, folder, [run_date]), "outcomes")
     keep_rejected(outcomes, output_folder(spark, output), [run_date])
     return daily_facts(outcomes, source_tag)
 
 
 def telemetry_coverage(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """For every active vehicle, the days of a run's window that came back moving, idle or not at all."""
-    return response_audit.coverage(_outcomes(spark, folder, [run_date]))
+    return response_audit.coverage(logged_outcomes(spark, folder, [run_date]))
+
+
+def unsynced_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of each month that a vehicle's sync never reached, and whether a nightly run still can."""
+    run_dates = logged_run_dates(read_log(spark, folder))
+    return request_audit.unsynced_days(logged_outcomes(spark, folder, run_dates), run_dates)
+
+
+def wasted_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, how many requests and how much time went to plates and attempts that the sync had no use for."""
+    fleets = fleet_by_run(read_registry(spark, folder), logged_run_dates(read_log(spark, folder)))
+    return request_audit.request_usefulness(judged_log(spark, folder), fleets)

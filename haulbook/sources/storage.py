@@ -8,7 +8,7 @@ small commit file says which folders make up each partition::
     history/write=00000002-b07d44c3/year=2024/month=1/part-....parquet
     history/_commits/00000002.json
 
-Readers see a whole write or none of it. Nothing is ever deleted; `StoredTable.superseded_folders` tells a retention
+Readers see a whole write or none of it. Nothing is ever deleted; `superseded_paths` tells a retention
 job what may go.
 """
 
@@ -20,7 +20,6 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.schemas import STRING, require_columns, struct
@@ -58,8 +57,7 @@ class StoredTable:
     def commit(self) -> Commit:
         """The current version. Storage is first looked at here, not when the object is made."""
         if self._commit is None:
-            name = self._folder.find_last("_commits/*.json")
-            self._commit = Commit(**json.loads(self._folder.read_text(f"_commits/{name}"))) if name else Commit()
+            self._commit = _latest_commit(self._folder)
         return self._commit
 
     def partitions(self, since: int = 0) -> list[Partition]:
@@ -91,9 +89,9 @@ class StoredTable:
         reader = self.spark.read.schema(struct(self.schema, write=STRING)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """``rows`` shuffled so that each partition gets few, well-sized files; a large one is split over tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by, *spread_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what is stored."""
@@ -102,21 +100,24 @@ class StoredTable:
         if added:
             self._publish(self.commit.writes | added, self.commit.source_version)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), source_version: int | None = None) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty those of ``partitions`` that get no row.
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, source_version: int | None = None
+    ) -> None:
+        """Put ``rows`` in the place of ``partitions``, by default of those that the rows fall into.
 
-        A table derived from another one records, in the same commit, the ``source_version`` it now reflects.
+        A job that rewrites what it has read names those partitions, and can then overwrite no other. A table derived
+        from another one records, in the same commit, the ``source_version`` it now reflects.
         """
         write, names = self._write(rows)
-        emptied = set(map(self._name_of, partitions))
-        kept = {name: writes for name, writes in self.commit.writes.items() if name not in emptied}
+        replaced = set(names if partitions is None else map(self._name_of, partitions))
+        kept = {name: writes for name, writes in self.commit.writes.items() if name not in replaced}
+        if strays := sorted(kept.keys() & names):
+            raise ValueError(f"Rows fall into partitions of {self.path} that were not to be replaced: {strays}")
         self._publish(kept | {name: [write] for name in names}, source_version or self.commit.source_version)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, and that no write in progress can still commit."""
-        live = {f"{write}/{name}".rstrip("/") for name, writes in self.commit.writes.items() for write in writes}
-        found = self._folder.find("/".join(["write=*", *(f"{name}=*" for name in self.partition_by)]))
-        return [f"{self.path}/{name}" for name in found if name not in live and _version_of(name) <= self.commit.version]
+    def reopen(self) -> None:
+        """Catch up with what other jobs have committed since the table was opened."""
+        self._commit = None
 
     def _name_of(self, partition: Partition) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
@@ -133,11 +134,38 @@ class StoredTable:
     def _publish(self, writes: dict[str, list[str]], source_version: int) -> None:
         commit = Commit(self.commit.version + 1, writes, source_version)
         try:
-            self._folder.publish_text(f"_commits/{commit.version:08d}.json", json.dumps(asdict(commit)))
+            self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from taken
         self._commit = commit
 
 
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """What the table at ``path`` no longer uses: old commit files, and folders that no write can still commit."""
+    folder = Folder(spark, path)
+    commit = _latest_commit(folder)
+    live: dict[str, set[str]] = {}
+    for name, writes in commit.writes.items():
+        for write in writes:
+            live.setdefault(write, set()).add(f"{write}/{name}".rstrip("/"))
+    unused = [name for name in folder.find("_commits/*.json") if name < _commit_name(commit.version)]
+    for write in folder.find("write=*"):
+        if write in live:
+            depth = next(iter(live[write])).count("/")
+            unused += [name for name in folder.find(write + "/*=*" * depth) if name not in live[write]]
+        elif _version_of(write) <= commit.version:
+            unused.append(write)
+    return [f"{path.rstrip('/')}/{name}" for name in unused]
+
+
+def _latest_commit(folder: Folder) -> Commit:
+    name = folder.find_last("_commits/*.json")
+    return Commit(**json.loads(folder.read_text(f"_commits/{name}"))) if name else Commit()
+
+
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
 def _version_of(write: str) -> int:
     return int(write.removeprefix("write=").partition("-")[0])

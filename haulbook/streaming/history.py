@@ -65,6 +65,7 @@ class HistoryUpsert(StreamJob):
         months = self.history.count_by_partition(batch)
         if not months:
             return
+        self.history.reopen()
         bookkeeping = ("inserted_at", "updated_at")
         matched = match_stored(self.history.read(months), collapse_writes(batch, LOAD_ORDER), *bookkeeping)
         inserts = "stored_kept IS NULL OR first_at < inserted_at"
@@ -76,7 +77,7 @@ class HistoryUpsert(StreamJob):
             f"if({updates}, updated, stored_updated) AS updated",
             f"if({updates}, last_at, updated_at) AS updated_at",
         )
-        self.history.replace(flatten(merged, *bookkeeping))
+        self.history.replace(flatten(merged, *bookkeeping), months)
 
     def result(self) -> DataFrame:
         return self.history.read().select(*HISTORY.names)
@@ -149,6 +150,7 @@ class ResponseSync(StreamJob):
         )
         days = self.answered.read(in_months).where("pos IS NOT NULL").join(accepted, list(REQUEST_KEY))
         writes = collapse_writes(days, RECORD_ORDER, counted="attempt = accepted_attempt")
+        self.history.reopen()
         bookkeeping = ("from_stream", "original")
         matched = match_stored(self.history.read(months), writes.withColumn("restated", F.lit(True)), *bookkeeping)
         # What the row would hold without the stream; null if the stream inserted it.

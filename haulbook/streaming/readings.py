@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.jobs.overlap import together
 from haulbook.operators import readings as ops
 from haulbook.schemas import DATE, HISTORY_KEY, READINGS, STRING, struct
 from haulbook.sources.storage import Partition
@@ -25,8 +26,11 @@ class ReadingIntake(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         routed = batch.withColumns({"route": ops.route(), "received_date": F.expr("date(received_at)")})
-        append_unseen(self.accepted, routed.where("route = 'accepted'"), ["reading_id"])
-        append_unseen(self.quarantine, routed.where("route <> 'accepted'"), ["reading_id"])
+        together(
+            self.spark,
+            lambda: append_unseen(self.accepted, routed.where("route = 'accepted'"), ["reading_id"]),
+            lambda: append_unseen(self.quarantine, routed.where("route <> 'accepted'"), ["reading_id"]),
+        )
 
     def result(self) -> DataFrame:
         routed = self.accepted.read().withColumn("route", F.lit("accepted")).unionByName(self.quarantine.read())
@@ -46,7 +50,7 @@ class DailyRollup(SummaryStream):
         self.summaries = self.table("days", days, "record_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return ops.usable_readings(stream)
+        return ops.usable_readings(stream, *ops.MEASURED)
 
     def merge(self, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
         days = stored.drop("vehicle_group").unionByName(ops.summarise(new_rows, *HISTORY_KEY))
@@ -71,12 +75,13 @@ class TripSessions(SummaryStream):
         self.summaries = self.table("trips", trips, "first_day", "last_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return ops.usable_readings(stream)
+        return ops.usable_readings(stream, *ops.MEASURED)
 
     def affected(self, new_rows: DataFrame) -> list[Partition]:
         reach = ", ".join(f"date(reading_ts {sign} INTERVAL {ops.TRIP_GAP})" for sign in "-+")
         days = new_rows.selectExpr(f"stack(2, {reach}) AS day").distinct().selectExpr("string(day)").collect()
-        return [(first, last) for first, last in self.summaries.partitions() if any(first <= day <= last for (day,) in days)]
+        stored = self.summaries.partitions()
+        return [(first, last) for first, last in stored if any(first <= day <= last for (day,) in days)]
 
     def merge(self, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
         trips = ops.join_into_trips(stored.drop("first_day", "last_day").unionByName(ops.trip_pieces(new_rows)))

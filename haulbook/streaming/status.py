@@ -13,7 +13,13 @@ from haulbook.schemas import LOCAL_TIME, LONG, STRING, struct
 from haulbook.streaming.batches import StreamJob
 
 _CURRENT = struct(
-    plate=STRING, seq=LONG, status_id=LONG, status=STRING, status_ts=LOCAL_TIME, reads_active=BooleanType(), entries=LONG
+    plate=STRING,
+    seq=LONG,
+    status_id=LONG,
+    status=STRING,
+    status_ts=LOCAL_TIME,
+    reads_active=BooleanType(),
+    entries=LONG,
 )
 
 
