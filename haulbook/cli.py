@@ -22,6 +22,7 @@ from haulbook.jobs.fetch import Fetcher
 from haulbook.jobs.history import HistoryTarget, StoredHistory
 from haulbook.jobs.sync import Sync
 from haulbook.plans.catalog import all_plans
+from haulbook.session import session_builder
 from haulbook.sources.database import Database, read_database_registry
 from haulbook.sources.service import TelemetryService
 from haulbook.sources.storage import superseded_paths
@@ -77,10 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("haulbook").getOrCreate()
-
-
 def _database(url: str, role: str) -> Database:
     secrets = {name: os.environ.get(f"HAULBOOK_{role}_{name.upper()}") for name in ("user", "password")}
     return Database(url, {name: value for name, value in secrets.items() if value})
@@ -113,7 +110,7 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> HistoryTarget:
 def _sync(options: argparse.Namespace) -> None:
     if not options.tables and not (options.registry_url and options.endpoint):
         raise SystemExit("sync needs --tables unless both --registry-url and --endpoint are given")
-    spark = _session()
+    spark = session_builder().getOrCreate()
     sources = _registry(spark, options), _responses(spark, options)
     print(Sync(*sources, _history(spark, options), options.source_tag, options.output).catch_up(options.run_date))
 
@@ -135,7 +132,7 @@ def _plan_arguments(plan: Callable[..., DataFrame], settings: Sequence[str]) ->
 def _run(options: argparse.Namespace) -> None:
     plan = all_plans()[options.plan]
     arguments = _plan_arguments(plan, options.settings)
-    result = plan(_session(), options.tables, **arguments)
+    result = plan(session_builder().getOrCreate(), options.tables, **arguments)
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
@@ -148,5 +145,5 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    for path in superseded_paths(_session(), options.table):
+    for path in superseded_paths(session_builder().getOrCreate(), options.table):
         print(path)

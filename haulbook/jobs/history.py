@@ -14,8 +14,8 @@ from haulbook.operators.upsert import upsert
 from haulbook.schemas import HISTORY, LOAD_ORDER, MONTH, require_columns
 from haulbook.sources.storage import StoredTable
 
-# A history has few months, so each is written by at least this many tasks.
-_LANES_PER_MONTH = 4
+_FEW_FILES = 100
+_SMALL_FILE_ROWS = 250_000
 _log = logging.getLogger(__name__)
 
 
@@ -33,10 +33,17 @@ class StoredHistory(StoredTable):
         super().__init__(spark, path, HISTORY, MONTH)
 
     def load(self, rows: DataFrame) -> None:
-        """Store an existing history, replacing the months it brings and no others."""
+        """Store an existing history, replacing the months it brings and no others.
+
+        Each task writes one file per month that it holds. The rows are shuffled by month only if that would
+        otherwise scatter them over many small files, so a history that is already in order of time is just copied.
+        """
         require_columns(rows, HISTORY)
-        if not rows.isEmpty():
-            self.replace(self.clustered(rows.selectExpr("*", f"pmod(hash(plate), {_LANES_PER_MONTH}) AS lane"), "lane"))
+        would_be_files = rows.withColumn("task", F.spark_partition_id()).groupBy("task", *MONTH).count()
+        files, rows_per_file = would_be_files.selectExpr("count(*)", "avg(count)").first()
+        if files:
+            scattered = files > _FEW_FILES and rows_per_file < _SMALL_FILE_ROWS
+            self.replace(self.clustered(rows) if scattered else rows)
 
     def save(self, batch: DataFrame, order: Sequence[str] = LOAD_ORDER) -> int:
         """Upsert the rows with activity as if one by one in ``order``; return their number, repeats included.

@@ -96,11 +96,12 @@ def _ordinary_covariance(days: DataFrame) -> np.ndarray:
 
 
 def _leading_metric(covariance: np.ndarray) -> Column:
-    sizes = (
-        f"struct(abs({metric}_gap) / {spread}D AS size, if({metric}_gap IS NULL, NULL, '{metric}') AS metric)"
-        for metric, spread in zip(METRICS, np.sqrt(covariance.diagonal()))
-    )
-    return F.expr(f"greatest({', '.join(sizes)}).metric")
+    """The metric whose gap is the most standard deviations wide."""
+    sizes = {metric: f"abs({metric}_gap) / {spread}D" for metric, spread in zip(METRICS, covariance.diagonal() ** 0.5)}
+    # Fuel and odometer are judged against the distance, so an impossible distance is to blame for their gaps too.
+    blame_distance = f"distance_km_gap > 0 AND {sizes['distance_km']} > {_ORDINARY**0.5}"
+    candidates = (f"struct({sizes[m]} AS size, if({m}_gap IS NULL, NULL, '{m}') AS metric)" for m in METRICS)
+    return F.expr(f"if({blame_distance}, 'distance_km', greatest({', '.join(candidates)}).metric)")
 
 
 def unusual_days(history: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,23 +66,34 @@ def rank_over_slices(sliced: DataFrame, order: Sequence[Column | str], **ranks:
     windows = {name: Window.partitionBy(SLICE, *keys).orderBy(*order[len(keys) :]) for name, keys in ranks.items()}
     ranked = _one_task_per_slice(sliced).withColumns({name: F.rank().over(windows[name]) for name in ranks})
     for name, keys in ranks.items():
-        group = F.struct(*keys, SLICE)
-        earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        # Only the group that a cut runs through has rows in earlier slices, so there is at most one offset per slice.
-        offsets = (
-            sliced.groupBy(*keys, SLICE)
-            .count()
-            .select(group.alias("_group"), F.sum("count").over(earlier_slices).alias("_offset"))
-            .where("_offset IS NOT NULL")
-        )
-        ranked = (
-            ranked.join(F.broadcast(offsets), group == F.col("_group"), "left")
-            .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
-            .drop("_group", "_offset")
-        )
+        shifted = _with_group_offset(ranked, sliced, keys) if keys else _with_slice_offset(ranked, sliced)
+        ranked = shifted.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop("_offset")
     return ranked
 
 
+def _with_slice_offset(rows: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Add ``_offset``, the number of rows in earlier slices. One count per slice is collected."""
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return rows.withColumn("_offset", F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]"))
+
+
+def _with_group_offset(rows: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_offset``, the number of the group's rows in earlier slices, or null if it has none there.
+
+    Only a group that a cut runs through has any, so at most one row per slice is broadcast.
+    """
+    group = F.struct(*keys, SLICE)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*keys, SLICE)
+        .count()
+        .select(group.alias("_group"), F.sum("count").over(earlier_slices).alias("_offset"))
+        .where("_offset IS NOT NULL")
+    )
+    return rows.join(F.broadcast(offsets), group == F.col("_group"), "left").drop("_group")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which must not tie if neighbours are asked for."""

@@ -18,8 +18,6 @@ from haulbook.operators.skew import spread_small
 from haulbook.rules import DEFAULT_RESPONSE_RULES, ResponseRules
 from haulbook.schemas import ATTEMPT_KEY, HISTORY, METRICS, REQUEST_KEY
 
-RECORD_COLUMNS = ("pos", "record_date", *METRICS)
-
 
 def is_settled() -> Column:
     """The verdict ends a plate's attempts: the answer was usable, or said that there is nothing."""

@@ -46,6 +46,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, on, how)
 
 
+def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are not in ``known``. If the rows are few, ``known`` is only scanned, not shuffled."""
+    wanted = rows.select(*keys)
+    if _fits_broadcast(wanted):
+        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")
+
+
 def join_per_day(rows: DataFrame, one_per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:
     """Join a few numbers per calendar day. A century of them is about a megabyte, so they are always broadcast."""
     return rows.join(F.broadcast(one_per_day), day, how)

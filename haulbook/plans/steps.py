@@ -59,7 +59,7 @@ def join_snowflake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exclude_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """Those of them that are not trailers."""
+    """The registry rows whose group has a name and is not one of trailers."""
     return fleet.without_trailers(join_snowflake(spark, folder))
 
 
@@ -69,7 +69,7 @@ def filter_modality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_rename(spark: SparkSession, folder: str) -> DataFrame:
-    """The vehicles that pass all those tests, once each, with their labels under the history's column names."""
+    """The vehicles that pass every registry test, once each, with their labels under the history's column names."""
     return fleet.eligible_vehicles(read_registry(spark, folder))
 
 
@@ -94,7 +94,7 @@ def status_as_of(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataF
 
 
 def filter_status(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Those of them that read as active."""
+    """The plates whose status at the cutoff reads as active."""
     return status_as_of(spark, folder, as_of).where(reads_active())
 
 
@@ -128,7 +128,7 @@ def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every element of those lists, with its position and JSON type."""
+    """Every element of every record list, with its position and JSON type."""
     exploded = f"posexplode({responses.record_list('VARIANT')}) AS (pos, element)"
     elements = _unwrapped(spark, folder).selectExpr(*ATTEMPT_KEY, exploded)
     kind = payload.json_type(payload.json_text("element"))
@@ -145,7 +145,7 @@ def _dated_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_truthy(spark: SparkSession, folder: str) -> DataFrame:
-    """For each object among them, the name of the member that each field is read from; null if there is none."""
+    """For each element that is an object, the member that each field is read from; null if there is none."""
     winners = {
         f"{field}_from": payload.first_truthy(field, {name: f"'{name}'" for name in names})
         for field, names in DEFAULT_RESPONSE_RULES.member_names
@@ -159,7 +159,7 @@ def drop_undated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_record_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Those dates as they are read; null where one is malformed."""
+    """Each object's date as it was sent and as it is read; null where it is malformed."""
     return drop_undated(spark, folder).selectExpr("*", f"{payload.record_date('sent_date')} AS record_date")
 
 
@@ -193,7 +193,7 @@ def lateral_enrich(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Those rows for all logged runs together, so a day appears once for every run that reported it."""
+    """The accepted records of all logged runs together; a day appears once for every run that reported it."""
     run_dates = responses.logged_run_dates(read_log(spark, folder))
     return responses.daily_facts(logged_outcomes(spark, folder, run_dates), SOURCE_TAG, "run_date")
 
@@ -215,12 +215,12 @@ def filter_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collapse_writes(spark: SparkSession, folder: str) -> DataFrame:
-    """The net effect of those rows: one per plate and day."""
+    """The net effect of the pending rows: one row per plate and day."""
     return merge.flatten(merge.collapse_writes(filter_activity(spark, folder), LOAD_ORDER))
 
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The history as that save would leave it, without storing anything."""
+    """The history as saving the pending rows would leave it, without storing anything."""
     return merge.upsert(read_history(spark, folder), filter_activity(spark, folder), LOAD_ORDER)
 
 

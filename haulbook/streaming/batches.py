@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from haulbook.operators.skew import without_known
 from haulbook.sources.storage import Partition, StoredTable
 
 
@@ -21,8 +22,8 @@ def append_unseen(ledger: StoredTable, rows: DataFrame, key: Sequence[str]) -> N
     """Add the rows whose ``key`` the ledger lacks, once each. Rows with the same key must be copies of each other."""
     unseen = rows.select(*ledger.schema.names).distinct()
     if ledger.partitions():
-        unseen = unseen.join(ledger.read(ledger.count_by_partition(rows)), list(key), "left_anti")
-    ledger.append(ledger.clustered(unseen))
+        unseen = without_known(unseen, ledger.read(ledger.count_by_partition(rows)), key)
+    ledger.append(unseen)
 
 
 class StreamJob(ABC):

@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from haulbook.session import session_builder
 from tests.crafted import random_tables
 from tests.support import write_tables
 
@@ -11,13 +11,14 @@ from tests.support import write_tables
 def spark():
     # A zone with daylight saving, so that any accidental use of it shows.
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs never repay the optimising compiler, but do repeat their generated code.
+        # Thousands of tiny jobs never repay the optimising compiler, class isolation or call-site tracking.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -54,6 +56,20 @@ def query_tables(folder, sql):
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+@contextmanager
+def computed_ahead(request, spark, folder):
+    """A function from plan to rows. The plans that the module's selected tests take run a few at a time.
+
+    On small tables a plan mostly waits for Spark to schedule it, so this shortens the tests severalfold.
+    """
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    plans = dict.fromkeys(item.callspec.params["plan"] for item in selected if "plan" in item.callspec.params)
+    with ThreadPoolExecutor(4) as pool:
+        results = {plan: pool.submit(lambda plan=plan: as_dicts(plan(spark, folder))) for plan in plans}
+        yield lambda plan: results[plan].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def as_dicts(rows):
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 

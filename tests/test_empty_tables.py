@@ -3,16 +3,17 @@
 import pytest
 
 from haulbook.plans.catalog import all_plans
-from tests.support import write_tables
+from tests.support import computed_ahead, write_tables
 
 ROWS_REGARDLESS = {"registry_integrity_audit": 14, "run_counts": 1}
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def result_of(request, spark, tmp_path_factory):
+    with computed_ahead(request, spark, write_tables(tmp_path_factory.mktemp("empty"))) as result_of:
+        yield result_of
 
 
-@pytest.mark.parametrize("name", all_plans())
-def test_plan_runs_on_empty_tables(spark, empty, name):
-    assert len(all_plans()[name](spark, empty).collect()) == ROWS_REGARDLESS.get(name, 0)
+@pytest.mark.parametrize("plan", all_plans().values(), ids=all_plans())
+def test_plan_runs_on_empty_tables(result_of, plan):
+    assert len(result_of(plan)) == ROWS_REGARDLESS.get(plan.__name__, 0)

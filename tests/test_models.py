@@ -164,7 +164,7 @@ def test_planted_faults_are_the_most_unusual_days(spark):
     assert len(days) == len(rows) and np.isfinite(days.unusual_score).all()
     top = days.nlargest(4, "unusual_score").set_index("plate")
     assert sorted(top.index) == ["1", "2", "3", "4"]
-    assert (top.leading_metric["3"], top.invalid_metrics["4"]) == ("odometer", 1)
+    assert (*top.leading_metric[["2", "3"]], top.invalid_metrics["4"]) == ("distance_km", "odometer", 1)
 
 
 def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):

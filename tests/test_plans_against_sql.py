@@ -28,7 +28,7 @@ from haulbook.plans import (
     usage,
     usage_sql,
 )
-from tests.support import assert_same_rows, query_tables
+from tests.support import assert_same_rows, computed_ahead, query_tables
 
 STATED = {
     sync.sync_month_to_date: sync_sql.SYNC_MONTH_TO_DATE,
@@ -130,9 +130,15 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, tables):
+    with computed_ahead(request, spark, tables) as result_of:
+        yield result_of
+
+
 @pytest.mark.parametrize("plan", STATED, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, tables, plan):
-    assert_same_rows(plan(spark, tables), query_tables(tables, STATED[plan]))
+def test_plan_matches_its_sql(result_of, tables, plan):
+    assert_same_rows(result_of(plan), query_tables(tables, STATED[plan]))
 
 
 def test_quarantined_records_match_apart_from_json_formatting(spark, tables):
