@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.periods import month_of
 from haulbook.functions.values import has_activity
 from haulbook.operators.upsert import upsert
 from haulbook.schemas import HISTORY, LOAD_ORDER, MONTH, require_columns
@@ -51,7 +52,7 @@ class StoredHistory(StoredTable):
         Only the months that the batch touches are read and written. An empty batch does not open the table.
         """
         require_columns(batch, HISTORY)
-        submitted = batch.where(has_activity())
+        submitted = batch.where(has_activity()).withColumns(month_of("record_date"))
         months = self.count_by_partition(submitted)
         if months:
             self.replace(upsert(self.read(months), submitted, order), months)

@@ -20,6 +20,12 @@ from haulbook.schemas import HISTORY, HISTORY_KEY, METRICS, MONTH
 TOLERANCE_KM = 5
 
 
+def _disagree(one_km: str, other_km: str) -> str:
+    """SQL for two distances being out of tolerance, to the metre. Rounding is slow, so it is done only if in doubt."""
+    gap = f"abs({one_km} - {other_km})"
+    return f"{gap} > {TOLERANCE_KM} AND round({gap}, 3) > {TOLERANCE_KM}"
+
+
 def month_manifest(history: DataFrame) -> DataFrame:
     """Control totals per month of a history read straight from its files."""
     return (
@@ -67,10 +73,9 @@ def metric_profile(history: DataFrame) -> DataFrame:
 def odometer_breaks(history: DataFrame) -> DataFrame:
     """Days whose distance disagrees with the odometer's advance since the plate's previous day on record."""
     by_day = Window.partitionBy("plate").orderBy("record_date")
-    gap = "round(odometer_step - distance_km, 3)"
     finding = f"""CASE WHEN odometer_step < 0 THEN 'rollback'
-        WHEN {gap} > {TOLERANCE_KM} THEN 'unrecorded_distance'
-        WHEN {gap} < -{TOLERANCE_KM} THEN 'distance_too_high' END"""
+        WHEN {_disagree("odometer_step", "distance_km")}
+            THEN if(odometer_step > distance_km, 'unrecorded_distance', 'distance_too_high') END"""
     return (
         history.where(is_positive("odometer") & is_finite("distance_km"))
         .select(
@@ -149,8 +154,8 @@ def reconcile_with_readings(history: DataFrame, readings: DataFrame, first_day:
         F.when(F.isnull("in_history"), "only_readings")
         .when(F.isnull("in_readings"), "only_history")
         .when(finite("readings_km").isNull() | finite("history_km").isNull(), "unknown")
-        .when(F.expr(f"round(abs(readings_km - history_km), 3) <= {TOLERANCE_KM}"), "match")
-        .otherwise("mismatch")
+        .when(F.expr(_disagree("readings_km", "history_km")), "mismatch")
+        .otherwise("match")
     )
     both = measured.join(stored, list(HISTORY_KEY), "full_outer")
     return both.select(*HISTORY_KEY, "readings_km", "history_km", verdict.alias("verdict"))

@@ -85,7 +85,7 @@ class StoredTable:
         ]
         if not folders:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return self.spark.range(1).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(struct(self.schema, write=STRING)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 

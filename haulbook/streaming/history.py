@@ -15,10 +15,11 @@ from pyspark.sql.types import BooleanType
 
 from haulbook.functions.periods import month_of, window_last_day
 from haulbook.functions.values import active_records, has_activity
+from haulbook.jobs.overlap import together
 from haulbook.jobs.sync import RECORD_ORDER, rejected_responses
 from haulbook.operators.fleet import fleet_by_run
 from haulbook.operators.responses import counted_attempts, is_settled, judge, logged_run_dates, resolve_attempts
-from haulbook.operators.skew import spread_small
+from haulbook.operators.skew import join_lookup, spread_small
 from haulbook.operators.upsert import collapse_writes, flatten, match_stored
 from haulbook.rules import DEFAULT_FLEET_RULES, DEFAULT_RESPONSE_RULES, FleetRules, ResponseRules
 from haulbook.schemas import (
@@ -35,7 +36,7 @@ from haulbook.schemas import (
     struct,
 )
 from haulbook.sources.scratch import cached
-from haulbook.sources.storage import StoredTable
+from haulbook.sources.storage import Partition, StoredTable
 from haulbook.sources.tables import Registry
 from haulbook.streaming.batches import StreamJob, append_unseen
 
@@ -59,7 +60,7 @@ class HistoryUpsert(StreamJob):
         self.history = StoredTable(spark, history_path, _WITH_POSITIONS, MONTH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_activity())
+        return stream.where(has_activity()).withColumns(month_of("record_date"))
 
     def apply(self, batch: DataFrame) -> None:
         months = self.history.count_by_partition(batch)
@@ -115,11 +116,14 @@ class ResponseSync(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         judged = judge(spread_small(batch), self.response_rules).select(*ATTEMPT_KEY, "verdict", "detail", "records")
         with cached(judged):
-            append_unseen(self.rejected, judged.where(~is_settled()), ATTEMPT_KEY)
             settled = judged.where(is_settled())
-            if runs := logged_run_dates(settled):
-                self.answered.append(self.answered.clustered(self._answered_days(settled, runs)))
-                self._restate(settled.select("plate").distinct(), {run.isoformat() for run in runs})
+            runs = logged_run_dates(settled)
+            together(
+                self.spark,
+                lambda: append_unseen(self.rejected, judged.where(~is_settled()), ATTEMPT_KEY),
+                lambda: self.answered.append(self._answered_days(settled, runs)),
+            )
+            self._restate(settled.select("plate").distinct(), set(map(str, runs)))
 
     def result(self) -> DataFrame:
         return self.history.read().select(*HISTORY.names)
@@ -134,25 +138,25 @@ class ResponseSync(StreamJob):
             .withColumnRenamed("accepted_attempt", "attempt")
         )
 
+    def _net_writes(self, plates: DataFrame, months: set[Partition]) -> DataFrame:
+        """Every day ever answered for ``plates`` in ``months``, with what the responses now accepted write to it."""
+        partitions = self.answered.partitions()
+        in_months = [partition for partition in partitions if partition[1:] in months]
+        runs = {run for run, *_ in in_months}
+        answers = self.answered.read(partition for partition in partitions if partition[0] in runs)
+        accepted = answers.groupBy(*REQUEST_KEY).agg(F.min("attempt").alias("accepted_attempt"))
+        days = join_lookup(self.answered.read(in_months).where("pos IS NOT NULL"), plates, "plate")
+        return collapse_writes(days.join(accepted, list(REQUEST_KEY)), RECORD_ORDER, "attempt = accepted_attempt")
+
     def _restate(self, plates: DataFrame, runs: set[str]) -> None:
         """Rewrite the days of ``plates`` in the months that ``runs`` have answered for."""
-        partitions = self.answered.partitions()
-        months = {partition[1:] for partition in partitions if partition[0] in runs}
+        months = {partition[1:] for partition in self.answered.partitions() if partition[0] in runs}
         if not months:
             return
-        in_months = [partition for partition in partitions if partition[1:] in months]
-        rival_runs = {partition[0] for partition in in_months}
-        accepted = (
-            self.answered.read(partition for partition in partitions if partition[0] in rival_runs)
-            .groupBy(*REQUEST_KEY)
-            .agg(F.min("attempt").alias("accepted_attempt"))
-            .join(plates, "plate")
-        )
-        days = self.answered.read(in_months).where("pos IS NOT NULL").join(accepted, list(REQUEST_KEY))
-        writes = collapse_writes(days, RECORD_ORDER, counted="attempt = accepted_attempt")
         self.history.reopen()
         bookkeeping = ("from_stream", "original")
-        matched = match_stored(self.history.read(months), writes.withColumn("restated", F.lit(True)), *bookkeeping)
+        writes = self._net_writes(plates, months).withColumn("restated", F.lit(True))
+        matched = match_stored(self.history.read(months), writes, *bookkeeping)
         # What the row would hold without the stream; null if the stream inserted it.
         without_stream = matched.selectExpr("*", "if(from_stream, original, stored_updated) AS base")
         merged = without_stream.selectExpr(

@@ -90,6 +90,20 @@ def test_a_reload_replaces_only_its_months_and_an_empty_one_writes_nothing(spark
     assert_same_rows(stored.read(), [STORED[0], fact("C", "2024-01-01")])
 
 
+def test_a_load_of_scattered_months_does_not_make_a_file_per_task_and_month(spark, tmp_path):
+    rows = [fact(f"P{n}", f"{2020 + n % 3}-{1 + n // 3 % 12:02d}-01") for n in range(720)]
+    history = StoredHistory(spark, str(tmp_path))
+    history.load(frame(spark, "telemetry_history", rows).repartition(8))
+    assert len(history.read().inputFiles()) == len(history.partitions()) == 36
+    assert_same_rows(history.read(), rows)
+
+
+def test_a_row_is_filed_under_the_month_of_its_day_however_odd(spark, stored):
+    ancient, mislabelled = fact("A", "0001-01-01"), fact("A", "2023-12-31", year=2024, month=1, score=1.0)
+    stored.save(pending(spark, ancient, mislabelled))
+    assert_same_rows(stored.read(), [ancient, STORED[0] | {"score": 1.0}, *STORED[1:]])
+
+
 def test_a_load_refuses_files_that_lack_a_column(spark, tmp_path):
     pq.write_table(arrow_table("telemetry_history", STORED).drop(["odometer"]), tmp_path / "telemetry_history.parquet")
     with pytest.raises(ValueError, match="odometer"):
