@@ -93,7 +93,9 @@ def _registry(spark: SparkSession, options: argparse.Namespace) -> Registry:
 def _responses(spark: SparkSession, options: argparse.Namespace) -> Fetcher | DataFrame:
     if not options.endpoint:
         return read_table(spark, options.tables, "api_responses")
-    token = os.environ.get("HAULBOOK_SERVICE_TOKEN", "")
+    token = os.environ.get("HAULBOOK_SERVICE_TOKEN")
+    if not token:
+        raise SystemExit("--endpoint needs the service's token in HAULBOOK_SERVICE_TOKEN")
     service = TelemetryService(options.endpoint, token, max_concurrency=options.max_concurrency)
     fetcher = Fetcher(service, f"{options.output}/responses")
     if options.refetch:
@@ -112,7 +114,10 @@ def _sync(options: argparse.Namespace) -> None:
         raise SystemExit("sync needs --tables unless both --registry-url and --endpoint are given")
     spark = session_builder().getOrCreate()
     sources = _registry(spark, options), _responses(spark, options)
-    print(Sync(*sources, _history(spark, options), options.source_tag, options.output).catch_up(options.run_date))
+    report = Sync(*sources, _history(spark, options), options.source_tag, options.output).catch_up(options.run_date)
+    print(report)
+    if report.failed_plates == report.active_vehicles > 0:
+        raise SystemExit(f"No vehicle got a usable answer; see {options.output}/rejected_responses")
 
 
 def _plan_arguments(plan: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, Any]:

@@ -29,6 +29,17 @@ def test_sync_builds_a_history_and_superseded_lists_what_a_rerun_replaced(spark,
     assert unused.startswith(f"{tmp_path}/history/write=00000001-")
 
 
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [([], "No vehicle got a usable answer"), (["--endpoint", "https://telemetry.invalid"], "HAULBOOK_SERVICE_TOKEN")],
+)
+def test_sync_fails_loudly_if_it_cannot_get_any_answer(folder, tmp_path, monkeypatch, arguments, message):
+    monkeypatch.delenv("HAULBOOK_SERVICE_TOKEN", raising=False)
+    sync = ["sync", "--tables", folder, "--output", str(tmp_path), "--source-tag", "TAG", "--run-date", "2024-01-15"]
+    with pytest.raises(SystemExit, match=message):
+        main([*sync, *arguments])
+
+
 @pytest.mark.parametrize(("as_of", "plates"), [("2023-11-30", []), ("2023-12-01", ["A"])])
 def test_run_passes_settings_to_the_plan(spark, folder, tmp_path, as_of, plates):
     main(["run", "active_fleet", folder, f"as_of={as_of}", "--save-to", f"{tmp_path}/fleet"])
