@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from haulbook.jobs.sync import Sync
 from haulbook.plans.catalog import all_plans
 from haulbook.session import session_builder
 from haulbook.sources.database import Database, read_database_registry
+from haulbook.sources.dialects import Relation
 from haulbook.sources.service import TelemetryService
 from haulbook.sources.storage import superseded_paths
 from haulbook.sources.tables import Registry, read_registry, read_table
@@ -60,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--refetch", action="store_true", help="ask again although these runs' answers are stored")
     sync.add_argument("--registry-url", help="JDBC URL of the database that holds the registry")
     sync.add_argument("--history-url", help="JDBC URL of the database that holds the history")
-    sync.add_argument("--history-table", default="telemetry_history", help="the history's table in that database")
+    sync.add_argument("--layout", type=_layout, default={}, help="JSON file of the databases' table and column names")
     sync.set_defaults(command=_sync)
 
     run = commands.add_parser("run", help="run a job or report over a folder of input tables")
@@ -78,16 +81,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _database(url: str, role: str) -> Database:
+def _layout(path: str) -> dict[str, Relation]:
+    return {table: Relation(**names) for table, names in json.loads(Path(path).read_text(encoding="utf-8")).items()}
+
+
+def _database(url: str, role: str, layout: Mapping[str, Relation]) -> Database:
     secrets = {name: os.environ.get(f"HAULBOOK_{role}_{name.upper()}") for name in ("user", "password")}
-    return Database(url, {name: value for name, value in secrets.items() if value})
+    return Database(url, {name: value for name, value in secrets.items() if value}, layout)
 
 
 def _registry(spark: SparkSession, options: argparse.Namespace) -> Registry:
     if not options.registry_url:
         return read_registry(spark, options.tables)
     _, last_day = window_days(max(options.run_date))
-    return read_database_registry(spark, _database(options.registry_url, "REGISTRY"), last_day)
+    return read_database_registry(spark, _database(options.registry_url, "REGISTRY", options.layout), last_day)
 
 
 def _responses(spark: SparkSession, options: argparse.Namespace) -> Fetcher | DataFrame:
@@ -106,7 +113,7 @@ def _responses(spark: SparkSession, options: argparse.Namespace) -> Fetcher | Da
 def _history(spark: SparkSession, options: argparse.Namespace) -> HistoryTarget:
     if not options.history_url:
         return StoredHistory(spark, f"{options.output}/history")
-    return DatabaseHistory(_database(options.history_url, "HISTORY"), options.history_table)
+    return DatabaseHistory(_database(options.history_url, "HISTORY", options.layout), "telemetry_history")
 
 
 def _sync(options: argparse.Namespace) -> None:

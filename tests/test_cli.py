@@ -1,12 +1,19 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from haulbook.cli import main
+from haulbook.jobs.database import DatabaseHistory
 from haulbook.jobs.history import StoredHistory
 from haulbook.plans.catalog import all_plans
-from tests.crafted import days_body, registry, response
-from tests.support import values, write_tables
+from haulbook.schemas import HISTORY, REGISTRY_TABLES
+from haulbook.sources.database import Database, embedded_database
+from haulbook.sources.dialects import Relation
+from haulbook.sources.tables import read_table
+from tests.crafted import days_body, fact, registry, response
+from tests.support import frame, values, write_tables
 
 
 @pytest.fixture
@@ -29,6 +36,26 @@ def test_sync_builds_a_history_and_superseded_lists_what_a_rerun_replaced(spark,
     assert unused.startswith(f"{tmp_path}/history/write=00000001-")
 
 
+def test_sync_between_databases_that_use_their_own_names(spark, folder, tmp_path):
+    tables = {**REGISTRY_TABLES, "telemetry_history": HISTORY}
+    names = {
+        table: {"table": f"erp.t_{table}", "columns": {name: f"Their {name}" for name in schema.names}}
+        for table, schema in tables.items()
+    }
+    (tmp_path / "layout.json").write_text(json.dumps(names))
+    with embedded_database(spark) as embedded:
+        database = Database(embedded.url, {}, {table: Relation(**names[table]) for table in names})
+        for table in REGISTRY_TABLES:
+            database.append(read_table(spark, folder, table), table)
+        history = DatabaseHistory(database, "telemetry_history")
+        history.create(frame(spark, "telemetry_history", [fact("A", "2024-01-05")]))
+
+        sync = ["sync", "--tables", folder, "--output", str(tmp_path), "--source-tag", "TAG"]
+        urls = ["--registry-url", database.url, "--history-url", database.url]
+        main([*sync, *urls, "--layout", f"{tmp_path}/layout.json", "--run-date", "2024-01-21"])
+        assert values(history.read(spark), "distance_km", "traction") == [(20, "6x2"), (30, "NÃO INFORMADO")]
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [([], "No vehicle got a usable answer"), (["--endpoint", "https://telemetry.invalid"], "HAULBOOK_SERVICE_TOKEN")],

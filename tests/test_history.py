@@ -12,7 +12,7 @@ from haulbook.operators.usage import MONTHLY_SUMMARY, monthly_summary
 from haulbook.plans import history as plans
 from haulbook.schemas import MONTH, REGISTRY_TABLES
 from haulbook.sources.database import Database, embedded_database
-from haulbook.sources.dialects import Derby, dialect_of
+from haulbook.sources.dialects import Derby, Relation, dialect_of
 from haulbook.sources.storage import StoredTable
 from tests.crafted import fact
 from tests.support import NAN, arrow_table, assert_same_rows, frame, query_tables, values, write_tables
@@ -168,9 +168,15 @@ def test_the_postgresql_statements_upsert_as_the_others_do(tmp_path):
     """No PostgreSQL is at hand, but DuckDB speaks its syntax for these statements."""
     incoming = [fact("A", "2024-01-05", brand=None, fleet="X"), fact("A ", "2024-01-05")]
     folder = write_tables(tmp_path, telemetry_history=STORED, pending_facts=incoming)
-    dialect = dialect_of("jdbc:postgresql:fleet")
-    statements = [dialect.create_history("h"), "INSERT INTO h FROM telemetry_history", dialect.add_history_key("h")]
-    found = query_tables(folder, "; ".join([*statements, *dialect.upsert("h", "pending_facts"), "FROM h"]))
+    dialect, history = dialect_of("jdbc:postgresql:fleet"), Relation("h", {"plate": "Reg No", "brand": "Make"})
+    statements = [
+        dialect.create_history(history),
+        "INSERT INTO h FROM telemetry_history",
+        dialect.add_history_key(history),
+        *dialect.upsert(history, Relation("pending_facts")),
+        'SELECT * RENAME ("Reg No" AS plate, "Make" AS brand) FROM h',
+    ]
+    found = query_tables(folder, "; ".join(statements))
     assert_same_rows(found, [STORED[0], STORED[1] | {"brand": None}, STORED[2], incoming[1]])
 
 
