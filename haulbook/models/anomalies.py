@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.values import MAX_DAILY_KM, clamp, positive
+from haulbook.models.common import constant
 from haulbook.operators.quality import TOLERANCE_KM
 from haulbook.schemas import HISTORY_KEY, METRICS
 from haulbook.sources.scratch import materialize
@@ -68,7 +69,7 @@ def _weights(covariance: np.ndarray, present: list[int]) -> list[float]:
 def _with_squared_distance(days: DataFrame, covariance: np.ndarray) -> DataFrame:
     """Add ``squared``, looking up one of 64 sets of weights by which metrics the day has."""
     patterns = [[i for i in range(len(METRICS)) if bits >> i & 1] for bits in range(2 ** len(METRICS))]
-    table = F.from_json(F.lit(str([_weights(covariance, present) for present in patterns])), "array<array<double>>")
+    table = constant([_weights(covariance, present) for present in patterns], "array<array<double>>")
     pattern = F.expr(" + ".join(f"if({gap} IS NULL, 0, {1 << i})" for i, gap in enumerate(_GAPS)))
     terms = (f"zeroifnull(get(weights, {n})) * gap_{i} * gap_{j}" for n, (i, j) in enumerate(_PAIRS))
     zero_if_missing = {f"gap_{i}": F.zeroifnull(gap) for i, gap in enumerate(_GAPS)}

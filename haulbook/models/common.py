@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -33,6 +34,11 @@ def sent_score() -> Column:
     return clamp(positive("score"), 0.0, MAX_SCORE)
 
 
+def constant(numbers: list, kind: str) -> Column:
+    """A possibly nested list of numbers as one literal. ``lit`` would make a call into the JVM for each of them."""
+    return F.from_json(F.lit(json.dumps(numbers)), kind)
+
+
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """The columns as one MLlib vector. Features are centred, so a null counts as 0."""
     return array_to_vector(F.array(*map(F.zeroifnull, features)).cast("array<double>"))

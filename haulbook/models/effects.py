@@ -1,36 +1,55 @@
-"""Each vehicle's own efficiency, freed of what the days it drove on did to the whole fleet."""
+"""Each vehicle's own efficiency, freed of what the days it drove on did to the whole fleet.
+
+Log efficiency is fitted as a vehicle effect plus a day effect, by alternating between the two. The history is shuffled
+once, into one row per vehicle. After that only the day effects move, which are one number per calendar day.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.models.common import driven_days
+from haulbook.functions.periods import date_array
+from haulbook.models.common import constant, driven_days
 from haulbook.operators.skew import join_per_day
-from haulbook.schemas import HISTORY_KEY
-from haulbook.sources.scratch import cached, materialize
+from haulbook.sources.scratch import materialize
+
+
+def _vehicle_series(history: DataFrame) -> DataFrame:
+    """Per plate, its ``mean`` log efficiency and its ``days``, numbered by their place among all driven days."""
+    driven = driven_days(history)
+    calendar = sorted(day for (day,) in driven.select("record_date").distinct().collect())
+    numbered = history.sparkSession.range(1).select(F.posexplode(date_array(calendar)).alias("day", "record_date"))
+    return (
+        join_per_day(driven, numbered, "record_date")
+        .groupBy("plate")
+        .agg(F.avg("log_efficiency").alias("mean"), F.collect_list(F.struct("day", "log_efficiency")).alias("days"))
+    )
+
+
+def _day_effects(vehicles: DataFrame, vehicle_effect: Column) -> list[float]:
+    """The effect of each day in turn, given the vehicles'."""
+    # As the output of a generator, the effect is worked out once per vehicle rather than once for each of its days.
+    with_effect = vehicles.select("days", F.explode(F.array(vehicle_effect)).alias("effect"))
+    effects = with_effect.select("effect", F.inline("days")).groupBy("day").agg(F.expr("avg(log_efficiency - effect)"))
+    return [effect for _, effect in sorted(effects.collect())]
+
+
+def _vehicle_effect(day_effects: list[float]) -> Column:
+    """A vehicle's effect, given the days'."""
+    effect_of = constant(day_effects, "array<double>")
+    return F.col("mean") - F.aggregate("days.day", F.lit(0.0), lambda sum_, day: sum_ + effect_of[day]) / F.size("days")
 
 
 def vehicle_effects(history: DataFrame, sweeps: int = 10) -> DataFrame:
-    """Raw and adjusted km per litre, from fitting log efficiency as a vehicle effect plus a day effect.
-
-    A sweep sets the vehicle effects given the day effects, which start at 0, and then the day effects given those.
-    The days are shuffled by plate once. After that only the day effects move, one number per calendar day.
-    """
-    vehicle_effect = F.avg(F.col("log_efficiency") - F.col("day_effect"))
-    by_plate = driven_days(history).select(*HISTORY_KEY, "log_efficiency").repartition("plate")
-    with cached(by_plate.sortWithinPartitions("plate")) as days:
-        adjusted = days.withColumn("day_effect", F.lit(0.0))
-        for _ in range(sweeps - 1):
-            day_effects = (
-                adjusted.withColumn("vehicle_effect", vehicle_effect.over(Window.partitionBy("plate")))
-                .groupBy("record_date")
-                .agg(F.expr("avg(log_efficiency - vehicle_effect) AS day_effect"))
-            )
-            adjusted = join_per_day(days, day_effects, "record_date")
-        vehicles = adjusted.groupBy("plate").agg(
-            F.count("*").alias("driven_days"),
-            F.exp(F.avg("log_efficiency")).alias("raw_km_per_litre"),
-            F.exp(vehicle_effect).alias("adjusted_km_per_litre"),
-        )
-        return materialize(vehicles, "vehicle-effects")
+    """Each plate's raw and adjusted km per litre after ``sweeps`` alternations, starting from day effects of 0."""
+    vehicles = materialize(_vehicle_series(history), "vehicle-series")
+    effect = F.col("mean")
+    for _ in range(sweeps - 1):
+        effect = _vehicle_effect(_day_effects(vehicles, effect))
+    return vehicles.select(
+        "plate",
+        F.size("days").cast("long").alias("driven_days"),
+        F.exp("mean").alias("raw_km_per_litre"),
+        F.exp(effect).alias("adjusted_km_per_litre"),
+    )

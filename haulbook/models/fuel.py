@@ -36,14 +36,17 @@ def predict_fuel(history: DataFrame, train_before: date) -> DataFrame:
     """Stored, baseline and predicted fuel for every driven day from ``train_before`` on, learnt from earlier days."""
     is_training = F.col("record_date") < train_before
     vehicle = Window.partitionBy("plate")
-    driven = driven_days(history)
-    days = driven.withColumns(
-        {
-            "known_days": F.count_if(is_training).over(vehicle),
-            "usual": F.median(F.when(is_training, F.col("log_efficiency"))).over(vehicle),
-            "score_gap": sent_score() - F.median(F.when(is_training, sent_score())).over(vehicle),
-        }
+    featured = driven_days(history).select(
+        *HISTORY_KEY,
+        "vehicle_group",
+        "distance_km",
+        "fuel_total",
+        "log_efficiency",
+        F.count_if(is_training).over(vehicle).alias("known_days"),
+        F.median(F.when(is_training, F.col("log_efficiency"))).over(vehicle).alias("usual"),
+        (sent_score() - F.median(F.when(is_training, sent_score())).over(vehicle)).alias("score_gap"),
     )
+    days = materialize(featured, "fuel-features")
     gap = F.col("log_efficiency") - F.col("usual")
     examples = days.where(is_training & (F.abs(gap) < MAX_EFFICIENCY_GAP))
     driving_effect = fit_linear(examples, gap, ["score_gap"], F.lit(0.0))
@@ -51,7 +54,7 @@ def predict_fuel(history: DataFrame, train_before: date) -> DataFrame:
     prior = f"-coalesce(ln(nanvl(group_rate, NULL)), ln({_DEFAULT_LITRES_PER_KM}))"
     level = F.expr(f"(known_days * zeroifnull(usual) + {_GROUP_WEIGHT} * {prior}) / (known_days + {_GROUP_WEIGHT})")
     predicted = F.col("distance_km") / F.exp(clamp(level + driving_effect, -20.0, 20.0))
-    return _with_group_rate(days.where(~is_training), driven.where(is_training)).select(
+    return _with_group_rate(days.where(~is_training), days.where(is_training)).select(
         *HISTORY_KEY,
         "fuel_total",
         F.expr("distance_km * group_rate AS baseline_fuel"),
