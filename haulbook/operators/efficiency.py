@@ -36,7 +36,8 @@ def efficiency_ranking(history: DataFrame) -> DataFrame:
         .agg(F.expr("sum(distance_km) / sum(fuel_total) AS group_km_per_litre"))
         .select(F.struct(*peers).alias("peers"), "group_km_per_litre")
     )
-    ranked = OrderedGroups.of(vehicles, peers, [F.desc("rounded")]).with_rank("rank").rows()
+    best_first = [F.desc("rounded"), "plate"]
+    ranked = OrderedGroups.of(vehicles, peers, best_first).with_rank("rank", shared_by="rounded").rows()
     return join_lookup(ranked.withColumn("peers", F.struct(*peers)), group_rates, "peers").selectExpr(
         *peers,
         "plate",

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +51,7 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 
     The cuts come from a sample, so the result is stored: every later read must see the same slices.
     """
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(*order)
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
@@ -96,7 +95,7 @@ def _with_group_offset(rows: DataFrame, sliced: DataFrame, keys: Sequence[str])
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``, which must not tie if neighbours are asked for."""
+    """Rows grouped by ``keys`` and ordered by ``order``, which must not tie within a group."""
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
@@ -140,25 +139,32 @@ class OrderedGroups:
         heavy = inner.unionByName(mended).drop("_at_cut", "_in_reach")
         return replace(self, ordinary=ordinary, heavy=heavy, heavy_is_stored=False)
 
-    def with_rank(self, name: str) -> OrderedGroups:
-        """Add 1 plus the number of the group's rows that come earlier."""
-        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+    def with_rank(self, name: str, shared_by: str | None = None) -> OrderedGroups:
+        """Add each row's position in its group, from 1.
+
+        ``shared_by`` names the first column of the order; rows equal in it then share the first one's position.
+        Such a tie may itself be heavy and run through many slices.
+        """
+        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*(self.order[:1] if shared_by else self.order)))
         ordinary = self.ordinary.withColumn(name, rank.cast("long"))
         if self.heavy is None:
             return replace(self, ordinary=ordinary)
-        heavy = rank_over_slices(self._stored_heavy(), [*self.keys, *self.order], **{name: self.keys})
+        ranks = {name: self.keys} | ({"_in_tie": (*self.keys, shared_by)} if shared_by else {})
+        heavy = rank_over_slices(self._stored_heavy(), [*self.keys, *self.order], **ranks)
+        if shared_by:
+            heavy = heavy.withColumn(name, F.col(name) - F.col("_in_tie") + 1).drop("_in_tie")
         return replace(self, ordinary=ordinary, heavy=heavy, heavy_is_stored=False)
 
     def per_piece(self, step: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
         """Run ``step(rows, piece_keys)``, where a piece is an ordinary group or one slice of a heavy group."""
-        results = [step(self.ordinary, self.keys)]
-        if self.heavy is not None:
-            results.append(step(_one_task_per_slice(self.heavy), (*self.keys, SLICE)).drop(SLICE))
-        return reduce(DataFrame.unionByName, results)
+        ordinary = step(self.ordinary, self.keys)
+        if self.heavy is None:
+            return ordinary
+        return ordinary.unionByName(step(_one_task_per_slice(self.heavy), (*self.keys, SLICE)).drop(SLICE))
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame again."""
-        return self.per_piece(lambda rows, _: rows)
+        return self.ordinary if self.heavy is None else self.ordinary.unionByName(self.heavy.drop(SLICE))
 
     def _shifted(self, columns: Mapping[str, tuple[str, int]], keys: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*keys).orderBy(*self.order)

@@ -11,10 +11,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from haulbook.operators.skew import HEAVY_GROUP_ROWS
 from haulbook.schemas import TABLES
 
 NAN = float("nan")
 INF = float("inf")
+# Session settings under which small inputs are divided among tasks as large ones would be.
+SPLIT_EARLY = {HEAVY_GROUP_ROWS[0]: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def day(text):

@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 from haulbook.jobs.exports import quarantine_records
 from haulbook.plans.status import ordered_status_log
 from tests.crafted import response
-from tests.support import day, frame, values
+from tests.support import SPLIT_EARLY, day, frame, values
 
 
-def test_the_status_log_is_in_order_across_its_files_and_replaces_an_earlier_export(spark, sample, tmp_path):
+def test_the_status_log_is_in_order_across_its_files_and_replaces_an_earlier_export(spark, settings, sample, tmp_path):
+    settings(SPLIT_EARLY)
     ordered_status_log(spark, sample, output=str(tmp_path))
     exported = ordered_status_log(spark, sample, day("2023-06-30"), str(tmp_path))
     files = (pq.ParquetFile(urlsplit(file).path) for file in sorted(exported.inputFiles()))
     lines = [line for file in files for line in file.read()["line_no"].to_pylist()]
+    assert len(exported.inputFiles()) == 8
     assert lines == list(range(1, exported.count() + 1))
     assert max(values(exported, "status_ts")).date() <= day("2023-06-30")
 

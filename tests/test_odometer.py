@@ -7,11 +7,10 @@ from datetime import timedelta
 import pytest
 
 from haulbook.operators.odometer import filter_glitches
-from haulbook.operators.skew import HEAVY_GROUP_ROWS
 from haulbook.plans.inputs import read_readings
 from haulbook.plans.readings import odometer_glitch_filter
 from haulbook.plans.readings_sql import USABLE_READINGS
-from tests.support import assert_same_rows, at, frame, query_tables, values, write_tables
+from tests.support import SPLIT_EARLY, assert_same_rows, at, frame, query_tables, values, write_tables
 
 
 def filter_one_by_one(folder):
@@ -59,5 +58,5 @@ def test_state_carries_across_blocks_slices_and_days(spark, settings, tmp_path,
             metres = chance.randrange(10**9) if chance.random() < fault_rate else 900 * n
             rows.append((len(rows), plate, start + timedelta(minutes=minutes * n), start, metres, None, None))
     folder = write_tables(tmp_path, tracker_readings=rows + rows[::5])
-    settings({HEAVY_GROUP_ROWS[0]: "1"})
+    settings(SPLIT_EARLY)
     assert_same_rows(filter_glitches(read_readings(spark, folder), block_size=7), filter_one_by_one(folder))

@@ -5,11 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from haulbook.operators.ordered import SLICE, OrderedGroups
-from haulbook.operators.skew import BROADCAST_BYTES, HEAVY_GROUP_ROWS, distinct_in_groups, heavy_group_test, join_skewed
+from haulbook.operators.skew import BROADCAST_BYTES, distinct_in_groups, heavy_group_test, join_skewed
 from haulbook.plans import readings, readings_sql, status, status_sql, usage, usage_sql
-from tests.support import assert_same_rows, query_tables, values
+from tests.support import SPLIT_EARLY, assert_same_rows, query_tables, values
 
-SPLIT_EARLY = {HEAVY_GROUP_ROWS[0]: "1"}
 NEVER_BROADCAST = {BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -55,11 +54,13 @@ def test_neighbours_reach_across_slices_however_short(settings, skewed, rows):
     assert_same_rows(found, few.where("id % 4 > 0").withColumns(shifted))
 
 
-def test_ties_share_a_rank_across_slices(settings, skewed):
+def test_a_heavy_tie_shares_a_rank_across_slices(settings, skewed):
     settings(SPLIT_EARLY)
-    found = OrderedGroups.of(skewed, ["key"], [F.desc("value")]).with_rank("rank").rows()
-    window = Window.partitionBy("key").orderBy(F.desc("value"))
-    assert_same_rows(found, skewed.withColumn("rank", F.rank().over(window)))
+    tied = skewed.withColumn("value", F.greatest("value", F.lit(0)))
+    groups = OrderedGroups.of(tied, ["key"], [F.desc("value"), "id"])
+    assert groups.heavy.where("value = 0").select(SLICE).distinct().count() > 2
+    rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    assert_same_rows(groups.with_rank("rank", shared_by="value").rows(), tied.withColumn("rank", rank))
 
 
 def test_a_skewed_join_with_a_large_table_loses_nothing(spark, settings, skewed):
@@ -69,6 +70,7 @@ def test_a_skewed_join_with_a_large_table_loses_nothing(spark, settings, skewed)
 
 
 SLICED_PLANS = {
+    status.ordered_status_log: status_sql.ORDERED_STATUS_LOG,
     status.status_intervals: status_sql.STATUS_INTERVALS,
     status.monthly_time_in_status: status_sql.MONTHLY_TIME_IN_STATUS,
     status.status_transitions: status_sql.STATUS_TRANSITIONS,
