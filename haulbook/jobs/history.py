@@ -50,6 +50,7 @@ class StoredHistory(StoredTable):
         """Upsert the rows with activity as if one by one in ``order``; return their number, repeats included.
 
         Only the months that the batch touches are read and written. An empty batch does not open the table.
+        The batch is read twice, so store it first if it is costly to compute.
         """
         require_columns(batch, HISTORY)
         submitted = batch.where(has_activity()).withColumns(month_of("record_date"))

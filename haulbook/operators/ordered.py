@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.operators.skew import heavy_group_test, task_count
+from haulbook.operators.skew import heavy_group_test
 from haulbook.sources.scratch import materialize
 
 SLICE = "slice"
@@ -56,8 +56,8 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Hashing would put several slices into some tasks and none into others."""
-    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+    """Hashing would put several slices into some tasks and none into others. A slice was stored as one file."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
 
 
 def rank_over_slices(sliced: DataFrame, order: Sequence[Column | str], **ranks: Sequence[str]) -> DataFrame:

@@ -21,18 +21,18 @@ def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
-def task_count(spark: SparkSession) -> int:
+def _task_count(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def planned_bytes(rows: DataFrame) -> int:
+def _planned_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which comes from file sizes and is huge for a source of unknown size."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    return planned_bytes(rows) <= _setting(rows.sparkSession, BROADCAST_BYTES)
+    return _planned_bytes(rows) <= _setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def _measured(rows: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def spread_small(rows: DataFrame) -> DataFrame:
     A few small files have too few row groups to keep the cores busy. Any other input is returned unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    is_small = _planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
     return rows.repartition(cores) if is_small else rows
 
 
@@ -79,7 +79,7 @@ def heavy_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     fingerprint = F.xxhash64(*keys)
     sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    half_share = sizes.agg(F.sum("count")).scalar() / (2 * task_count(spark))
+    half_share = sizes.agg(F.sum("count")).scalar() / (2 * _task_count(spark))
     heavy = sizes.where(F.col("count") > F.greatest(half_share, F.lit(_setting(spark, HEAVY_GROUP_ROWS)))).collect()
     return fingerprint.isin([row.fingerprint for row in heavy]) if heavy else None
 

@@ -14,7 +14,7 @@ from haulbook.plans.defaults import HISTORY_END, READINGS_START, TRACKER_TAG
 from haulbook.plans.fleet import active_fleet
 from haulbook.plans.inputs import output_folder, read_history, read_pending, read_readings, working_history
 from haulbook.schemas import MONTH
-from haulbook.sources.scratch import cached
+from haulbook.sources.scratch import materialize
 from haulbook.sources.storage import StoredTable
 from haulbook.sources.tables import read_checked_table
 
@@ -94,6 +94,6 @@ def backfill_from_readings(
     """Fill the fleet's gaps in a period from raw readings, changing no stored day. Returns the days so filled."""
     history = working_history(spark, folder, output_folder(spark, output))
     readings, fleet = read_readings(spark, folder), active_fleet(spark, folder, last_day)
-    with cached(quality.days_from_readings(history.read(), readings, fleet, first_day, last_day, TRACKER_TAG)) as days:
-        history.save(days, order=["record_date"])
+    days = quality.days_from_readings(history.read(), readings, fleet, first_day, last_day, TRACKER_TAG)
+    history.save(materialize(days, "backfill"), order=["record_date"])
     return history.read().where(F.col("source") == TRACKER_TAG)

@@ -32,7 +32,7 @@ from haulbook.plans.inputs import (
 )
 from haulbook.rules import DEFAULT_RESPONSE_RULES
 from haulbook.schemas import ATTEMPT_KEY, HISTORY, LOAD_ORDER, METRICS
-from haulbook.sources.scratch import cached, materialize
+from haulbook.sources.scratch import materialize
 from haulbook.sources.tables import read_registry, read_table
 
 
@@ -235,6 +235,5 @@ def restate_month(spark: SparkSession, folder: str, run_date: date = RUN_DATE, o
     """The rows that saving a run's batch rewrites on storage: the months it touches, and no others."""
     history = working_history(spark, folder, output_folder(spark, output))
     before = history.commit.version
-    with cached(lateral_enrich(spark, folder, run_date)) as batch:
-        history.save(batch, RECORD_ORDER)
+    history.save(materialize(lateral_enrich(spark, folder, run_date), "batch"), RECORD_ORDER)
     return history.read(since=before)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.plans.defaults import AS_OF, SOURCE_TAG
 from haulbook.plans.fleet import active_fleet
 from haulbook.plans.inputs import output_folder, working_history
-from haulbook.sources.scratch import cached
 from haulbook.sources.tables import read_registry, read_table, stream_table
 from haulbook.streaming.history import HistoryUpsert, ResponseSync
 from haulbook.streaming.readings import DailyRollup, ReadingIntake, TripSessions
@@ -48,9 +47,8 @@ def stream_reading_intake(spark: SparkSession, folder: str, output: str | None =
 
 def stream_daily_rollup(spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Keep the active fleet's daily distance, fuel and speed current, revising days as late readings arrive."""
-    with cached(active_fleet(spark, folder, as_of).select("plate", "vehicle_group")) as fleet:
-        job = DailyRollup(fleet, f"{output_folder(spark, output)}/daily_rollup")
-        return job.drain(stream_table(spark, folder, "tracker_readings"))
+    job = DailyRollup(active_fleet(spark, folder, as_of), f"{output_folder(spark, output)}/daily_rollup")
+    return job.drain(stream_table(spark, folder, "tracker_readings"))
 
 
 def stream_trip_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.jobs.overlap import together
 from haulbook.operators import readings as ops
 from haulbook.schemas import DATE, HISTORY_KEY, READINGS, STRING, struct
+from haulbook.sources.scratch import materialize
 from haulbook.sources.storage import Partition
 from haulbook.streaming.batches import StreamJob, SummaryStream, append_unseen
 
@@ -44,7 +45,7 @@ class DailyRollup(SummaryStream):
 
     def __init__(self, fleet: DataFrame, folder: str):
         super().__init__(fleet.sparkSession, folder)
-        self.groups = fleet.select("plate", "vehicle_group")
+        self.groups = materialize(fleet.select("plate", "vehicle_group"), "fleet")
         self.ledger = self.table("readings", _LEDGER, "record_date")
         days = struct(ops.SUMMARY, plate=STRING, record_date=DATE, vehicle_group=STRING)
         self.summaries = self.table("days", days, "record_date")

@@ -9,10 +9,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any accidental use of it shows.
+    # Tasks get a second try, as on a cluster. The zone has daylight saving, so that any accidental use of it shows.
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
