@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import date_array
 from haulbook.models.common import constant, driven_days
 from haulbook.operators.skew import join_per_day
 from haulbook.sources.scratch import materialize
@@ -17,11 +16,11 @@ from haulbook.sources.scratch import materialize
 
 def _vehicle_series(history: DataFrame) -> DataFrame:
     """Per plate, its ``mean`` log efficiency and its ``days``, numbered by their place among all driven days."""
-    driven = driven_days(history)
-    calendar = sorted(day for (day,) in driven.select("record_date").distinct().collect())
-    numbered = history.sparkSession.range(1).select(F.posexplode(date_array(calendar)).alias("day", "record_date"))
+    driven = driven_days(history).withColumn("epoch_day", F.unix_date("record_date"))
+    calendar = constant(sorted(day for (day,) in driven.select("epoch_day").distinct().collect()), "array<int>")
+    numbered = history.sparkSession.range(1).select(F.posexplode(calendar).alias("day", "epoch_day"))
     return (
-        join_per_day(driven, numbered, "record_date")
+        join_per_day(driven, numbered, "epoch_day")
         .groupBy("plate")
         .agg(F.avg("log_efficiency").alias("mean"), F.collect_list(F.struct("day", "log_efficiency")).alias("days"))
     )

@@ -56,5 +56,5 @@ def score_efficiency_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def approx_reporting_vehicles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a sketch per source and day, and from those estimate the vehicles per day, week, month and overall."""
     daily = StoredTable(spark, f"{output_folder(spark, output)}/daily_sketches", sketches.DAILY_SKETCHES, MONTH)
-    daily.replace(sketches.daily_plate_sketches(read_history(spark, folder)))
+    daily.replace(daily.clustered(sketches.daily_plate_sketches(read_history(spark, folder))))
     return sketches.reporting_vehicles(daily.read())
