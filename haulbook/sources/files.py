@@ -41,16 +41,15 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole or not at all. Returns false if the name is taken."""
         target, draft = self._child(name), self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        return not self._system.exists(target) and self._system.rename(draft, target)
 
     def _child(self, name: str):
         return self._path_class(self._root, name)

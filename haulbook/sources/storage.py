@@ -8,8 +8,7 @@ small commit file says which folders make up each partition::
     history/write=00000002-b07d44c3/year=2024/month=1/part-....parquet
     history/_commits/00000002.json
 
-Readers see a whole write or none of it. Nothing is ever deleted; `superseded_paths` tells a retention
-job what may go.
+Readers see a whole write or none of it. Nothing is ever deleted; `superseded_paths` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ Partition = tuple[str, ...]
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one opened it. Nothing was committed; run again."""
+    """Another job changed the table after this one opened it. Nothing was committed; reopen it and try again."""
 
 
 @dataclass(frozen=True)
@@ -133,10 +132,10 @@ class StoredTable:
 
     def _publish(self, writes: dict[str, list[str]], source_version: int) -> None:
         commit = Commit(self.commit.version + 1, writes, source_version)
-        try:
-            self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from taken
+        # The next version's name may be free only because a retention job has cleared its file away.
+        is_current = _latest_version(self._folder) == self.commit.version
+        if not (is_current and self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job")
         self._commit = commit
 
 
@@ -158,9 +157,14 @@ def superseded_paths(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{name}" for name in unused]
 
 
-def _latest_commit(folder: Folder) -> Commit:
+def _latest_version(folder: Folder) -> int:
     name = folder.find_last("_commits/*.json")
-    return Commit(**json.loads(folder.read_text(f"_commits/{name}"))) if name else Commit()
+    return int(name.removesuffix(".json")) if name else 0
+
+
+def _latest_commit(folder: Folder) -> Commit:
+    version = _latest_version(folder)
+    return Commit(**json.loads(folder.read_text(_commit_name(version)))) if version else Commit()
 
 
 def _commit_name(version: int) -> str:

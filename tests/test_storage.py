@@ -79,6 +79,19 @@ def test_the_second_of_two_concurrent_writers_is_refused(open_table, rows):
     assert content(open_table()) == [(1, "first")]
 
 
+def test_a_stale_writer_is_refused_even_after_old_commits_were_cleared_away(open_table, rows):
+    stale = open_table()
+    assert stale.partitions() == []
+    for name in ("first", "second"):
+        open_table().replace(rows((1, name)))
+    Path(stale.path, "_commits/00000001.json").unlink()
+    with pytest.raises(ConcurrentWriteError):
+        stale.replace(rows((1, "stale")))
+    stale.reopen()
+    stale.append(rows((1, "third")))
+    assert content(open_table()) == [(1, "second"), (1, "third")]
+
+
 def test_rows_must_fit_the_schema(open_table, rows):
     with pytest.raises(ValueError, match="part should be int but is string; name should be string but is missing"):
         open_table().append(rows(("1", "a")).drop("name"))
