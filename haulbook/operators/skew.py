@@ -31,25 +31,30 @@ def _planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are known to be few enough to send to every executor."""
     return _planned_bytes(rows) <= _setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def _measured(rows: DataFrame) -> DataFrame:
     """``rows``, stored first unless they are known to be small. The estimate for an aggregate is far too high."""
-    return rows if _fits_broadcast(rows) else materialize(rows, "lookup")
+    return rows if is_small(rows) else materialize(rows, "lookup")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast only if Spark's estimate of their size allows it."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a table that should be small: broadcast if it is, else shuffled, where Spark splits skewed partitions."""
-    lookup = _measured(lookup)
-    return rows.join(F.broadcast(lookup) if _fits_broadcast(lookup) else lookup, on, how)
+    return rows.join(broadcast_if_small(_measured(lookup)), on, how)
 
 
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys are not in ``known``. If the rows are few, ``known`` is only scanned, not shuffled."""
     wanted = rows.select(*keys)
-    if _fits_broadcast(wanted):
+    if is_small(wanted):
         known = known.join(F.broadcast(wanted), list(keys), "left_semi")
     return rows.join(known, list(keys), "left_anti")
 
@@ -65,8 +70,8 @@ def spread_small(rows: DataFrame) -> DataFrame:
     A few small files have too few row groups to keep the cores busy. Any other input is returned unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
-    return rows.repartition(cores) if is_small else rows
+    too_few_splits = _planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if too_few_splits else rows
 
 
 def heavy_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -104,7 +109,7 @@ def join_skewed(
     ``sized_by`` is a stand-in for ``rows`` that has the same keys and is cheaper to count.
     """
     one_per_key = _measured(one_per_key)
-    if _fits_broadcast(one_per_key):
+    if is_small(one_per_key):
         return rows.join(F.broadcast(one_per_key), list(keys))
     heavy = heavy_group_test(rows if sized_by is None else sized_by, keys)
     if heavy is None:

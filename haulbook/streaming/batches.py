@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from haulbook.operators.skew import without_known
+from haulbook.operators.skew import is_small, without_known
 from haulbook.sources.storage import Partition, StoredTable
 
 
@@ -23,7 +23,8 @@ def append_unseen(ledger: StoredTable, rows: DataFrame, key: Sequence[str]) -> N
     unseen = rows.select(*ledger.schema.names).distinct()
     if ledger.partitions():
         unseen = without_known(unseen, ledger.read(ledger.count_by_partition(rows)), key)
-    ledger.append(unseen)
+    # A small batch would otherwise make a tiny file per task and day; a large one is not worth shuffling again.
+    ledger.append(ledger.clustered(unseen) if is_small(rows) else unseen)
 
 
 class StreamJob(ABC):

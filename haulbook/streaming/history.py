@@ -19,7 +19,7 @@ from haulbook.jobs.overlap import together
 from haulbook.jobs.sync import RECORD_ORDER, rejected_responses
 from haulbook.operators.fleet import fleet_by_run
 from haulbook.operators.responses import counted_attempts, is_settled, judge, logged_run_dates, resolve_attempts
-from haulbook.operators.skew import join_lookup, spread_small
+from haulbook.operators.skew import broadcast_if_small, spread_small
 from haulbook.operators.upsert import collapse_writes, flatten, match_stored
 from haulbook.rules import DEFAULT_FLEET_RULES, DEFAULT_RESPONSE_RULES, FleetRules, ResponseRules
 from haulbook.schemas import (
@@ -145,7 +145,7 @@ class ResponseSync(StreamJob):
         runs = {run for run, *_ in in_months}
         answers = self.answered.read(partition for partition in partitions if partition[0] in runs)
         accepted = answers.groupBy(*REQUEST_KEY).agg(F.min("attempt").alias("accepted_attempt"))
-        days = join_lookup(self.answered.read(in_months).where("pos IS NOT NULL"), plates, "plate")
+        days = self.answered.read(in_months).where("pos IS NOT NULL").join(broadcast_if_small(plates), "plate")
         return collapse_writes(days.join(accepted, list(REQUEST_KEY)), RECORD_ORDER, "attempt = accepted_attempt")
 
     def _restate(self, plates: DataFrame, runs: set[str]) -> None:

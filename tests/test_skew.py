@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from haulbook.operators.ordered import SLICE, OrderedGroups
-from haulbook.operators.skew import BROADCAST_BYTES, distinct_in_groups, heavy_group_test, join_skewed
-from haulbook.plans import readings, readings_sql, status, status_sql, usage, usage_sql
+from haulbook.operators.skew import BROADCAST_BYTES, distinct_in_groups, heavy_group_test, join_skewed, without_known
+from haulbook.plans import readings, readings_sql, status, status_sql, streams, streams_sql, usage, usage_sql
 from tests.support import SPLIT_EARLY, assert_same_rows, query_tables, values
 
 NEVER_BROADCAST = {BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +69,12 @@ def test_a_skewed_join_with_a_large_table_loses_nothing(spark, settings, skewed)
     assert_same_rows(join_skewed(rows, labels, ["key"]), rows.join(labels, "key"))
 
 
+@pytest.mark.parametrize("as_if", [{}, NEVER_BROADCAST], ids=["small", "large"])
+def test_known_keys_are_left_out_of_a_batch_of_any_size(spark, settings, as_if):
+    settings(as_if)
+    assert values(without_known(spark.range(5), spark.range(0, 100, 2), ["id"]), "id") == [1, 3]
+
+
 SLICED_PLANS = {
     status.ordered_status_log: status_sql.ORDERED_STATUS_LOG,
     status.status_intervals: status_sql.STATUS_INTERVALS,
@@ -77,6 +83,7 @@ SLICED_PLANS = {
     status.usage_between_workshop_visits: status_sql.USAGE_BETWEEN_WORKSHOP_VISITS,
     usage.fuel_efficiency_ranking: usage_sql.FUEL_EFFICIENCY_RANKING,
     readings.daily_rollup: readings_sql.DAILY_ROLLUP,
+    streams.stream_trip_sessions: streams_sql.TRIP_SESSIONS,
 }
 
 
