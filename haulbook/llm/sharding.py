@@ -4,7 +4,7 @@ A group of rows is a vector of its shares of the three totals. Groups are placed
 its dot product with the remaining capacity is highest, among those with room for its bytes.
 
 That rule is sequential, so the groups are sorted into tiers by size, and the tiers are placed one after another. A
-tier is hashed into lanes that run side by side, each with an equal part of what the shards have left. Smaller groups
+tier is hashed into lanes that run side by side, each with its part of what the shards have left. Smaller groups
 thus even out whatever the lanes of larger ones left uneven.
 """
 
@@ -95,32 +95,45 @@ def _split_oversized(rows: DataFrame, limit: float, shards: int) -> Column:
 
 
 def _place_groups(groups: DataFrame, totals: np.ndarray, shards: int, groups_per_lane: int) -> DataFrame:
-    """The ``shard`` of each ``group``. Only a count per tier and three sums per shard are collected."""
-    shares = {name: F.col(name) / int(total) for name, total in zip(_DIMENSIONS, totals)}
-    weight = sum(F.col(name) for name in _DIMENSIONS) / len(_DIMENSIONS)
-    groups = groups.withColumns(shares).withColumns({"weight": weight, "tier": F.floor(-F.log(_TIER_RATIO, weight))})
-    groups = materialize(groups, "groups")
-    residual, placed = np.full((shards, len(_DIMENSIONS)), 1 / shards), []
-    for tier, count in sorted(groups.groupBy("tier").count().collect()):
-        placed.append(_place_tier(groups.where(F.col("tier") == tier), residual, math.ceil(count / groups_per_lane)))
+    """The ``shard`` of each ``group``. Only a few sums per tier and per shard are collected."""
+    weight = sum(F.col(name) / int(total) for name, total in zip(_DIMENSIONS, totals)) / len(_DIMENSIONS)
+    groups = materialize(groups.withColumns({"weight": weight, "tier": F.floor(-F.log(_TIER_RATIO, weight))}), "groups")
+    residual, placed = np.tile(totals / shards, (shards, 1)), []
+    for tier, count, *demand in sorted(groups.groupBy("tier").agg(F.count("*"), *_sums()).collect()):
+        spare, lanes = residual - np.array(demand) / shards, math.ceil(count / groups_per_lane)
+        placed.append(_place_tier(groups.where(F.col("tier") == tier), totals, spare / lanes, lanes))
         for shard, *load in placed[-1].groupBy("shard").agg(*_sums()).collect():
-            # Rounded, so that the order in which tasks add their sums cannot change a later choice.
-            residual[shard] -= np.round(load, 10)
+            residual[shard] -= load
     nothing = groups.where("false").select("group", F.lit(0).alias("shard"))
     return reduce(DataFrame.union, (tier.select("group", "shard") for tier in placed), nothing)
 
 
-def _place_tier(groups: DataFrame, residual: np.ndarray, lanes: int) -> DataFrame:
+def _place_tier(groups: DataFrame, totals: np.ndarray, spare: np.ndarray, lanes: int) -> DataFrame:
+    """A lane has in each shard an even share of its own load, plus its part of the room that later tiers will fill."""
+
     def pack(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("weight", "descending"), ("group", "ascending")]).select(["group", *_DIMENSIONS])
         demands = np.stack([lane[name].to_numpy() for name in _DIMENSIONS], axis=1)
-        return lane.append_column("shard", pa.array(dot_product_packing(demands, residual / lanes)))
+        capacity, order = spare + demands.sum(axis=0) / len(spare), _interleaved(demands / totals)
+        chosen = dot_product_packing(demands[order] / totals, capacity / totals)
+        return lane.take(order).append_column("shard", pa.array(chosen))
 
     in_lanes = groups.withColumn("lane", F.pmod("group", F.lit(lanes))).groupBy("lane")
-    packed = in_lanes.applyInArrow(pack, "group long, bytes double, tokens double, rows double, shard int")
+    packed = in_lanes.applyInArrow(pack, "group long, bytes long, tokens long, rows long, shard int")
     return materialize(packed, "placed-groups")
 
 
+def _interleaved(demands: np.ndarray) -> np.ndarray:
+    """An order that works through the groups of long rows and of short rows side by side, and ends with the short.
+
+    In one order of size, long rows would use up a shard's bytes before it had its share of rows.
+    """
+    weights, has_long_rows, progress = demands.sum(axis=1), demands[:, 0] > demands[:, 2], np.empty(len(demands))
+    for kind, done_at in ((has_long_rows, 0.9), (~has_long_rows, 1.0)):
+        progress[kind] = done_at * (weights[kind].cumsum() - weights[kind]) / weights[kind].sum()
+    return np.argsort(progress, kind="stable")
+
+
 def _with_slots(rows: DataFrame, runs: int) -> DataFrame:
     """Number the rows of each shard in at least ``runs`` runs side by side, and add to each the rows before it."""
     runs = max(runs, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
