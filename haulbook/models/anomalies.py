@@ -19,10 +19,12 @@ from haulbook.operators.quality import TOLERANCE_KM
 from haulbook.schemas import HISTORY_KEY, METRICS
 from haulbook.sources.scratch import materialize
 
-# A generous first guess at the spread of each gap. It only decides which days the first estimate is made from.
+# A generous first guess at the spread of each gap. It decides which days the first estimate is made from.
 _FIRST_SPREADS = dict(score=0.1, distance_km=1.0, avg_speed=0.2, fuel_total=0.1, onboard_avg=0.1, odometer=1.0)
 # No gap is taken to be steadier than this share of its first guess.
 _SPREAD_FLOOR = 0.1
+# The first guess counts for as much as this many days, so it gives way gradually as a history grows.
+_GUESS_DAYS = 12
 _REFITS = 2
 # The squared distance that 99.9% of ordinary days with all six metrics stay under.
 _ORDINARY = 22.46
@@ -86,13 +88,12 @@ def _ordinary_covariance(days: DataFrame) -> np.ndarray:
         # Ordinary days are marked, not filtered: a filter would pull the whole formula into the scan's loop, which
         # would then be too long for the JVM to compile.
         marked = complete.selectExpr("*", f"double(squared < {_ORDINARY}) AS ordinary")
-        products = (f"sum(ordinary * gap_{i} * gap_{j})" for i, j in _PAIRS)
-        count, *sums = marked.selectExpr("sum(ordinary)", *products).first()
-        if not count or count <= len(_PAIRS):
-            break
+        products = (f"zeroifnull(sum(ordinary * gap_{i} * gap_{j}))" for i, j in _PAIRS)
+        count, *sums = marked.selectExpr("zeroifnull(sum(ordinary))", *products).first()
         upper = np.zeros_like(covariance)
-        upper[np.triu_indices(len(METRICS))] = np.round(np.divide(sums, count), 9)
-        covariance = upper + np.triu(upper, 1).T + first_guess * _SPREAD_FLOOR**2
+        upper[np.triu_indices(len(METRICS))] = np.round(np.divide(sums, count + _GUESS_DAYS), 9)
+        guess_weight = _GUESS_DAYS / (count + _GUESS_DAYS) + _SPREAD_FLOOR**2
+        covariance = upper + np.triu(upper, 1).T + guess_weight * first_guess
     return covariance
 
 

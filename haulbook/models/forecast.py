@@ -1,78 +1,86 @@
 """Each vehicle's distance on each day of the coming week.
 
-The core estimate is the chance that the vehicle drives on that weekday times its mean distance when it does. A
-regression, fitted by forecasting earlier weeks, weighs that against signs that the vehicle has slowed down or stopped.
+The core estimate is the chance that the vehicle drives on that weekday times its mean distance when it does, both over
+its whole record. A regression, fitted by forecasting every earlier week, weighs that against signs that the vehicle
+has lately slowed down, stopped or changed its routes.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import date_array
 from haulbook.functions.values import MAX_DAILY_KM, clamp, has_plausible_distance
 from haulbook.models.common import fit_linear
 from haulbook.sources.scratch import materialize
 
 BASELINE_DAYS = 28
-_LOOKBACK_DAYS = 84
-_TRAINING_WEEKS = 4
-_DAYS_AHEAD = range(1, 8)
 # Weekdays resemble each other, so one weekday's record is blended with this many weeks of their common record.
 _POOLED_WEEKS = 12
 _FEATURES = {
     "habit_km": "chance * mean_km",
     "pace_km": f"chance * mean_km * (recent_days / least(span, {BASELINE_DAYS}) - days / span)",
+    "route_km": f"chance * (baseline_km * {BASELINE_DAYS} / recent_days - mean_km)",
     "silence_km": "chance * mean_km * least(greatest(silent_days - 3, 0), 7) / 7",
 }
 
 
-def _vehicle_weeks(history: DataFrame, origins: list[date]) -> DataFrame:
-    """Per plate and ``origin``, the last known day: its record up to then, and its distances in the week after."""
-    first_day, last_day = min(origins) - timedelta(_LOOKBACK_DAYS), max(origins) + timedelta(7)
+def _vehicle_weeks(history: DataFrame, first_day: date) -> DataFrame:
+    """Per plate and ``week``, of which 0 begins on ``first_day``: its whole record before, and its distances in it.
+
+    A plate has a row only if it drove in the 28 days before, and other weeks do not count towards its ``span``.
+    """
     days = (
-        history.where(has_plausible_distance() & F.col("record_date").between(first_day, last_day))
-        .withColumn("origin", F.explode(date_array(origins)))
-        .selectExpr("*", "datediff(record_date, origin) AS ahead", "record_date <= origin AS known")
-        .where(f"ahead > -{_LOOKBACK_DAYS} AND ahead <= 7")
+        history.where(has_plausible_distance() & (F.col("record_date") < first_day + timedelta(weeks=1)))
+        .selectExpr("plate", "record_date", "distance_km", f"datediff(record_date, DATE '{first_day}') AS number")
+        .repartition("plate")
+        .selectExpr("*", "pmod(number, 7) AS day", f"explode(sequence(0, {BASELINE_DAYS // 7})) AS age")
+        .selectExpr("*", "int(floor(number / 7)) + age AS week")
     )
-    recent = f"known AND ahead > -{BASELINE_DAYS}"
     figures = {
-        "baseline_km": f"sum(if({recent}, distance_km, 0)) / {BASELINE_DAYS}",
-        "recent_days": f"count_if({recent})",
-        "days": "count_if(known)",
-        "workdays": "count_if(known AND weekday(record_date) < 5)",
-        "mean_km": "avg(if(known, distance_km, NULL))",
-        "span": "greatest(1 - min(ahead), 7)",
-        "silent_days": "-max(if(known, ahead, NULL))",
-        "same_weekday": f"array({', '.join(f'count_if(known AND pmod(ahead - {n}, 7) = 0)' for n in _DAYS_AHEAD)})",
-        "actual": f"array({', '.join(f'sum(if(ahead = {n}, distance_km, 0))' for n in _DAYS_AHEAD)})",
+        "actual": f"array({', '.join(f'sum(if(age = 0 AND day = {n}, distance_km, 0))' for n in range(7))})",
+        "baseline_km": f"sum(if(age > 0, distance_km, 0)) / {BASELINE_DAYS}",
+        "recent_days": "count_if(age > 0)",
+        "silent_days": "min(if(age > 0, 7 * age - day - 1, NULL))",
+        "began": "min(if(age = 1, day, NULL))",
     }
-    weeks = days.groupBy("plate", "origin").agg(*(F.expr(formula).alias(name) for name, formula in figures.items()))
-    return weeks.where("recent_days > 0")
+    # These are taken over the week before, and then added up over all weeks.
+    running = {
+        "days": "count_if(age = 1)",
+        "workdays": "count_if(age = 1 AND weekday(record_date) < 5)",
+        "total_km": "sum(if(age = 1, distance_km, 0))",
+        **{f"on_day_{n}": f"count_if(age = 1 AND day = {n})" for n in range(7)},
+    }
+    so_far = Window.partitionBy("plate").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.groupBy("plate", "week")
+        .agg(*(F.expr(formula).alias(name) for name, formula in (figures | running).items()))
+        .where("recent_days > 0")
+        .withColumns({name: F.sum(name).over(so_far) for name in running})
+        .withColumn("span", F.greatest(7 * F.count("*").over(so_far) - F.first("began").over(so_far), F.lit(7)))
+        .withColumn("same_weekday", F.array(*(f"on_day_{n}" for n in range(7))))
+        .withColumn("mean_km", F.col("total_km") / F.col("days"))
+    )
 
 
 def forecast_distance(history: DataFrame, first_day: date) -> DataFrame:
     """Actual, baseline and forecast km for the week from ``first_day``, for plates that drove in the 28 days before.
 
-    The baseline is the daily mean of those 28 days. Forecasts use nothing from ``first_day`` on.
+    The baseline is the daily mean of those 28 days. Forecasts use every day before ``first_day`` and none after.
     """
-    origin = first_day - timedelta(days=1)
-    origins = [origin - timedelta(weeks=back) for back in range(_TRAINING_WEEKS + 1)]
     pooled = f"if(weekday(forecast_date) < 5, {_POOLED_WEEKS}, 0)"
     chance = f"least((same_weekday[day] + {pooled} * workdays / (5 * weeks)) / (weeks + {pooled}), 1)"
     days = (
-        materialize(_vehicle_weeks(history, origins), "vehicle-weeks")
+        materialize(_vehicle_weeks(history, first_day), "vehicle-weeks")
         .selectExpr("*", "span / 7 AS weeks", "posexplode(actual) AS (day, actual_km)")
-        .selectExpr("*", "date_add(origin, day + 1) AS forecast_date")
+        .selectExpr("*", f"date_add(DATE '{first_day}', 7 * week + day) AS forecast_date")
         .selectExpr("*", f"{chance} AS chance")
         .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
     )
-    is_past = F.col("origin") < origin
-    forecast = fit_linear(days.where(is_past), "actual_km", list(_FEATURES), F.col("habit_km"))
-    return days.where(~is_past).select(
+    forecast = fit_linear(days.where("week < 0"), "actual_km", list(_FEATURES), F.col("habit_km"))
+    return days.where("week = 0").select(
         "plate",
         "forecast_date",
         "actual_km",

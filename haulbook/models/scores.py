@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.values import clamp, positive
+from haulbook.functions.values import clamp, has_plausible_distance, positive
 from haulbook.models.common import MAX_EFFICIENCY_GAP, MAX_SCORE, driven_days, fit_linear, sent_score
 from haulbook.operators.readings import daily_rollup
 from haulbook.schemas import HISTORY_KEY
@@ -57,10 +57,13 @@ def scores_from_readings(readings: DataFrame, history: DataFrame, train_before:
 
     The on-board average is the tracker's km per litre times the factor by which that vehicle's computer, or else the
     typical one, overstates it. Both estimates learn from stored days before ``train_before``. ``row_kind`` is
-    'training' for those, 'holdout' for later stored days, and 'missing' for days that the history lacks.
+    'training' for those, 'holdout' for later stored days, and 'missing' for days that the history lacks. A day
+    without a fuel figure is scored from its speed and its vehicle's offset, and has no on-board average.
     """
     stored = history.selectExpr(*HISTORY_KEY, "score", "onboard_avg", "true AS is_stored")
-    days = materialize(driven_days(daily_rollup(readings)).join(stored, list(HISTORY_KEY), "left"), "tracked-days")
+    log_efficiency = F.log("distance_km") - F.log(positive("fuel_total"))
+    driving = daily_rollup(readings).where(has_plausible_distance()).withColumn("log_efficiency", log_efficiency)
+    days = materialize(driving.join(stored, list(HISTORY_KEY), "left"), "tracked-days")
     is_past = F.col("record_date") < train_before
     overstated = F.when(is_past, F.log(positive("onboard_avg")) - F.col("log_efficiency"))
     typical = days.where(F.abs(overstated) < MAX_EFFICIENCY_GAP).agg(F.avg(overstated)).scalar()

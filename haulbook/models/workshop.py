@@ -19,38 +19,33 @@ from haulbook.rules import WORKSHOP_LABEL
 from haulbook.sources.scratch import materialize
 
 HORIZON_WEEKS = 2
-_TELEMETRY_WEEKS = 13
-_VISIT_WEEKS = 104
-_TRAINING_CUTOFFS = 6
-# Weeks are numbered from the real cutoff, which begins week 0. A training cutoff's outcome is over by then.
-_CUTOFFS = (0, *range(-HORIZON_WEEKS, -HORIZON_WEEKS - _TRAINING_CUTOFFS, -1))
+TRAINING_CUTOFFS = 8
 _SAGS = {"week_sag": ("efficiency", 1), "fortnight_sag": ("efficiency", 2), "score_sag": ("score", 2)}
 # Wear explains no more than this; anything beyond is a fault in the data.
 _SAG_RANGE = (-0.05, 0.2)
 _FEATURES = (*_SAGS, "log_visits", "just_serviced", "silent_week")
 
 
-def _at_cutoffs(weeks: DataFrame, look_back: int, look_ahead: int) -> DataFrame:
-    """Repeat each ``week`` for the cutoffs it is in reach of, with its ``age``; 1 is the week before the cutoff."""
+def _at_cutoffs(weeks: DataFrame, cutoffs: list[int], look_ahead: int) -> DataFrame:
+    """Repeat each ``week`` for the cutoffs that may see it, with its ``age``; 1 is the week before the cutoff."""
     return (
-        weeks.withColumn("cutoff", F.explode(F.lit(list(_CUTOFFS))))
+        weeks.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .selectExpr("*", "cutoff - week AS age")
-        .where(f"age BETWEEN {1 - look_ahead} AND {look_back}")
+        .where(f"age > {-look_ahead}")
     )
 
 
-def _in_weeks(rows: DataFrame, day: str, cutoff: date, look_back: int, look_ahead: int) -> DataFrame:
-    """The rows that some cutoff can reach, with the number of their ``week``."""
-    first_day, end = (cutoff + timedelta(weeks=weeks) for weeks in (min(_CUTOFFS) - look_back, look_ahead))
-    in_reach = rows.where(f"{day} >= DATE '{first_day}' AND {day} < DATE '{end}'")
-    return in_reach.selectExpr("*", f"floor(datediff({day}, DATE '{cutoff}') / 7) AS week")
+def _in_weeks(rows: DataFrame, day: str, cutoff: date, look_ahead: int) -> DataFrame:
+    """All rows up to ``look_ahead`` weeks after the cutoff, with their ``week``. The cutoff begins week 0."""
+    known = rows.where(f"{day} < DATE '{cutoff + timedelta(weeks=look_ahead)}'")
+    return known.selectExpr("*", f"floor(datediff({day}, DATE '{cutoff}') / 7) AS week")
 
 
-def _visit_record(entries: DataFrame, cutoff: date) -> DataFrame:
-    """Per plate and cutoff: its earlier workshop visits, and whether one followed."""
-    weeks = _in_weeks(entries, "date(status_ts)", cutoff, _VISIT_WEEKS, HORIZON_WEEKS).select("plate", "week")
+def _visit_record(entries: DataFrame, cutoff: date, cutoffs: list[int]) -> DataFrame:
+    """Per plate and cutoff: all its earlier workshop visits, and whether one followed."""
+    weeks = _in_weeks(entries, "date(status_ts)", cutoff, HORIZON_WEEKS).select("plate", "week")
     return (
-        _at_cutoffs(weeks.distinct(), _VISIT_WEEKS, HORIZON_WEEKS)
+        _at_cutoffs(weeks.distinct(), cutoffs, HORIZON_WEEKS)
         .groupBy("plate", "cutoff")
         .agg(
             F.expr("bool_or(age <= 0) AS entered_workshop"),
@@ -62,7 +57,7 @@ def _visit_record(entries: DataFrame, cutoff: date) -> DataFrame:
 
 def _weekly_levels(history: DataFrame, cutoff: date) -> DataFrame:
     """Per plate and week on record: mean log efficiency without the worst day, which may be a leak, and mean score."""
-    days = _in_weeks(history, "record_date", cutoff, _TELEMETRY_WEEKS, 0).withColumn(
+    days = _in_weeks(history, "record_date", cutoff, 0).withColumn(
         "level", F.when(is_driven_day(), F.expr("ln(distance_km) - ln(fuel_total)"))
     )
     return days.groupBy("plate", "week").agg(
@@ -71,7 +66,7 @@ def _weekly_levels(history: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _examples(levels: DataFrame, visits: DataFrame) -> DataFrame:
+def _examples(levels: DataFrame, visits: DataFrame, cutoffs: list[int]) -> DataFrame:
     """Features and outcome for each cutoff and each plate that reported in the two weeks before it."""
 
     def sag(level: str, weeks: int) -> Column:
@@ -81,7 +76,7 @@ def _examples(levels: DataFrame, visits: DataFrame) -> DataFrame:
         return clamp(F.expr(f"{better_weeks} - avg(if({is_recent}, {level}, NULL))"), *_SAG_RANGE)
 
     return (
-        _at_cutoffs(levels, _TELEMETRY_WEEKS, 0)
+        _at_cutoffs(levels, cutoffs, 0)
         .join(visits, ["plate", "cutoff"], "left")
         .groupBy("plate", "cutoff")
         .agg(
@@ -96,10 +91,21 @@ def _examples(levels: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def workshop_risk(
-    history: DataFrame, status_history: DataFrame, vehicle_status: DataFrame, cutoff: date, label: str = WORKSHOP_LABEL
+    history: DataFrame,
+    status_history: DataFrame,
+    vehicle_status: DataFrame,
+    cutoff: date,
+    label: str = WORKSHOP_LABEL,
+    training_cutoffs: int = TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """Each reporting plate's ``risk`` for the two weeks from ``cutoff``, beside what then happened."""
+    """Each reporting plate's ``risk`` for the two weeks from ``cutoff``, beside what then happened.
+
+    The classifier is fitted on one example per plate for each of the last ``training_cutoffs`` weeks whose outcome is
+    over by the cutoff. The features of every example draw on all earlier rows of both tables.
+    """
+    cutoffs = [0, *range(-HORIZON_WEEKS, -HORIZON_WEEKS - training_cutoffs, -1)]
     entries = join_lookup(status_history, vehicle_status.where(F.col("status") == label), "status_id")
-    examples = materialize(_examples(_weekly_levels(history, cutoff), _visit_record(entries, cutoff)), "examples")
+    visits = _visit_record(entries, cutoff, cutoffs)
+    examples = materialize(_examples(_weekly_levels(history, cutoff), visits, cutoffs), "examples")
     risk = fit_chance(examples.where("cutoff < 0"), "entered_workshop", _FEATURES)
     return examples.where("cutoff = 0").select("plate", "entered_workshop", F.round(risk, 6).alias("risk"))

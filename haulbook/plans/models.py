@@ -51,9 +51,12 @@ def distance_forecast(spark: SparkSession, folder: str, first_day: date = FORECA
     return forecast.forecast_distance(read_history(spark, folder), first_day)
 
 
-def workshop_risk_model(spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def workshop_risk_model(
+    spark: SparkSession, folder: str, cutoff: date = HOLDOUT_START, training_cutoffs: int = workshop.TRAINING_CUTOFFS
+) -> DataFrame:
     """The chance that each vehicle enters the workshop within two weeks."""
-    return workshop.workshop_risk(read_history(spark, folder), *_status_tables(spark, folder), cutoff)
+    tables = read_history(spark, folder), *_status_tables(spark, folder)
+    return workshop.workshop_risk(*tables, cutoff, training_cutoffs=training_cutoffs)
 
 
 def unusual_day_scores(spark: SparkSession, folder: str) -> DataFrame:

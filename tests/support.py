@@ -49,14 +49,12 @@ def write_tables(folder, **tables):
 
 
 def query_tables(folder, sql):
-    """Run DuckDB SQL over a folder of input tables."""
+    """Run DuckDB SQL over a folder of input tables, and return an Arrow table."""
     with duckdb.connect() as connection:
         for name in TABLES:
             # Loaded rather than viewed: Parquet statistics leave NaN out, and DuckDB would prune by them.
             connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        result = connection.execute(sql)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return connection.sql(sql).to_arrow_table()
 
 
 @contextmanager
@@ -68,13 +66,14 @@ def computed_ahead(request, spark, folder):
     selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     plans = dict.fromkeys(item.callspec.params["plan"] for item in selected if "plan" in item.callspec.params)
     with ThreadPoolExecutor(4) as pool:
-        results = {plan: pool.submit(lambda plan=plan: as_dicts(plan(spark, folder))) for plan in plans}
+        results = {plan: pool.submit(lambda plan=plan: plan(spark, folder).toArrow()) for plan in plans}
         yield lambda plan: results[plan].result()
         pool.shutdown(cancel_futures=True)
 
 
 def as_dicts(rows):
-    return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
+    rows = _fetched(rows)
+    return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
 def values(rows, *names):
@@ -83,11 +82,18 @@ def values(rows, *names):
     return [row[0] for row in found] if len(names) == 1 else found
 
 
-def assert_same_rows(actual, expected):
-    """Same columns and the same rows in any order. Doubles may differ by rounding, and NaN equals NaN."""
+def assert_same_rows(actual, expected, may_be_empty=False):
+    """Same columns and the same rows in any order. Doubles may differ by rounding, and NaN equals NaN.
+
+    Where both sides have a schema, the columns must also agree in order and type.
+    """
+    actual, expected = _fetched(actual), _fetched(expected)
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     actual, expected = as_dicts(actual), as_dicts(expected)
     assert len(actual) == len(expected)
     if not expected:
+        assert may_be_empty, "Two empty results prove nothing"
         return
     assert set(actual[0]) == set(expected[0])
     names = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in expected))
@@ -95,6 +101,10 @@ def assert_same_rows(actual, expected):
         assert all(map(_same, found, wanted)), f"{dict(zip(names, found))} != {dict(zip(names, wanted))}"
 
 
+def _fetched(rows):
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sort_key(row):
     return [(0, 0) if value is None else (2, 0) if value != value else (1, value) for value in row]
 

@@ -20,8 +20,8 @@ from haulbook.plans.models_sql import (
     WORKSHOP_OUTCOMES,
 )
 from haulbook.sources.tables import read_table
-from tests.crafted import fact
-from tests.support import NAN, assert_same_rows, day, frame, query_tables, values, write_tables
+from tests.crafted import LOOKUPS, fact
+from tests.support import NAN, assert_same_rows, at, day, frame, query_tables, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +54,10 @@ DEGENERATE_HISTORIES = {
 }
 
 
-def check_fixed_parts(spark, folder, plan):
+def check_fixed_parts(spark, folder, plan, may_be_empty=False):
     sql, estimate, low, high = FIXED_PARTS[plan]
     rows = plan(spark, folder).toArrow()
-    assert_same_rows(rows.drop([estimate]).to_pylist(), query_tables(folder, sql))
+    assert_same_rows(rows.drop([estimate]), query_tables(folder, sql), may_be_empty)
     assert all(low <= value <= high for value in rows[estimate].to_pylist())
 
 
@@ -69,7 +69,8 @@ def test_odd_rows_get_the_right_facts_and_an_estimate_in_range(spark, crafted, p
 @pytest.mark.parametrize("history", DEGENERATE_HISTORIES)
 @pytest.mark.parametrize("plan", FIXED_PARTS, ids=lambda plan: plan.__name__)
 def test_a_history_that_teaches_nothing_still_gives_estimates(spark, tmp_path, plan, history):
-    check_fixed_parts(spark, write_tables(tmp_path, telemetry_history=DEGENERATE_HISTORIES[history]), plan)
+    folder = write_tables(tmp_path, telemetry_history=DEGENERATE_HISTORIES[history])
+    check_fixed_parts(spark, folder, plan, may_be_empty=history == "nothing to train on")
 
 
 def test_fuel_predictions_beat_the_group_rate_without_seeing_later_fuel(spark, sample):
@@ -111,6 +112,28 @@ def test_risk_ranks_vehicles_that_enter_the_workshop_higher_without_seeing_later
     assert_same_rows(blind.select("plate", "risk"), predicted.select("plate", "risk"))
 
 
+def test_a_day_200_days_back_counts_towards_the_forecast(spark):
+    recent = [fact(plate, FORECAST_START - timedelta(n)) for plate in "AB" for n in range(1, 8)]
+    old = [fact(plate, FORECAST_START - timedelta(200), distance_km=km) for plate, km in (("A", 100.0), ("B", 900.0))]
+    weeks = forecast._vehicle_weeks(frame(spark, "telemetry_history", [*recent, *old]), FORECAST_START)
+    assert values(weeks.where("week = 0"), "plate", "days", "mean_km") == [("A", 8, 100.0), ("B", 8, 200.0)]
+    assert min(values(weeks, "week")) == -28
+
+
+def test_a_workshop_visit_three_years_back_counts_towards_the_risk(spark):
+    plates = [f"P{n:02d}" for n in range(12)]
+    days = [fact(plate, HOLDOUT_START - timedelta(n)) for plate in plates for n in range(1, 70, 3)]
+    visits = [(plate, "2021-01-05") for plate in plates[:6]] + [(plate, "2023-12-28") for plate in plates[:5]]
+    risks = workshop.workshop_risk(
+        frame(spark, "telemetry_history", days),
+        frame(spark, "status_history", [(seq, plate, 6, at(time)) for seq, (plate, time) in enumerate(visits)]),
+        frame(spark, "vehicle_status", LOOKUPS["vehicle_status"]),
+        HOLDOUT_START,
+    )
+    risk = dict(values(risks, "plate", "risk"))
+    assert risk["P05"] > 2 * risk["P06"]
+
+
 def test_clusters_are_tight_and_settled(spark, sample):
     plates = models.vehicle_usage_clusters(spark, sample).toPandas().set_index("plate")
     clusters = plates.pop("cluster_id")
@@ -125,7 +148,8 @@ def test_clusters_are_tight_and_settled(spark, sample):
 def test_readings_rebuild_scores_and_onboard_averages_of_unseen_days(spark, large):
     predicted = models.driving_score_from_readings(spark, large)
     days = predicted.toPandas()
-    assert days.predicted_score.between(0, 100).all() and (days.predicted_onboard_avg > 0).all()
+    assert days.predicted_score.between(0, 100).all() and days.fuel_total.isna().any()
+    assert ((days.predicted_onboard_avg > 0) == (days.fuel_total > 0)).all()
     assert (days.row_kind == "missing").any()
     unseen = days[days.row_kind == "holdout"].dropna()
     assert rms(unseen.predicted_score - unseen.score) <= 0.6 * unseen.score.std(ddof=0)
@@ -167,6 +191,14 @@ def test_planted_faults_are_the_most_unusual_days(spark):
     assert (*top.leading_metric[["2", "3"]], top.invalid_metrics["4"]) == ("distance_km", "odometer", 1)
 
 
+def test_a_score_changes_gradually_as_the_history_grows(spark):
+    rows = [row for (plate, _), row in ordinary_fleet().items() if plate == 0]
+    rows[10]["fuel_total"] *= 1.08
+    histories = (frame(spark, "telemetry_history", rows[:count]) for count in (21, 22, 23, 24))
+    found = [values(anomalies.unusual_days(history), "record_date", "unusual_score")[10][1] for history in histories]
+    assert np.abs(np.diff(found)).max() < 0.5
+
+
 def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
     def efficiency(plate, n):
         return {1: 0.8 if n >= 30 else 1, 2: 1.25 if 15 <= n < 40 else 1, 3: 0.4 if n == 30 else 1}.get(
