@@ -8,15 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def window_days(run_date: date) -> tuple[date, date]:
+class SyncWindow(NamedTuple):
+    """The days that a run covers. As text it shows them in ISO form and as day/month/year."""
+
+    first_day: date
+    last_day: date
+
+    def __str__(self) -> str:
+        return f"{self.first_day} to {self.last_day} ({self.first_day:%d/%m/%Y} to {self.last_day:%d/%m/%Y})"
+
+
+def window_days(run_date: date) -> SyncWindow:
     """The first and last day that a run covers."""
     last_day = run_date - timedelta(days=1)
-    return date(last_day.year, last_day.month, 1), last_day
+    return SyncWindow(last_day.replace(day=1), last_day)
 
 
 def window_last_day(run_date: Column | str = "run_date") -> Column:
@@ -59,6 +70,18 @@ def month_of(day: Column | str) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day)}
 
 
+def day_texts(day: str) -> dict[str, Column]:
+    """A day as ``iso_text``, such as 2024-01-05, and as ``day_month_year``, such as 05/01/2024."""
+    iso = F.col(day).cast("string")
+    return {"iso_text": iso, "day_month_year": F.array_join(F.reverse(F.split(iso, "-")), "/")}
+
+
+def is_one_of(name: str, days: Iterable[date]) -> Column:
+    """The column is one of the days, which may be none. A scan can use this test to skip files."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{name}` IN ({listed})" if listed else "false")
+
+
 def date_array(days: Iterable[date]) -> Column:
     """A constant array of dates, which may be empty."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)

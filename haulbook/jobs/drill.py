@@ -8,6 +8,7 @@ from datetime import date
 
 from haulbook.jobs.history import StoredHistory
 from haulbook.jobs.sync import Sync
+from haulbook.sources.storage import Commit
 
 
 class _Stopped(Exception):
@@ -15,7 +16,7 @@ class _Stopped(Exception):
 
 
 class _StopsBeforeCommit(StoredHistory):
-    def _publish(self, writes: dict[str, list[str]], source_version: int) -> None:
+    def _publish(self, commit: Commit) -> None:
         raise _Stopped
 
 

@@ -12,7 +12,7 @@ from haulbook.operators.skew import spread_small
 from haulbook.operators.status import numbered_log
 from haulbook.rules import DEFAULT_RESPONSE_RULES, ResponseRules
 from haulbook.schemas import DATE, INT, LOCAL_TIME, LONG, STRING, struct
-from haulbook.sources.storage import StoredTable
+from haulbook.sources.plain import PlainTable
 
 _QUARANTINE = struct(
     run_date=DATE, plate=STRING, attempt=INT, pos=INT, bad_field=STRING, list_length=INT, raw_element=STRING
@@ -24,7 +24,7 @@ _STATUS_LOG = struct(
 
 def quarantine_records(log: DataFrame, path: str, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
     """Store the malformed records of the runs in ``log``, in place of those runs' earlier ones; return the table."""
-    table = StoredTable(log.sparkSession, path, _QUARANTINE, ["run_date"])
+    table = PlainTable(log.sparkSession, path, _QUARANTINE, ["run_date"])
     malformed = malformed_records(judge(spread_small(log.where("http_status = 200")), rules), rules)
     table.replace(malformed, table.count_by_partition(log))
     return table.read()
@@ -32,7 +32,7 @@ def quarantine_records(log: DataFrame, path: str, rules: ResponseRules = DEFAULT
 
 def export_status_log(entries: DataFrame, path: str) -> DataFrame:
     """Store the `numbered_log` so that its files, taken in order of name, list it in order; return what was stored."""
-    table = StoredTable(entries.sparkSession, path, _STATUS_LOG, ["part"])
+    table = PlainTable(entries.sparkSession, path, _STATUS_LOG, ["part"])
     lines = numbered_log(entries).withColumn("part", F.lpad(SLICE, 8, "0"))
     table.replace(lines.sortWithinPartitions("part", "line_no"), table.partitions())
     return table.read().drop("part")

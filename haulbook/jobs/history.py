@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import month_of
+from haulbook.functions.periods import is_one_of, month_of
 from haulbook.functions.values import has_activity
-from haulbook.operators.upsert import upsert
-from haulbook.schemas import HISTORY, LOAD_ORDER, MONTH, require_columns
-from haulbook.sources.storage import StoredTable
+from haulbook.operators.skew import broadcast_if_small
+from haulbook.operators.upsert import flatten, upsert
+from haulbook.schemas import HISTORY, HISTORY_KEY, LOAD_ORDER, MONTH, require_columns
+from haulbook.sources.plain import PlainTable
+from haulbook.sources.storage import Partition, PartitionedTable, StoredTable
 
 _FEW_FILES = 100
 _SMALL_FILE_ROWS = 250_000
+_LEAST_FILE_ROWS = 10_000
 _log = logging.getLogger(__name__)
 
 
@@ -27,26 +31,33 @@ class HistoryTarget(Protocol):
         """Upsert the rows with activity as if one by one in ``order``; return their number, repeats included."""
 
 
-class StoredHistory(StoredTable):
+class StoredHistory(PlainTable):
     """The history table, divided by year and month. A day's month follows from its key, so rows never move."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY, MONTH)
 
+    def read_months(self, first_day: date, last_day: date) -> DataFrame:
+        """The months that overlap a period. No other is opened."""
+        first, last = ((day.year, day.month) for day in (first_day, last_day))
+        return self.read(month for month in self.partitions() if first <= tuple(map(int, month)) <= last)
+
     def load(self, rows: DataFrame) -> None:
         """Store an existing history, replacing the months it brings and no others.
 
-        Each task writes one file per month that it holds. The rows are shuffled by month only if that would
-        otherwise scatter them over many small files, so a history that is already in order of time is just copied.
+        Each task writes the months that it holds. The rows are shuffled by month only if that would otherwise
+        scatter them over many small files, so a history that is already in order of time is just copied.
         """
         require_columns(rows, HISTORY)
         would_be_files = rows.withColumn("task", F.spark_partition_id()).groupBy("task", *MONTH).count()
-        files, rows_per_file = would_be_files.selectExpr("count(*)", "avg(count)").first()
+        files, total = would_be_files.selectExpr("count(*)", "sum(count)").first()
         if files:
-            scattered = files > _FEW_FILES and rows_per_file < _SMALL_FILE_ROWS
-            self.replace(self.clustered(rows) if scattered else rows)
+            scattered = files > _FEW_FILES and total / files < _SMALL_FILE_ROWS
+            self.replace(self.clustered(rows) if scattered else rows, rows_per_file=_rows_per_file(total))
 
-    def save(self, batch: DataFrame, order: Sequence[str] = LOAD_ORDER) -> int:
+    def save(
+        self, batch: DataFrame, order: Sequence[str] = LOAD_ORDER, followed: Mapping[str, int] | None = None
+    ) -> int:
         """Upsert the rows with activity as if one by one in ``order``; return their number, repeats included.
 
         Only the months that the batch touches are read and written. An empty batch does not open the table.
@@ -56,25 +67,69 @@ class StoredHistory(StoredTable):
         submitted = batch.where(has_activity()).withColumns(month_of("record_date"))
         months = self.count_by_partition(submitted)
         if months:
-            self.replace(upsert(self.read(months), submitted, order), months)
+            self.reopen()
+            self.replace_files(self.files(months), upsert(self.read(months), submitted, order), followed=followed)
         count = sum(months.values())
         _log.info("Submitted %d rows to %d months of %s", count, len(months), self.path)
         return count
 
+    def patch(self, changes: DataFrame, followed: Mapping[str, int]) -> None:
+        """Give each key of ``changes`` its ``kept`` and ``updated`` columns, or remove it where ``updated`` is null.
+
+        Only the files that hold one of the keys are rewritten, so the cost follows the changes and not the month.
+        """
+        days = count_by_day(changes)
+        keys = broadcast_if_small(changes.select(*HISTORY_KEY))
+        files = self.files_with(read_days(self, days), keys)
+        stored = self.read_files(files)
+        unchanged = stored.join(keys, list(HISTORY_KEY), "left_anti")
+        rows = self.clustered(unchanged.unionByName(flatten(changes.where("updated IS NOT NULL"))))
+        rows_per_file = _rows_per_file(stored.count() + sum(days.values()))
+        self.replace_files(files, rows.sortWithinPartitions(*MONTH, "record_date"), rows_per_file, followed)
+
+
+def _rows_per_file(rows: int) -> int:
+    """Cuts a write into as many files as a month has days, so that a later change need not rewrite it all."""
+    return max(rows // 31, _LEAST_FILE_ROWS)
+
+
+def count_by_day(rows: DataFrame) -> dict[date, int]:
+    """How many of ``rows`` there are for each ``record_date``."""
+    return dict(rows.groupBy("record_date").count().collect())
 
-def refresh_summary(history: StoredTable, summary: StoredTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring a month-divided summary up to date, rebuilding only the months written since it last was.
 
-    The summary records the history version it reflects, so a refresh that was missed is made up for by the next.
+def months_of(days: Collection[date]) -> set[Partition]:
+    """The partitions of a month-divided table that hold these days."""
+    return {(str(day.year), str(day.month)) for day in days}
+
+
+def read_days(table: PartitionedTable, days: Collection[date]) -> DataFrame:
+    """The rows of a month-divided table for some days. Other months are not opened."""
+    return table.read(months_of(days)).where(is_one_of("record_date", days))
+
+
+def refresh_summary(
+    history: StoredHistory, summary: StoredTable, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Bring a month-divided summary up to date, rebuilding only the months whose files changed since it last was.
+
+    The summary records what it reflects, so a refresh that was missed is made up for by the next.
     """
-    changed = history.partitions(since=summary.commit.source_version)
-    gone = set(summary.partitions()) - set(history.partitions())
+    states = history.fingerprints()
+    changed = [month for month, state in states.items() if summary.reflects("-".join(month)) != state]
+    gone = set(summary.partitions()) - states.keys()
     if changed or gone:
-        summary.replace(summarise(history.read(changed)), [*changed, *gone], history.commit.version)
+        followed = {"-".join(month): states.get(month, 0) for month in (*changed, *gone)}
+        summary.replace(summarise(history.read(changed)), [*changed, *gone], followed)
+
+
+def load_dates(pending: DataFrame) -> list[date]:
+    """The dates of the pending loads, ascending."""
+    return sorted(row.load_date for row in pending.select("load_date").distinct().collect())
 
 
-def save_loads(pending: DataFrame, history: StoredHistory, after_each: Callable[[], None]) -> None:
+def save_loads(pending: DataFrame, history: StoredHistory, after_each: Callable[[], None] = lambda: None) -> None:
     """Save pending rows one ``load_date`` after another, calling ``after_each`` when a load is in."""
-    for load in sorted(pending.select("load_date").distinct().collect()):
-        history.save(pending.where(F.col("load_date") == load.load_date))
+    for load_date in load_dates(pending):
+        history.save(pending.where(F.col("load_date") == load_date))
         after_each()

@@ -51,12 +51,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(broadcast_if_small(_measured(lookup)), on, how)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` ahead of a join with the ``wanted`` keys: if those are few, the other rows go without being shuffled."""
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small(wanted) else rows
+
+
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys are not in ``known``. If the rows are few, ``known`` is only scanned, not shuffled."""
-    wanted = rows.select(*keys)
-    if is_small(wanted):
-        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    return rows.join(narrowed_to(known, rows.select(*keys)), list(keys), "left_anti")
 
 
 def join_per_day(rows: DataFrame, one_per_day: DataFrame, day: str, how: str = "inner") -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from haulbook.jobs.compaction import compact_history
 from haulbook.jobs.history import StoredHistory, refresh_summary, save_loads
 from haulbook.operators import quality, upsert, usage
 from haulbook.plans.defaults import HISTORY_END, READINGS_START, TRACKER_TAG
@@ -38,6 +38,13 @@ def history_partitioned_load(spark: SparkSession, folder: str, loads: int = 2, o
     return quality.month_manifest(history.read())
 
 
+def history_compaction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the pending loads one by one, compact the history, and return its totals and files by month."""
+    history = working_history(spark, folder, output_folder(spark, output))
+    save_loads(read_pending(spark, folder), history)
+    return compact_history(history)
+
+
 def history_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """For each pending load, the days that it inserts, changes or rewrites without change."""
     return upsert.change_feed(read_history(spark, folder), read_pending(spark, folder))
@@ -94,6 +101,7 @@ def backfill_from_readings(
     """Fill the fleet's gaps in a period from raw readings, changing no stored day. Returns the days so filled."""
     history = working_history(spark, folder, output_folder(spark, output))
     readings, fleet = read_readings(spark, folder), active_fleet(spark, folder, last_day)
-    days = quality.days_from_readings(history.read(), readings, fleet, first_day, last_day, TRACKER_TAG)
-    history.save(materialize(days, "backfill"), order=["record_date"])
-    return history.read().where(F.col("source") == TRACKER_TAG)
+    stored = history.read_months(first_day, last_day)
+    days = materialize(quality.days_from_readings(stored, readings, fleet, first_day, last_day, TRACKER_TAG), "filled")
+    history.save(days, order=["record_date"])
+    return days

@@ -26,11 +26,16 @@ def after_upsert(batch: str, order: str, stored: str = "FROM telemetry_history")
 
 SAVE_HISTORY = after_upsert("FROM pending_facts", "load_date, write_seq")
 
-MONTH_CONTROL_TOTALS = f"""
+_MONTH_TOTALS = f"""
 SELECT year, month, count(*) AS stored_rows, count(DISTINCT plate) AS plates,
     min(record_date) AS first_day, max(record_date) AS last_day,
-    {finite_sum("distance_km")} AS distance_km, {finite_sum("fuel_total")} AS fuel_total
-FROM telemetry_history GROUP BY ALL"""
+    {finite_sum("distance_km")} AS distance_km, {finite_sum("fuel_total")} AS fuel_total"""
+
+MONTH_CONTROL_TOTALS = f"{_MONTH_TOTALS} FROM telemetry_history GROUP BY ALL"
+
+COMPACTED_TOTALS = f"""
+SELECT * EXCLUDE (first_day, last_day), stored_rows AS rows_on_storage
+FROM ({_MONTH_TOTALS} FROM ({SAVE_HISTORY}) GROUP BY ALL)"""
 
 _DIFFERENCES = ", ".join(f"if(b.{name} IS DISTINCT FROM a.{name}, '{name}', NULL)" for name in UPDATED_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.plans.defaults import AS_OF, SOURCE_TAG
 from haulbook.plans.fleet import active_fleet
-from haulbook.plans.inputs import output_folder, working_history
+from haulbook.plans.inputs import output_folder, read_pending, working_history
 from haulbook.sources.tables import read_registry, read_table, stream_table
 from haulbook.streaming.history import HistoryUpsert, ResponseSync
 from haulbook.streaming.readings import DailyRollup, ReadingIntake, TripSessions
@@ -16,16 +16,27 @@ from haulbook.streaming.requests import RequestHealth
 from haulbook.streaming.status import CurrentStatus
 
 
+def _response_sync(spark: SparkSession, folder: str, source_tag: str, output: str) -> ResponseSync:
+    history = working_history(spark, folder, output)
+    return ResponseSync(read_registry(spark, folder), history.path, source_tag, f"{output}/response_sync")
+
+
 def stream_sync_responses(
     spark: SparkSession, folder: str, source_tag: str = SOURCE_TAG, output: str | None = None
 ) -> DataFrame:
     """Validate responses as they land and upsert their days. Returns the stored history."""
-    output = output_folder(spark, output)
-    history = working_history(spark, folder, output)
-    job = ResponseSync(read_registry(spark, folder), history.path, source_tag, f"{output}/response_sync")
+    job = _response_sync(spark, folder, source_tag, output_folder(spark, output))
     return job.drain(stream_table(spark, folder, "api_responses"))
 
 
+def consolidate_history_sources(
+    spark: SparkSession, folder: str, source_tag: str = SOURCE_TAG, output: str | None = None
+) -> DataFrame:
+    """Let the streamed responses and the pending loads take turns on one history, in order of date. Returns it."""
+    job = _response_sync(spark, folder, source_tag, output_folder(spark, output))
+    return job.drain_between_loads(stream_table(spark, folder, "api_responses"), read_pending(spark, folder))
+
+
 def stream_history_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert typed daily rows as they land, in whatever order. Returns the stored history."""
     output = output_folder(spark, output)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made. It removes no others.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A location on HDFS, an object store or a local disk. Names are relative to it."""
@@ -25,8 +29,11 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
+        return [_name_of(match, pattern) for match in self._matches(pattern)]
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern."""
+        return {_name_of(match, pattern): match.getLen() for match in self._matches(pattern)}
 
     def find_last(self, pattern: str) -> str | None:
         """The file name that sorts last among the matches of a glob pattern."""
@@ -51,8 +58,35 @@ class Folder:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
+    def claim(self, name: str) -> str:
+        """The path of a folder that does not exist yet and that the caller is about to make."""
+        path = self._child(name)
+        if self._system.exists(path):
+            raise FileExistsError(path.toString())
+        _OWN_FOLDERS.add(path.toString())
+        return path.toString()
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder if this process made it through `claim`. Any other is left alone."""
+        if self._child(name).toString() in _OWN_FOLDERS:
+            self._system.delete(self._child(name), True)
+
+    def finish_moves(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Rename files in order, passing over those that an earlier call already has."""
+        if not moves or not self._system.exists(self._child(moves[-1][0])):
+            return
+        for folder in {target.rpartition("/")[0] for _, target in moves}:
+            self._system.mkdirs(self._child(folder))
+        for source, target in ((self._child(source), self._child(target)) for source, target in moves):
+            if self._system.exists(source) and not self._system.rename(source, target) and self._system.exists(source):
+                raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._child(pattern)) or []
+
+
+def _name_of(match, pattern: str) -> str:
+    return "/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :])

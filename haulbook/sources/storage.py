@@ -1,21 +1,23 @@
 """Partitioned Parquet tables that a stopped job cannot damage.
 
 Overwriting a partition in place deletes the old files before the new ones are there, and a job that stops in between
-loses a month. So every write is an ordinary ``partitionBy`` write into a folder of its own, and counts only once a
-small commit file says which folders make up each partition::
+loses a month. So every write is an ordinary ``partitionBy`` write into a folder of its own, which Parquet readers skip,
+and counts only once a small commit file names it::
 
-    history/write=00000001-5f2c9a1e/year=2023/month=12/part-....parquet
-    history/write=00000002-b07d44c3/year=2024/month=1/part-....parquet
-    history/_commits/00000002.json
+    trips/_writes/write=00000001-5f2c9a1e/day=2023-12-31/part-....parquet
+    trips/_writes/write=00000002-b07d44c3/day=2024-01-01/part-....parquet
+    trips/_commits/00000002.json
 
-Readers see a whole write or none of it. Nothing is ever deleted; `superseded_paths` tells a retention job what may go.
+A `StoredTable` leaves its files there and suits a job's own state. `haulbook.sources.plain` is for tables that others
+read. `superseded_paths` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from pyspark.sql.types import StructType
 from haulbook.schemas import STRING, require_columns, struct
 from haulbook.sources.files import Folder
 
+WRITES = "_writes"
+
 # The values of a table's partition columns, as text. They are numbers or dates and never null.
 Partition = tuple[str, ...]
 
@@ -34,38 +38,52 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: the writes that hold each partition, and how far it has followed its source."""
+    """One version of a table: the ``writes`` that hold each partition, or else the ``moves`` that put files in place.
+
+    ``followed`` says for each source of the table how much of it this version reflects.
+    """
 
     version: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
-    source_version: int = 0
+    moves: Sequence[tuple[str, str]] = ()
+    followed: dict[str, int] = field(default_factory=dict)
 
+    def next(self, **changes: object) -> Commit:
+        """The version after this one."""
+        return replace(self, **{"version": self.version + 1, "moves": (), **changes})
 
-class StoredTable:
-    """A table at ``path``, seen as of the moment it was opened plus the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+class PartitionedTable(ABC):
+    """A table at ``path``. Of two jobs that write it at once, the later is refused."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._folder = Folder(spark, self.path)
-        self._commit: Commit | None = None
+        self._any_partition = "/".join(f"{name}=*" for name in partition_by)
+        self._opened: tuple[Folder, Commit] | None = None
 
     @property
     def commit(self) -> Commit:
-        """The current version. Storage is first looked at here, not when the object is made."""
-        if self._commit is None:
-            self._commit = _latest_commit(self._folder)
-        return self._commit
+        """The version that was current when the table was opened, or that this object made since."""
+        return self._open()[1]
 
+    @abstractmethod
     def partitions(self, since: int = 0) -> list[Partition]:
         """The partitions that hold rows written after version ``since``."""
-        return [
-            tuple(part.split("=", 1)[1] for part in name.split("/") if part)
-            for name, writes in self.commit.writes.items()
-            if _version_of(writes[-1]) > since
-        ]
+
+    @abstractmethod
+    def read(self, partitions: Iterable[Partition] | None = None, since: int = 0) -> DataFrame:
+        """The rows of the given partitions, or of all, that were written after version ``since``."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to what is stored. No rows leave no trace."""
+
+    def reflects(self, source: str) -> int:
+        """How far the table has followed a source; 0 if it never has."""
+        return self.commit.followed.get(source, 0)
 
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` fall into each partition of this table."""
@@ -73,84 +91,121 @@ class StoredTable:
         as_text = [f"CAST(`{name}` AS STRING)" for name in self.partition_by]
         return {tuple(row[1:]): row[0] for row in counts.selectExpr("count", *as_text).collect()}
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that each partition gets few, well-sized files; a large one is split over tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def reopen(self) -> None:
+        """Catch up with what other jobs have committed since the table was opened."""
+        self._opened = None
+
+    @property
+    def _folder(self) -> Folder:
+        return self._open()[0]
+
+    def _open(self) -> tuple[Folder, Commit]:
+        """Storage is first looked at here, not when the object is made."""
+        if self._opened is None:
+            folder = Folder(self.spark, self.path)
+            self._opened = folder, _settled_commit(folder)
+        return self._opened
+
+    def _name_of(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
+
+    def _partition_named(self, name: str) -> Partition:
+        return tuple(part.split("=", 1)[1] for part in name.split("/"))
+
+    def _scan(self, base: str, names: Sequence[str], schema: StructType) -> DataFrame:
+        if not names:
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
+            return self.spark.range(1).selectExpr(*nulls).where("false")
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def _write(self, rows: DataFrame, rows_per_file: int = 0) -> str:
+        """Write ``rows`` to a new folder, and return its name."""
+        require_columns(rows, self.schema)
+        write = f"write={self.commit.version + 1:08d}-{uuid4().hex[:8]}"
+        writer = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).write.partitionBy(*self.partition_by)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.claim(f"{WRITES}/{write}"))
+        return write
+
+    def _refuse_strays(self, names: Iterable[str]) -> None:
+        """A job that rewrites what it has read names those partitions, and can then overwrite no other."""
+        if strays := sorted(set(names)):
+            raise ValueError(f"Rows fall into partitions of {self.path} that were not to be replaced: {strays}")
+
+    def _publish(self, commit: Commit) -> None:
+        # The next version's name may be free only because a retention job has cleared its file away.
+        is_current = _latest_version(self._folder) == self.commit.version
+        if not (is_current and self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job")
+        self._opened = self._folder, commit
+
+
+class StoredTable(PartitionedTable):
+    """A table seen as of the moment it was opened, plus the changes made through this object. Its files never move."""
+
+    def partitions(self, since: int = 0) -> list[Partition]:
+        recent = (name for name, writes in self.commit.writes.items() if _version_of(writes[-1]) > since)
+        return list(map(self._partition_named, recent))
+
     def read(self, partitions: Iterable[Partition] | None = None, since: int = 0) -> DataFrame:
-        """The rows of the given partitions, or of all, that were written after version ``since``."""
         names = self.commit.writes if partitions is None else dict.fromkeys(map(self._name_of, partitions))
         folders = [
-            f"{self.path}/{write}/{name}"
+            f"{write}/{name}"
             for name in names
             for write in self.commit.writes.get(name, ())
             if _version_of(write) > since
         ]
-        if not folders:
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        reader = self.spark.read.schema(struct(self.schema, write=STRING)).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return self._scan(f"{self.path}/{WRITES}", folders, struct(self.schema, write=STRING))
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` shuffled so that each partition gets few, well-sized files; a large one is split over tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+    def identity(self) -> str:
+        """A name that a table which is only appended to keeps wherever it is moved: that of its first write."""
+        return min((writes[0] for writes in self.commit.writes.values()), default="")
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to what is stored."""
-        write, names = self._write(rows)
+        write, names = self._stage(rows)
         added = {name: [*self.commit.writes.get(name, ()), write] for name in names}
         if added:
-            self._publish(self.commit.writes | added, self.commit.source_version)
+            self._publish(self.commit.next(writes=self.commit.writes | added))
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, source_version: int | None = None
+        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, followed: dict[str, int] | None = None
     ) -> None:
         """Put ``rows`` in the place of ``partitions``, by default of those that the rows fall into.
 
-        A job that rewrites what it has read names those partitions, and can then overwrite no other. A table derived
-        from another one records, in the same commit, the ``source_version`` it now reflects.
+        A table derived from another one records, in the same commit, the version of it that it has now ``followed``.
         """
-        write, names = self._write(rows)
+        write, names = self._stage(rows)
         replaced = set(names if partitions is None else map(self._name_of, partitions))
         kept = {name: writes for name, writes in self.commit.writes.items() if name not in replaced}
-        if strays := sorted(kept.keys() & names):
-            raise ValueError(f"Rows fall into partitions of {self.path} that were not to be replaced: {strays}")
-        self._publish(kept | {name: [write] for name in names}, source_version or self.commit.source_version)
-
-    def reopen(self) -> None:
-        """Catch up with what other jobs have committed since the table was opened."""
-        self._commit = None
-
-    def _name_of(self, partition: Partition) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
+        self._refuse_strays(kept.keys() & names)
+        writes = kept | {name: [write] for name in names}
+        self._publish(self.commit.next(writes=writes, followed=self.commit.followed | (followed or {})))
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
         """Write ``rows`` to a new folder; return its name and those of the partitions in it."""
-        require_columns(rows, self.schema)
-        write = f"write={self.commit.version + 1:08d}-{uuid4().hex[:8]}"
-        columns = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
-        columns.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
-        found = self._folder.find("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
-        return write, [name.partition("/")[2] for name in found]
-
-    def _publish(self, writes: dict[str, list[str]], source_version: int) -> None:
-        commit = Commit(self.commit.version + 1, writes, source_version)
-        # The next version's name may be free only because a retention job has cleared its file away.
-        is_current = _latest_version(self._folder) == self.commit.version
-        if not (is_current and self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job")
-        self._commit = commit
+        write = self._write(rows)
+        found = self._folder.find(f"{WRITES}/{write}/{self._any_partition}")
+        if not found:
+            self._folder.remove_if_own(f"{WRITES}/{write}")
+        return write, [name.split("/", 2)[2] for name in found]
 
 
 def superseded_paths(spark: SparkSession, path: str) -> list[str]:
     """What the table at ``path`` no longer uses: old commit files, and folders that no write can still commit."""
     folder = Folder(spark, path)
-    commit = _latest_commit(folder)
+    commit = _settled_commit(folder)
     live: dict[str, set[str]] = {}
     for name, writes in commit.writes.items():
         for write in writes:
-            live.setdefault(write, set()).add(f"{write}/{name}".rstrip("/"))
+            live.setdefault(f"{WRITES}/{write}", set()).add(f"{WRITES}/{write}/{name}")
     unused = [name for name in folder.find("_commits/*.json") if name < _commit_name(commit.version)]
-    for write in folder.find("write=*"):
+    for write in folder.find(f"{WRITES}/write=*"):
         if write in live:
-            depth = next(iter(live[write])).count("/")
+            depth = next(iter(live[write])).count("/") - 1
             unused += [name for name in folder.find(write + "/*=*" * depth) if name not in live[write]]
         elif _version_of(write) <= commit.version:
             unused.append(write)
@@ -162,9 +217,12 @@ def _latest_version(folder: Folder) -> int:
     return int(name.removesuffix(".json")) if name else 0
 
 
-def _latest_commit(folder: Folder) -> Commit:
+def _settled_commit(folder: Folder) -> Commit:
+    """The latest commit, with its files in place even if the job that made it stopped before they were."""
     version = _latest_version(folder)
-    return Commit(**json.loads(folder.read_text(_commit_name(version)))) if version else Commit()
+    commit = Commit(**json.loads(folder.read_text(_commit_name(version)))) if version else Commit()
+    folder.finish_moves(commit.moves)
+    return commit
 
 
 def _commit_name(version: int) -> str:
@@ -172,4 +230,4 @@ def _commit_name(version: int) -> str:
 
 
 def _version_of(write: str) -> int:
-    return int(write.removeprefix("write=").partition("-")[0])
+    return int(write.rpartition("write=")[2].partition("-")[0])

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from haulbook.operators.skew import is_small, without_known
-from haulbook.sources.storage import Partition, StoredTable
+from haulbook.sources.storage import Partition, PartitionedTable, StoredTable
 
 
-def append_unseen(ledger: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
+def append_unseen(ledger: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Add the rows whose ``key`` the ledger lacks, once each. Rows with the same key must be copies of each other."""
     unseen = rows.select(*ledger.schema.names).distinct()
     if ledger.partitions():
@@ -52,21 +52,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None, checkpoint: str = "checkpoint") -> StreamingQuery:
         """Take a micro-batch every ``interval``, such as "5 minutes"; without one, stop when the stream is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
             .trigger(**trigger)
             .foreachBatch(lambda batch, _: self.apply(batch))
             .start()
         )
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+    def drain(self, stream: DataFrame, checkpoint: str = "checkpoint") -> DataFrame:
         """Work off everything that has arrived, and return the `result`."""
-        self.start(stream).awaitTermination()
+        self.start(stream, checkpoint=checkpoint).awaitTermination()
         return self.result()
 
 
@@ -90,9 +90,9 @@ class SummaryStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         append_unseen(self.ledger, batch, self.key)
-        reflected, latest = self.summaries.commit.source_version, self.ledger.commit.version
+        reflected, latest = self.summaries.reflects("ledger"), self.ledger.commit.version
         if latest > reflected:
             new_rows = self.ledger.read(since=reflected)
             partitions = self.affected(new_rows) if reflected else []
             merged = self.merge(self.summaries.read(partitions), new_rows)
-            self.summaries.replace(self.summaries.clustered(merged), partitions, latest)
+            self.summaries.replace(self.summaries.clustered(merged), partitions, {"ledger": latest})

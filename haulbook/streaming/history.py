@@ -1,26 +1,30 @@
-"""Streams that upsert into the stored history.
+"""Streams that upsert into the stored history, which they may share with each other and with batch jobs.
 
-To be independent of arrival order they store a few bookkeeping columns beside the sixteen of the history, in the same
-files and the same commit. `StoredHistory` does not read those columns. A row without them, such as one that a batch
-job wrote, counts as stored before anything the stream brings.
+The history holds its sixteen columns and nothing else. What a stream must remember to be independent of arrival order
+goes into a journal of its own, with one row for every change that it makes to a day. A batch first adds to the journal.
+The history then takes in the new rows and notes in the same commit how far it has followed that journal, so no change
+is lost or made twice, and a batch that changes nothing writes nothing.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
-from haulbook.functions.periods import month_of, window_last_day
+from haulbook.functions.periods import is_one_of, month_of, window_last_day
 from haulbook.functions.values import active_records, has_activity
+from haulbook.jobs.history import StoredHistory, count_by_day, load_dates, months_of, read_days
 from haulbook.jobs.overlap import together
 from haulbook.jobs.sync import RECORD_ORDER, rejected_responses
 from haulbook.operators.fleet import fleet_by_run
 from haulbook.operators.responses import counted_attempts, is_settled, judge, logged_run_dates, resolve_attempts
-from haulbook.operators.skew import broadcast_if_small, spread_small
-from haulbook.operators.upsert import collapse_writes, flatten, match_stored
+from haulbook.operators.skew import broadcast_if_small, narrowed_to, spread_small
+from haulbook.operators.upsert import KEPT, UPDATED, collapse_writes
 from haulbook.rules import DEFAULT_FLEET_RULES, DEFAULT_RESPONSE_RULES, FleetRules, ResponseRules
 from haulbook.schemas import (
     ATTEMPT_KEY,
@@ -28,6 +32,7 @@ from haulbook.schemas import (
     HISTORY,
     HISTORY_KEY,
     INT,
+    KEPT_COLUMNS,
     LOAD_ORDER,
     LONG,
     MONTH,
@@ -36,62 +41,99 @@ from haulbook.schemas import (
     struct,
 )
 from haulbook.sources.scratch import cached
-from haulbook.sources.storage import Partition, StoredTable
 from haulbook.sources.tables import Registry
 from haulbook.streaming.batches import StreamJob, append_unseen
 
-_POSITION = struct(load_date=DATE, write_seq=LONG)
-_WITH_POSITIONS = struct(HISTORY, inserted_at=_POSITION, updated_at=_POSITION)
-_WITH_ORIGINAL = struct(
-    HISTORY, from_stream=BooleanType(), original=struct(**{name: HISTORY[name].dataType for name in UPDATED_COLUMNS})
+_DAY, _KEPT, _UPDATED = (
+    StructType([HISTORY[name] for name in names]) for names in ((*HISTORY_KEY, *MONTH), KEPT_COLUMNS, UPDATED_COLUMNS)
 )
+_POSITION = struct(load_date=DATE, write_seq=LONG)
 _ANSWERED_DAYS = struct(HISTORY, run_date=DATE, attempt=INT, pos=INT)
 
 
-class HistoryUpsert(StreamJob):
+class HistoryStream(StreamJob):
+    """A stream whose journal has, beside the columns that it gave each day, the ``remembered`` ones."""
+
+    remembered: StructType
+
+    def __init__(self, spark: SparkSession, history_path: str, folder: str):
+        super().__init__(spark, folder)
+        self.history = StoredHistory(spark, history_path)
+        changes = struct(_DAY, self.remembered, kept=_KEPT, updated=_UPDATED, turn=INT)
+        self.journal = self.table("journal", changes, *MONTH)
+
+    @abstractmethod
+    def changes(self, matched: DataFrame) -> DataFrame:
+        """Journal rows for collapsed writes, given ``stored_kept``, ``stored_updated`` and the ``earlier`` such row."""
+
+    def write(self, writes: DataFrame, days: Collection[date], plates: DataFrame) -> None:
+        """Make the `changes` for collapsed ``writes``, which concern only ``days`` and ``plates``."""
+        self._catch_up()
+        if not days:
+            return
+        stored, journal = (narrowed_to(read_days(table, days), plates) for table in (self.history, self.journal))
+        stored = stored.selectExpr(*HISTORY_KEY, f"{KEPT} AS stored_kept", f"{UPDATED} AS stored_updated")
+        earlier = journal.groupBy(*HISTORY_KEY).agg(F.max_by(F.struct("*"), "turn").alias("earlier"))
+        changes = self.changes(writes.join(stored, list(HISTORY_KEY), "left").join(earlier, list(HISTORY_KEY), "left"))
+        turn = F.lit(self.journal.commit.version)
+        self.journal.append(changes.withColumns({"turn": turn, **month_of("record_date")}))
+        self._catch_up()
+
+    def result(self) -> DataFrame:
+        self.history.reopen()
+        return self.history.read()
+
+    def _catch_up(self) -> None:
+        """Have the history take in the journal's last batch, unless it has."""
+        self.history.reopen()
+        name, latest = self.journal.identity(), self.journal.commit.version
+        if latest > self.history.reflects(name):
+            self.history.patch(self.journal.read(since=latest - 1), {name: latest})
+
+
+class HistoryUpsert(HistoryStream):
     """Upserts typed daily rows as if they had come in order of ``load_date`` and ``write_seq``.
 
-    Each stored row remembers the positions of the rows that inserted and last updated it, so a row that comes late
+    The journal remembers the positions of the rows that inserted and last updated each day, so a row that comes late
     or twice only has the effect it would have had in its turn.
     """
 
-    def __init__(self, spark: SparkSession, history_path: str, folder: str):
-        super().__init__(spark, folder)
-        self.history = StoredTable(spark, history_path, _WITH_POSITIONS, MONTH)
+    remembered = struct(inserted_at=_POSITION, updated_at=_POSITION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_activity()).withColumns(month_of("record_date"))
 
     def apply(self, batch: DataFrame) -> None:
-        months = self.history.count_by_partition(batch)
-        if not months:
-            return
-        self.history.reopen()
-        bookkeeping = ("inserted_at", "updated_at")
-        matched = match_stored(self.history.read(months), collapse_writes(batch, LOAD_ORDER), *bookkeeping)
-        inserts = "stored_kept IS NULL OR first_at < inserted_at"
-        updates = "last_at IS NOT NULL AND (updated_at IS NULL OR last_at > updated_at)"
-        merged = matched.selectExpr(
+        self.write(collapse_writes(batch, LOAD_ORDER), count_by_day(batch), batch.select("plate"))
+
+    def changes(self, matched: DataFrame) -> DataFrame:
+        inserts = "stored_kept IS NULL OR first_at < earlier.inserted_at"
+        updates = "stored_kept IS NULL OR earlier IS NULL OR last_at > earlier.updated_at"
+        return matched.where(f"{inserts} OR {updates}").selectExpr(
             *HISTORY_KEY,
             f"if({inserts}, kept, stored_kept) AS kept",
-            f"if({inserts}, first_at, inserted_at) AS inserted_at",
+            f"if({inserts}, first_at, earlier.inserted_at) AS inserted_at",
             f"if({updates}, updated, stored_updated) AS updated",
-            f"if({updates}, last_at, updated_at) AS updated_at",
+            f"if({updates}, last_at, earlier.updated_at) AS updated_at",
         )
-        self.history.replace(flatten(merged, *bookkeeping), months)
-
-    def result(self) -> DataFrame:
-        return self.history.read().select(*HISTORY.names)
 
 
-class ResponseSync(StreamJob):
+class ResponseSync(HistoryStream):
     """The sync, fed by responses as they land.
 
     A response can be displaced after it was written, when a lower attempt of the same run turns up. So the days of
-    every response that was ever accepted are kept in ``answered``, and a history row that the stream overwrites
-    keeps its ``original`` values. Each batch works out afresh what its plates' days should be.
+    every response that was ever accepted are kept in ``answered``, and each batch works out afresh what those of its
+    own plates ``claim``. The journal remembers what a day would hold ``without_stream``. Where another writer has
+    replaced the stream's values, the runs up to then are ``overtaken``, and only a later run writes the day again.
     """
 
+    remembered = struct(
+        claim=struct(kept=_KEPT, updated=_UPDATED, run_date=DATE),
+        without_stream=_UPDATED,
+        overtaken=DATE,
+        inserted=BooleanType(),
+    )
+
     def __init__(
         self,
         registry: Registry,
@@ -101,12 +143,11 @@ class ResponseSync(StreamJob):
         fleet_rules: FleetRules = DEFAULT_FLEET_RULES,
         response_rules: ResponseRules = DEFAULT_RESPONSE_RULES,
     ):
-        super().__init__(registry.vehicle.sparkSession, folder)
+        super().__init__(registry.vehicle.sparkSession, history_path, folder)
         self.registry = registry
         self.source_tag = source_tag
         self.fleet_rules = fleet_rules
         self.response_rules = response_rules
-        self.history = StoredTable(self.spark, history_path, _WITH_ORIGINAL, MONTH)
         self.answered = self.table("answered_days", _ANSWERED_DAYS, "run_date", *MONTH)
         self.rejected = rejected_responses(self.spark, folder)
 
@@ -117,53 +158,72 @@ class ResponseSync(StreamJob):
         judged = judge(spread_small(batch), self.response_rules).select(*ATTEMPT_KEY, "verdict", "detail", "records")
         with cached(judged):
             settled = judged.where(is_settled())
-            runs = logged_run_dates(settled)
+            runs = logged_run_dates(judged)
+            if not runs:
+                return
             together(
                 self.spark,
                 lambda: append_unseen(self.rejected, judged.where(~is_settled()), ATTEMPT_KEY),
                 lambda: self.answered.append(self._answered_days(settled, runs)),
             )
-            self._restate(settled.select("plate").distinct(), set(map(str, runs)))
+            requests, plates = settled.select(*REQUEST_KEY), settled.select("plate")
+            own_days = self._answers_of(runs).join(broadcast_if_small(requests), list(REQUEST_KEY), "left_semi")
+            days = count_by_day(own_days.where("pos IS NOT NULL"))
+            self.write(self._net_writes(plates, days), days, plates)
+
+    def changes(self, matched: DataFrame) -> DataFrame:
+        by_another = "stored_updated IS DISTINCT FROM earlier.updated"
+        remembering = matched.selectExpr(
+            "*",
+            "if(updated IS NULL, NULL, struct(kept, updated, last_at.run_date)) AS claim",
+            f"if({by_another}, stored_updated, earlier.without_stream) AS without_stream",
+            f"greatest(if({by_another}, earlier.claim.run_date, NULL), earlier.overtaken) AS overtaken",
+            "stored_kept IS NULL OR (earlier.inserted AND earlier.updated IS NOT NULL) AS inserted",
+        )
+        return remembering.where("claim IS DISTINCT FROM earlier.claim").selectExpr(
+            *HISTORY_KEY,
+            *self.remembered.names,
+            "if(inserted, coalesce(kept, stored_kept), stored_kept) AS kept",
+            "if(claim IS NULL OR claim.run_date <= overtaken, without_stream, updated) AS updated",
+        )
 
-    def result(self) -> DataFrame:
-        return self.history.read().select(*HISTORY.names)
+    def drain_between_loads(self, responses: DataFrame, pending: DataFrame) -> DataFrame:
+        """Take turns with the loads of ``pending``: each is saved after the runs up to its date and before later ones.
+
+        Every stretch of runs has its own checkpoint, and the history notes the last load that it took. So a second
+        call brings in only what is new.
+        """
+        after = date.min
+        for load_date in load_dates(pending):
+            stretch = responses.where(f"run_date > DATE '{after}' AND run_date <= DATE '{load_date}'")
+            self.drain(stretch, f"checkpoint_{after}_{load_date}")
+            if load_date.toordinal() > self.history.reflects("loads"):
+                load = pending.where(F.col("load_date") == load_date)
+                self.history.save(load, followed={"loads": load_date.toordinal()})
+            after = load_date
+        return self.drain(responses.where(f"run_date > DATE '{after}'"), f"checkpoint_{after}")
+
+    def _answers_of(self, runs: Collection[date | str]) -> DataFrame:
+        names = set(map(str, runs))
+        return self.answered.read(partition for partition in self.answered.partitions() if partition[0] in names)
 
     def _answered_days(self, settled: DataFrame, runs: list[date]) -> DataFrame:
         """The fleet's days with activity. A response without any still displaces others, so it gets one blank row."""
+        known = narrowed_to(self._answers_of(runs), settled.select("plate"))
+        accepted = known.groupBy(*REQUEST_KEY).agg(F.min("attempt").alias("accepted"))
+        unseen = settled.join(accepted, list(REQUEST_KEY), "left").where("accepted IS NULL OR attempt < accepted")
         return (
             fleet_by_run(self.registry, runs, self.fleet_rules)
-            .join(resolve_attempts(settled, self.response_rules), list(REQUEST_KEY))
+            .join(resolve_attempts(unseen, self.response_rules), list(REQUEST_KEY))
             .select("*", F.inline_outer(active_records()))
             .withColumns({"source": F.lit(self.source_tag), **month_of(F.coalesce("record_date", window_last_day()))})
             .withColumnRenamed("accepted_attempt", "attempt")
         )
 
-    def _net_writes(self, plates: DataFrame, months: set[Partition]) -> DataFrame:
-        """Every day ever answered for ``plates`` in ``months``, with what the responses now accepted write to it."""
-        partitions = self.answered.partitions()
-        in_months = [partition for partition in partitions if partition[1:] in months]
-        runs = {run for run, *_ in in_months}
-        answers = self.answered.read(partition for partition in partitions if partition[0] in runs)
-        accepted = answers.groupBy(*REQUEST_KEY).agg(F.min("attempt").alias("accepted_attempt"))
-        days = self.answered.read(in_months).where("pos IS NOT NULL").join(broadcast_if_small(plates), "plate")
-        return collapse_writes(days.join(accepted, list(REQUEST_KEY)), RECORD_ORDER, "attempt = accepted_attempt")
-
-    def _restate(self, plates: DataFrame, runs: set[str]) -> None:
-        """Rewrite the days of ``plates`` in the months that ``runs`` have answered for."""
-        months = {partition[1:] for partition in self.answered.partitions() if partition[0] in runs}
-        if not months:
-            return
-        self.history.reopen()
-        bookkeeping = ("from_stream", "original")
-        writes = self._net_writes(plates, months).withColumn("restated", F.lit(True))
-        matched = match_stored(self.history.read(months), writes, *bookkeeping)
-        # What the row would hold without the stream; null if the stream inserted it.
-        without_stream = matched.selectExpr("*", "if(from_stream, original, stored_updated) AS base")
-        merged = without_stream.selectExpr(
-            *HISTORY_KEY,
-            "if(restated AND base IS NULL, kept, stored_kept) AS kept",
-            "if(restated, coalesce(updated, base), stored_updated) AS updated",
-            "coalesce(restated, from_stream) AS from_stream",
-            "if(restated, base, original) AS original",
-        )
-        self.history.replace(flatten(merged.where("updated IS NOT NULL"), *bookkeeping), months)
+    def _net_writes(self, plates: DataFrame, days: Collection[date]) -> DataFrame:
+        """Each of ``days`` that was ever answered for ``plates``, with what the responses now accepted write to it."""
+        months = months_of(days)
+        runs = {partition[0] for partition in self.answered.partitions() if partition[1:] in months}
+        answers = self._answers_of(runs).join(broadcast_if_small(plates), "plate", "left_semi")
+        answers = answers.withColumn("accepted", F.min("attempt").over(Window.partitionBy(*REQUEST_KEY)))
+        return collapse_writes(answers.where(is_one_of("record_date", days)), RECORD_ORDER, "attempt = accepted")

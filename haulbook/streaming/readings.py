@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.jobs.overlap import together
 from haulbook.operators import readings as ops
+from haulbook.operators.skew import join_lookup
 from haulbook.schemas import DATE, HISTORY_KEY, READINGS, STRING, struct
 from haulbook.sources.scratch import materialize
 from haulbook.sources.storage import Partition
@@ -39,7 +40,10 @@ class ReadingIntake(StreamJob):
 
 
 class DailyRollup(SummaryStream):
-    """Keeps the daily figures of the vehicles in ``fleet`` current. A late reading revises its own day only."""
+    """Keeps the daily figures of the vehicles in ``fleet`` current. A late reading revises its own day only.
+
+    Days are stored for every plate, so the job can be resumed with another fleet.
+    """
 
     key = ("reading_id",)
 
@@ -47,18 +51,16 @@ class DailyRollup(SummaryStream):
         super().__init__(fleet.sparkSession, folder)
         self.groups = materialize(fleet.select("plate", "vehicle_group"), "fleet")
         self.ledger = self.table("readings", _LEDGER, "record_date")
-        days = struct(ops.SUMMARY, plate=STRING, record_date=DATE, vehicle_group=STRING)
-        self.summaries = self.table("days", days, "record_date")
+        self.summaries = self.table("days", struct(ops.SUMMARY, plate=STRING, record_date=DATE), "record_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ops.usable_readings(stream, *ops.MEASURED)
 
     def merge(self, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-        days = stored.drop("vehicle_group").unionByName(ops.summarise(new_rows, *HISTORY_KEY))
-        return ops.merge_summaries(days, *HISTORY_KEY).join(self.groups, "plate")
+        return ops.merge_summaries(stored.unionByName(ops.summarise(new_rows, *HISTORY_KEY)), *HISTORY_KEY)
 
     def result(self) -> DataFrame:
-        return ops.day_figures(self.summaries.read(), *HISTORY_KEY, "vehicle_group")
+        return ops.day_figures(join_lookup(self.summaries.read(), self.groups, "plate"), *HISTORY_KEY, "vehicle_group")
 
 
 class TripSessions(SummaryStream):

@@ -9,7 +9,8 @@ from pyspark.sql.types import BooleanType
 from haulbook.functions.values import reads_active
 from haulbook.operators.ordered import last_per_key
 from haulbook.operators.status import ENTRY_ORDER, known_entries
-from haulbook.schemas import LOCAL_TIME, LONG, STRING, struct
+from haulbook.schemas import INT, LOCAL_TIME, LONG, STRING, struct
+from haulbook.sources.scratch import stored_briefly
 from haulbook.streaming.batches import StreamJob
 
 _CURRENT = struct(
@@ -26,24 +27,34 @@ _CURRENT = struct(
 class CurrentStatus(StreamJob):
     """Keeps one row per plate: its newest known entry, and how many it has. A back-dated entry displaces nothing.
 
-    Entries are not redelivered and the state is one row per plate, so this is a plain streaming aggregation.
+    Entries are not redelivered and the state is one row per plate, so this is a plain streaming aggregation. The
+    table is divided into ``parts`` by a hash of the plate, and a batch rewrites only those in which something changes.
+    Resume a job with the number of parts that it began with.
     """
 
     output_mode = "update"
 
-    def __init__(self, vehicle_status: DataFrame, folder: str):
+    def __init__(self, vehicle_status: DataFrame, folder: str, parts: int = 32):
         super().__init__(vehicle_status.sparkSession, folder)
         self.vehicle_status = vehicle_status
-        self.current = self.table("current", _CURRENT)
+        self.parts = parts
+        self.current = self.table("current", struct(_CURRENT, part=INT), "part")
+        if self.current.reflects("parts") not in (0, parts):
+            raise ValueError(f"{self.current.path} is divided into {self.current.reflects('parts')} parts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = known_entries(stream, self.vehicle_status)
         newest = last_per_key(entries, ["plate"], ENTRY_ORDER, F.count("*").alias("entries"))
-        return newest.withColumn("reads_active", reads_active())
+        return newest.withColumns({"reads_active": reads_active(), "part": F.pmod(F.hash("plate"), self.parts)})
 
     def apply(self, batch: DataFrame) -> None:
         # A plate's count only grows, so the row with the higher one is the newer, also when a batch is replayed.
-        self.current.replace(last_per_key(self.current.read().unionByName(batch), ["plate"], ["entries"]))
+        with stored_briefly(batch, "statuses") as rows:
+            stored = self.current.read(self.current.count_by_partition(rows)).selectExpr("plate", "entries AS known")
+            newer = rows.join(stored, "plate", "left").where("entries > zeroifnull(known)").drop("known")
+            if parts := self.current.count_by_partition(newer):
+                merged = last_per_key(self.current.read(parts).unionByName(newer), ["plate"], ["entries"])
+                self.current.replace(self.current.clustered(merged), parts, {"parts": self.parts})
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        return self.current.read().drop("part")

@@ -7,16 +7,18 @@ import pytest
 from pyspark.errors import PySparkException
 
 from haulbook.schemas import INT, STRING, struct
+from haulbook.sources.plain import PlainTable
 from haulbook.sources.scratch import materialize, shared_folder
 from haulbook.sources.storage import ConcurrentWriteError, StoredTable, superseded_paths
 from tests.support import values
 
 SCHEMA = struct(part=INT, name=STRING)
+where_files_never_move = pytest.mark.parametrize("open_table", [StoredTable], indirect=True)
 
 
-@pytest.fixture
-def open_table(spark, tmp_path):
-    return lambda: StoredTable(spark, f"{tmp_path}/a table", SCHEMA, ["part"])
+@pytest.fixture(params=[StoredTable, PlainTable])
+def open_table(request, spark, tmp_path):
+    return lambda: request.param(spark, f"{tmp_path}/a table", SCHEMA, ["part"])
 
 
 @pytest.fixture
@@ -55,6 +57,7 @@ def test_appended_rows_can_be_read_from_a_version_on(open_table, rows):
     assert (values(open_table().read(since=1), "name"), open_table().partitions(since=1)) == (["c"], [("2",)])
 
 
+@where_files_never_move
 def test_a_reader_keeps_the_version_it_opened(open_table, rows):
     open_table().replace(rows((1, "old")))
     earlier = open_table().read()
@@ -97,18 +100,19 @@ def test_rows_must_fit_the_schema(open_table, rows):
         open_table().append(rows(("1", "a")).drop("name"))
 
 
+@where_files_never_move
 def test_superseded_paths_are_exactly_those_no_longer_read(spark, open_table, rows):
     table = open_table()
     for batch in ([(1, "a")], [(1, "b"), (2, "b")], [(2, "c")]):
         table.replace(rows(*batch))
-    in_progress = Path(table.path, "write=00000004-ffffffff")
+    in_progress = Path(table.path, "_writes/write=00000004-ffffffff")
     in_progress.mkdir()
     found = [Path(folder).relative_to(table.path).parts for folder in superseded_paths(spark, table.path)]
-    assert [(name[:14], *rest) for name, *rest in found] == [
+    assert [(top, name[:14], *rest) for top, name, *rest in found] == [
         ("_commits", "00000001.json"),
         ("_commits", "00000002.json"),
-        ("write=00000001",),
-        ("write=00000002", "part=2"),
+        ("_writes", "write=00000001"),
+        ("_writes", "write=00000002", "part=2"),
     ]
 
 

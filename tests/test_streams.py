@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from haulbook.jobs.history import StoredHistory
 from haulbook.jobs.sync import rejected_responses
 from haulbook.plans import history_sql, streams, streams_sql, sync_sql
-from haulbook.sources.storage import StoredTable
+from haulbook.sources.storage import PartitionedTable
 from haulbook.sources.tables import stream_table
 from haulbook.streaming.readings import ReadingIntake, TripSessions
 from tests.crafted import days_body, fact, random_tables, registry, response
@@ -52,7 +52,7 @@ def test_shuffled_batches_with_a_stop_after_every_commit(spark, crafted, tmp_pat
     plan(spark, feed.folder, output=feed.output)
 
     feed.land(rows[1::3])
-    publish, stopped_at = StoredTable._publish, set()
+    publish, stopped_at = PartitionedTable._publish, set()
 
     def publish_and_stop_once(table, *arguments):
         publish(table, *arguments)
@@ -61,7 +61,7 @@ def test_shuffled_batches_with_a_stop_after_every_commit(spark, crafted, tmp_pat
             raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "_publish", publish_and_stop_once)
+        patch.setattr(PartitionedTable, "_publish", publish_and_stop_once)
         while True:
             try:
                 plan(spark, feed.folder, output=feed.output)
