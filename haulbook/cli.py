@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.periods import window_days
+from haulbook.jobs.compaction import compact_history
 from haulbook.jobs.database import DatabaseHistory
 from haulbook.jobs.fetch import Fetcher
 from haulbook.jobs.history import HistoryTarget, StoredHistory
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--refetch", action="store_true", help="ask again although these runs' answers are stored")
     sync.add_argument("--registry-url", help="JDBC URL of the database that holds the registry")
     sync.add_argument("--history-url", help="JDBC URL of the database that holds the history")
+    sync.add_argument("--stage", help="a prepared staging table, for an account that may not create or delete")
     sync.add_argument("--layout", type=_layout, default={}, help="JSON file of the databases' table and column names")
     sync.set_defaults(command=_sync)
 
@@ -75,6 +77,15 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs and reports").set_defaults(command=_list)
 
+    stage = commands.add_parser("create-stage", help="prepare a staging table in the database that holds the history")
+    stage.add_argument("history_url", help="JDBC URL of that database")
+    stage.add_argument("stage", help="name of the new table")
+    stage.set_defaults(command=_create_stage, layout={})
+
+    compact = commands.add_parser("compact", help="merge the small files of a stored history")
+    compact.add_argument("history", help="folder of the history")
+    compact.set_defaults(command=_compact)
+
     superseded = commands.add_parser("superseded", help="list the files and folders that a stored table no longer uses")
     superseded.add_argument("table", help="folder of the table")
     superseded.set_defaults(command=_superseded)
@@ -113,7 +124,12 @@ def _responses(spark: SparkSession, options: argparse.Namespace) -> Fetcher | Da
 def _history(spark: SparkSession, options: argparse.Namespace) -> HistoryTarget:
     if not options.history_url:
         return StoredHistory(spark, f"{options.output}/history")
-    return DatabaseHistory(_database(options.history_url, "HISTORY", options.layout), "telemetry_history")
+    return _database_history(options)
+
+
+def _database_history(options: argparse.Namespace) -> DatabaseHistory:
+    database = _database(options.history_url, "HISTORY", options.layout)
+    return DatabaseHistory(database, "telemetry_history", stage=options.stage)
 
 
 def _sync(options: argparse.Namespace) -> None:
@@ -122,7 +138,7 @@ def _sync(options: argparse.Namespace) -> None:
     spark = session_builder().getOrCreate()
     sources = _registry(spark, options), _responses(spark, options)
     report = Sync(*sources, _history(spark, options), options.source_tag, options.output).catch_up(options.run_date)
-    print(report)
+    print(*report.windows, report, sep="\n")
     if report.failed_plates == report.active_vehicles > 0:
         raise SystemExit(f"No vehicle got a usable answer; see {options.output}/rejected_responses")
 
@@ -156,6 +172,15 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32} {inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _create_stage(options: argparse.Namespace) -> None:
+    _database_history(options).create_stage(session_builder().getOrCreate())
+
+
+def _compact(options: argparse.Namespace) -> None:
+    report = compact_history(StoredHistory(session_builder().getOrCreate(), options.history))
+    report.orderBy("year", "month").show(report.count())
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for path in superseded_paths(session_builder().getOrCreate(), options.table):
         print(path)

@@ -39,7 +39,10 @@ def unwrap(log: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> Dat
 
     Adds ``shape``, which is 'object', 'array', 'scalar' or null for invalid JSON, and ``list_name``, an object's
     first truthy list member. The list is not copied out here, since every copy of a VARIANT encodes it anew.
+
+    Of a member that an object names twice, the last counts. Spark has only a session setting for that, so it is set.
     """
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
         log.selectExpr("*", f"if(http_status = 200, {payload.sealed_document('body')}, NULL) AS document")
         .selectExpr("*", f"{payload.shape('document', 'body')} AS shape")
@@ -174,8 +177,12 @@ def outcome_summary(resolved: DataFrame) -> DataFrame:
 
 def fleet_outcomes(fleet: DataFrame, log: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
     """Each run's fleet with the columns of `resolve_attempts`. A vehicle that was never asked for has failed."""
-    resolved = resolve_attempts(judge(counted_attempts(log, rules), rules), rules)
-    return fleet.join(resolved, list(REQUEST_KEY), "left").fillna({"outcome": "failed"})
+    return judged_outcomes(fleet, judge(counted_attempts(log, rules), rules), rules)
+
+
+def judged_outcomes(fleet: DataFrame, judged: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_RULES) -> DataFrame:
+    """`fleet_outcomes` for a log that has been judged already."""
+    return fleet.join(resolve_attempts(judged, rules), list(REQUEST_KEY), "left").fillna({"outcome": "failed"})
 
 
 def daily_facts(vehicles: DataFrame, source_tag: str, *carried: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from haulbook.plans.defaults import MONTH_END
 from haulbook.plans.fleet_sql import vehicles_on
 from haulbook.plans.history_sql import SAVE_HISTORY
+from haulbook.plans.sync_sql import SYNC_MONTH_TO_DATE
 from haulbook.schemas import METRICS
 
 _CUTOFF_DAY = f"SELECT DATE '{MONTH_END}' AS as_of"
 
 REGISTRY_DATABASE_EXTRACT = f"SELECT * EXCLUDE (as_of) FROM ({vehicles_on(_CUTOFF_DAY)})"
 
-HISTORY_DATABASE_UPSERT = f"""
-SELECT * REPLACE ({", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in METRICS)})
-FROM ({SAVE_HISTORY})"""
+_FINITE_METRICS = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in METRICS)
+
+HISTORY_DATABASE_UPSERT = f"SELECT * REPLACE ({_FINITE_METRICS}) FROM ({SAVE_HISTORY})"
+
+SYNC_BETWEEN_DATABASES = f"SELECT * REPLACE ({_FINITE_METRICS}) FROM ({SYNC_MONTH_TO_DATE})"

@@ -1,12 +1,10 @@
-"""Recommended session settings. The library works in any session and never changes its settings."""
+"""Recommended session settings. They only affect speed: results are the same in any session."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Of a member that a body names twice, the last one counts. Spark's default is to reject the body.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A sync generates more classes than the default cache of 100 holds, and a stream needs them again every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark merge the small partitions of a cached result, which otherwise become small files.

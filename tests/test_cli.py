@@ -33,7 +33,10 @@ def test_sync_builds_a_history_and_superseded_lists_what_a_rerun_replaced(spark,
     main(["superseded", f"{tmp_path}/history"])
     commit, unused = capsys.readouterr().out.splitlines()
     assert commit == f"{tmp_path}/history/_commits/00000001.json"
-    assert unused.startswith(f"{tmp_path}/history/write=00000001-")
+    assert unused.startswith(f"{tmp_path}/history/_writes/write=00000001-")
+
+    main(["compact", f"{tmp_path}/history"])
+    assert "rows_on_storage" in capsys.readouterr().out and not list((tmp_path / "history/_writes").iterdir())
 
 
 def test_sync_between_databases_that_use_their_own_names(spark, folder, tmp_path):
@@ -52,7 +55,8 @@ def test_sync_between_databases_that_use_their_own_names(spark, folder, tmp_path
 
         sync = ["sync", "--tables", folder, "--output", str(tmp_path), "--source-tag", "TAG"]
         urls = ["--registry-url", database.url, "--history-url", database.url]
-        main([*sync, *urls, "--layout", f"{tmp_path}/layout.json", "--run-date", "2024-01-21"])
+        main(["create-stage", database.url, "erp.stage"])
+        main([*sync, *urls, "--stage", "erp.stage", "--layout", f"{tmp_path}/layout.json", "--run-date", "2024-01-21"])
         assert values(history.read(spark), "distance_km", "traction") == [(20, "6x2"), (30, "NÃO INFORMADO")]
 
 

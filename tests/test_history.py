@@ -1,6 +1,7 @@
 """Saving to the history, in Parquet and in a database, and what is derived from it."""
 
 from pathlib import Path
+from threading import get_ident
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,8 @@ from haulbook.jobs.history import StoredHistory, refresh_summary
 from haulbook.operators.usage import MONTHLY_SUMMARY, monthly_summary
 from haulbook.plans import history as plans
 from haulbook.schemas import MONTH, REGISTRY_TABLES
-from haulbook.sources.database import Database, embedded_database
-from haulbook.sources.dialects import Derby, Relation, dialect_of
+from haulbook.sources.database import Connection, Database, embedded_database
+from haulbook.sources.dialects import Chunk, Derby, Relation, dialect_of
 from haulbook.sources.storage import StoredTable
 from tests.crafted import fact
 from tests.support import NAN, arrow_table, assert_same_rows, frame, query_tables, values, write_tables
@@ -158,12 +159,32 @@ def test_a_divided_database_read_returns_every_row_once_and_compares_text_exactl
             *(f"INSERT INTO owners VALUES ({plate}, 'FROTA')" for plate in literals),
         )
         divided = Database(embedded.url, {}, rows_per_connection=4)
-        rows = divided.read(spark, "owners", REGISTRY_TABLES["vehicle_modality"], split_on='"plate"')
+        rows = divided.read(spark, "owners", REGISTRY_TABLES["vehicle_modality"], split_on="plate")
         assert rows.rdd.getNumPartitions() > 3
         assert_same_rows(rows.select("plate"), [{"plate": plate} for plate in plates])
         assert values(rows.where("plate = 'A'"), "plate") == ["A"] * 3
 
 
+@pytest.mark.parametrize(("name", "column"), [("status_history", "seq"), ("telemetry_history", "record_date")])
+def test_numbers_and_days_divide_a_read_without_a_sort(spark, monkeypatch, name, column):
+    rows = frame(spark, name, [{}, *(fact("HOT", f"2024-01-{1 + n % 9:02d}", seq=n * n - 50) for n in range(30))])
+    queries, run = [], Connection.rows
+    monkeypatch.setattr(Connection, "rows", lambda self, query: queries.append(query) or run(self, query))
+    with embedded_database(spark) as embedded:
+        embedded.append(rows, name)
+        found = Database(embedded.url, {}, rows_per_connection=4).read(spark, name, rows.schema, split_on=column)
+        assert found.rdd.getNumPartitions() > 3 and len(queries) == 1 and "ORDER BY" not in queries[0]
+        assert_same_rows(found, rows)
+
+
+def test_workers_share_the_chunks_of_a_load_without_overlap(spark, in_database, monkeypatch):
+    chunks, threads = [], set()
+    monkeypatch.setattr(Derby, "upserts_concurrently", True)
+    monkeypatch.setattr(Derby, "upsert", lambda *parts: chunks.append(parts[-1]) or threads.add(get_ident()) or [])
+    in_database.save(pending(spark, *(fact(f"N{n}", "2024-01-05") for n in range(40))))
+    assert len(chunks) == len(set(chunks)) == 20 and len(threads) > 1
+
+
 def test_the_postgresql_statements_upsert_as_the_others_do(tmp_path):
     """No PostgreSQL is at hand, but DuckDB speaks its syntax for these statements."""
     incoming = [fact("A", "2024-01-05", brand=None, fleet="X"), fact("A ", "2024-01-05")]
@@ -173,7 +194,8 @@ def test_the_postgresql_statements_upsert_as_the_others_do(tmp_path):
         dialect.create_history(history),
         "INSERT INTO h FROM telemetry_history",
         dialect.add_history_key(history),
-        *dialect.upsert(history, Relation("pending_facts")),
+        "CREATE TABLE stage AS SELECT *, 1 load_id, 0 chunk, len(plate) line FROM pending_facts, range(2) t(arrival)",
+        *dialect.upsert(history, Relation("stage"), Chunk(load=1, number=0, has_repeats=True)),
         'SELECT * RENAME ("Reg No" AS plate, "Make" AS brand) FROM h',
     ]
     found = query_tables(folder, "; ".join(statements))
