@@ -20,6 +20,8 @@ from haulbook.schemas import METRICS
 # The falsy values as Spark prints them.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
+# Spark's cast also takes Java's spellings, such as 12d and 0x1p3.
+_DECIMAL = r"(?i)^\s*[+-]?([\d.]+(e[+-]?\d+)?|nan|inf|infinity|true)\s*\z"
 
 
 def struct_type(kinds: Mapping[str, str]) -> str:
@@ -116,7 +118,10 @@ def first_truthy(field: str, results: Mapping[str, str], otherwise: str = "NULL"
 
 def field_value(field: str, names: Sequence[str]) -> str:
     """The coerced value of a field's `first_truthy` member. Without one, a metric is 0 and the date is null."""
-    return first_truthy(field, {name: f"coerced.`{name}`" for name in names}, "0D" if field in METRICS else "NULL")
+    if field not in METRICS:
+        return first_truthy(field, {name: f"coerced.`{name}`" for name in names})
+    numbers = {name: f"if(string(sent.`{name}`) RLIKE r'{_DECIMAL}', coerced.`{name}`, NULL)" for name in names}
+    return first_truthy(field, numbers, "0D")
 
 
 def record_date(text: str) -> str:

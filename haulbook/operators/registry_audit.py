@@ -146,13 +146,14 @@ def attribute_drift(history: DataFrame, fleet: DataFrame) -> DataFrame:
 
 
 def misspelt_plates(vehicle: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Plates in ``tables`` that are not registered, but would be but for case, spaces or punctuation.
+    """Plates in ``tables`` that are not registered, but would be but for case or white space.
 
     Plates match exactly everywhere, so these rows reach no vehicle. ``registered_as`` is the likely owner.
     """
-    bare = F.upper(F.regexp_replace("plate", r"[^\p{L}\p{N}]", ""))
+    bare = F.upper(F.regexp_replace("plate", r"[\t-\r\p{Z}]", ""))
     registered = vehicle.select("plate").distinct()
     owners = registered.groupBy(bare.alias("bare")).agg(F.min("plate").alias("registered_as")).where("bare <> ''")
     mentions = reduce(DataFrame.union, (rows.select(F.lit(name), "plate") for name, rows in tables.items()))
     counts = mentions.toDF("table_name", "plate").groupBy("table_name", "plate").agg(F.count("*").alias("lost_rows"))
-    return counts.join(registered, "plate", "left_anti").join(owners, bare == F.col("bare")).drop("bare")
+    misspelt = counts.join(registered, "plate", "left_anti").join(owners, bare == F.col("bare"))
+    return misspelt.select("table_name", "plate", "lost_rows", "registered_as")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.periods import date_array, window_days, window_first_day
+from haulbook.functions.periods import date_array, is_one_of, window_days, window_first_day
 from haulbook.functions.values import total
 from haulbook.operators.responses import is_settled, once_per_attempt
 from haulbook.rules import DEFAULT_RESPONSE_RULES, ResponseRules
@@ -59,22 +59,37 @@ def retry_outcomes(resolved: DataFrame, rules: ResponseRules = DEFAULT_RESPONSE_
     )
 
 
+def missed_closing_runs(run_dates: Sequence[date]) -> list[date]:
+    """The firsts of a month between the first and the last run on which there was none to close the month before."""
+    if not run_dates:
+        return []
+    months = range(*(12 * run.year + run.month for run in (min(run_dates), max(run_dates))))
+    return sorted({date(month // 12, month % 12 + 1, 1) for month in months} - set(run_dates))
+
+
 def unsynced_days(outcomes: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """For each vehicle that a month's last run did not reach, the days since the last run that did.
+    """For each vehicle and month, the days after the last run that reached it, up to where the runs have come.
 
-    ``reason`` is 'requests_failed' or 'left_fleet'. ``is_final`` says that the runs have moved on to a later month,
-    so no nightly run will ask for these days again.
+    ``outcomes`` covers the runs and their `missed_closing_runs`, so a month that has ended is measured to its last
+    day even if it had no run at all. ``reason`` is 'requests_failed', 'run_missed' or 'left_fleet'. ``is_final`` says
+    that the runs have moved on to a later month, so no nightly run will ask for these days again.
     """
-    last_runs = {window_days(run)[0]: run for run in sorted(run_dates)}
+    missed = missed_closing_runs(run_dates)
+    last_runs = {window_days(run).first_day: run for run in sorted([*run_dates, *missed])}
     last_run = F.map_from_arrays(date_array(last_runs), date_array(last_runs.values()))[F.col("month_start")]
     latest_run = F.array_max(date_array(run_dates))
     months = outcomes.groupBy("plate", window_first_day().alias("month_start")).agg(
-        F.max("run_date").alias("asked_in"), F.expr("max(if(outcome = 'failed', NULL, run_date)) AS answered_in")
+        F.max("run_date").alias("due_in"), F.expr("max(if(outcome = 'failed', NULL, run_date)) AS answered_in")
+    )
+    reason = (
+        F.when(F.col("due_in") != last_run, "left_fleet")
+        .when(is_one_of("due_in", missed), "run_missed")
+        .otherwise("requests_failed")
     )
     return months.where(~F.col("answered_in").eqNullSafe(last_run)).select(
         "plate",
         F.coalesce("answered_in", "month_start").alias("first_day"),
         F.date_sub(last_run, 1).alias("last_day"),
-        F.when(F.col("asked_in") == last_run, "requests_failed").otherwise("left_fleet").alias("reason"),
+        reason.alias("reason"),
         (F.last_day("month_start") < latest_run).alias("is_final"),
     )

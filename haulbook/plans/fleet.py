@@ -11,6 +11,7 @@ from haulbook.operators.responses import logged_run_dates
 from haulbook.plans.defaults import AS_OF, HISTORY_END, HISTORY_START, MONTH_END, REGISTRY_START
 from haulbook.plans.inputs import read_history, read_log
 from haulbook.rules import FleetRules
+from haulbook.schemas import PLATE_TABLES
 from haulbook.sources.tables import read_registry, read_table
 
 
@@ -53,8 +54,7 @@ def history_attribute_drift(spark: SparkSession, folder: str, as_of: date = AS_O
 
 def misspelt_plates(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that reach no vehicle because their plate differs from a registered one only in case or spacing."""
-    names = ("vehicle_modality", "status_history", "telemetry_history", "pending_facts", "tracker_readings")
-    tables = {name: read_table(spark, folder, name) for name in names}
+    tables = {name: read_table(spark, folder, name) for name in PLATE_TABLES}
     return registry_audit.misspelt_plates(read_table(spark, folder, "vehicle"), tables)
 
 

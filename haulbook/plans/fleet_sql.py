@@ -5,6 +5,7 @@ from datetime import date
 from haulbook.plans.defaults import AS_OF, HISTORY_END, HISTORY_START, MONTH_END, REGISTRY_START
 from haulbook.plans.status_sql import HAS_PLATE, KNOWN_ENTRIES, READS_ACTIVE
 from haulbook.plans.usage_sql import HAS_ACTIVITY
+from haulbook.schemas import PLATE_TABLES
 
 ELIGIBLE_VEHICLES = f"""
 SELECT DISTINCT ON (plate) plate, brand, model, modality AS fleet, description AS vehicle_group
@@ -127,10 +128,9 @@ HISTORY_ATTRIBUTE_DRIFT = f"WITH active AS ({ACTIVE_FLEET}) " + " UNION ALL ".jo
 )
 
 _MENTIONS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, plate, count(*) AS lost_rows FROM {name} GROUP BY plate"
-    for name in ("vehicle_modality", "status_history", "telemetry_history", "pending_facts", "tracker_readings")
+    f"SELECT '{name}' AS table_name, plate, count(*) AS lost_rows FROM {name} GROUP BY plate" for name in PLATE_TABLES
 )
-_BARE = r"upper(regexp_replace(plate, '[^\pL\pN]', '', 'g')) AS bare"
+_BARE = r"upper(regexp_replace(plate, '[\t-\r\pZ]', '', 'g')) AS bare"
 
 MISSPELT_PLATES = f"""
 SELECT table_name, m.plate, lost_rows, min(v.plate) AS registered_as

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions import payload
-from haulbook.functions.periods import month_of, window_bounds
+from haulbook.functions.periods import day_texts, month_of, window_bounds
 from haulbook.functions.values import has_activity, has_plate, reads_active
 from haulbook.jobs.history import StoredHistory
 from haulbook.jobs.sync import RECORD_ORDER
@@ -164,9 +164,9 @@ def parse_record_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """The year and month of the history that each day read belongs to, and how many records name it."""
+    """Each day read with the number of its records, its year and month, and as ISO and day/month/year text."""
     days = parse_record_date(spark, folder).groupBy("record_date").agg(F.count("*").alias("records"))
-    return days.withColumns(month_of("record_date"))
+    return days.withColumns(month_of("record_date") | day_texts("record_date"))
 
 
 def coerce_metric(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,11 +36,14 @@ OWN_PLATES = "SELECT DISTINCT plate, modality AS fleet FROM vehicle_modality WHE
 
 LOG_UNTIL_CUTOFF = f"FROM status_history WHERE {_UNTIL_CUTOFF}"
 
-SORTED_ENTRIES = f"FROM ({KNOWN_ENTRIES}) WHERE {_UNTIL_CUTOFF} ORDER BY plate, status_ts DESC, seq DESC"
+_ENTRY = "plate, status_ts, seq, status_id"
+_NEWEST_FIRST = "ORDER BY plate, status_ts DESC, seq DESC"
 
-NEWEST_LOG_ROWS = f"SELECT DISTINCT ON (plate) * FROM ({LOG_UNTIL_CUTOFF}) ORDER BY plate, status_ts DESC, seq DESC"
+SORTED_ENTRIES = f"SELECT status_id, * EXCLUDE (status_id) FROM ({KNOWN_ENTRIES}) WHERE {_UNTIL_CUTOFF} {_NEWEST_FIRST}"
 
-STATUS_AT_CUTOFF = f"SELECT * EXCLUDE (as_of) FROM ({statuses_on(DEFAULT_DAY)})"
+NEWEST_LOG_ROWS = f"SELECT DISTINCT ON (plate) {_ENTRY} FROM ({LOG_UNTIL_CUTOFF}) {_NEWEST_FIRST}"
+
+STATUS_AT_CUTOFF = f"SELECT {_ENTRY}, status FROM ({statuses_on(DEFAULT_DAY)})"
 
 ACTIVE_AT_CUTOFF = f"FROM ({STATUS_AT_CUTOFF}) WHERE {READS_ACTIVE}"
 
@@ -76,7 +79,8 @@ SELECT {_ELEMENT}, json_extract_string(sent_record_date, '$') AS sent_date, reco
 SENT_DATES = f"SELECT * EXCLUDE (record_date) FROM ({PARSED_DATES})"
 
 RECORDS_PER_DAY = f"""
-SELECT record_date, count(*) AS records, year(record_date)::INT AS year, month(record_date)::INT AS month
+SELECT record_date, count(*) AS records, year(record_date)::INT AS year, month(record_date)::INT AS month,
+    strftime(record_date, '%Y-%m-%d') AS iso_text, strftime(record_date, '%d/%m/%Y') AS day_month_year
 FROM ({PARSED_DATES}) GROUP BY record_date"""
 
 SENT_METRICS = f"SELECT {_ELEMENT}, {METRIC_LIST} {_DATED_OBJECTS}"

@@ -108,7 +108,8 @@ def telemetry_coverage(spark: SparkSession, folder: str, run_date: date = RUN_DA
 def unsynced_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days of each month that a vehicle's sync never reached, and whether a nightly run still can."""
     run_dates = logged_run_dates(read_log(spark, folder))
-    return request_audit.unsynced_days(logged_outcomes(spark, folder, run_dates), run_dates)
+    due = [*run_dates, *request_audit.missed_closing_runs(run_dates)]
+    return request_audit.unsynced_days(logged_outcomes(spark, folder, sorted(due)), run_dates)
 
 
 def wasted_requests(spark: SparkSession, folder: str) -> DataFrame:

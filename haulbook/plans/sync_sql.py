@@ -32,6 +32,12 @@ SYNC_SUCCESSIVE_RUNS = after_upsert(FACTS_OF_ALL_RUNS, "run_date, pos")
 
 SYNC_CLOSING_RUN = after_upsert(f"FROM ({FACTS_OF_ALL_RUNS}) WHERE run_date = DATE '{CLOSING_RUN_DATE}'", "pos")
 
+CONSOLIDATED_HISTORY = after_upsert(
+    f"""SELECT {HISTORY_COLUMNS}, run_date AS written_on, false AS is_load, pos FROM ({FACTS_OF_ALL_RUNS})
+    UNION ALL SELECT {HISTORY_COLUMNS}, load_date, true, write_seq FROM pending_facts""",
+    "written_on, is_load, pos",
+)
+
 SYNC_RUN_COUNTS = f"""
 WITH {JUDGED_LOG}, plates AS (
     SELECT run_date, plate, verdict, count(pos) AS dated, count(pos) FILTER ({HAS_ACTIVITY}) AS submitted
@@ -69,15 +75,25 @@ SELECT plate, vehicle_group, coalesce(verdict, 'failed') AS outcome,
     (coalesce(max(days), 0) - count(moving))::INT AS outside_days
 FROM asked LEFT JOIN answered USING (run_date, plate, record_date) GROUP BY ALL"""
 
+_DUE_RUNS = """
+SELECT run_date FROM api_responses UNION
+SELECT day FROM (
+    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS day FROM api_responses
+) WHERE dayofmonth(day) = 1"""
+_DUE_FLEETS = f"SELECT *, as_of + 1 AS run_date FROM ({fleet_on(f'SELECT run_date - 1 AS as_of FROM ({_DUE_RUNS})')})"
+
 UNSYNCED_DAYS = f"""
 WITH {JUDGED_LOG}, runs AS (
-    SELECT run_date, window_start::DATE AS month_start, max(run_date) OVER (PARTITION BY window_start) AS last_run,
-        date_trunc('month', max(run_date) OVER ()) > window_start AS is_final
-    FROM ({RUN_WINDOWS})
+    SELECT run_date, date_trunc('month', run_date - 1)::DATE AS month_start,
+        max(run_date) OVER (PARTITION BY month_start) AS last_run,
+        date_trunc('month', max(run_date) OVER ()) > month_start AS is_final,
+        run_date IN (SELECT run_date FROM api_responses) AS was_run
+    FROM ({_DUE_RUNS})
 )
 SELECT plate, coalesce(max(run_date) FILTER (verdict IS NOT NULL), month_start) AS first_day, last_run - 1 AS last_day,
-    if(bool_or(run_date = last_run), 'requests_failed', 'left_fleet') AS reason, is_final
-FROM ({_ALL_FLEETS}) JOIN runs USING (run_date) LEFT JOIN accepted USING (run_date, plate)
+    CASE WHEN max(run_date) < last_run THEN 'left_fleet' WHEN arg_max(was_run, run_date) THEN 'requests_failed'
+        ELSE 'run_missed' END AS reason, is_final
+FROM ({_DUE_FLEETS}) JOIN runs USING (run_date) LEFT JOIN accepted USING (run_date, plate)
 GROUP BY plate, month_start, last_run, is_final HAVING first_day < last_run"""
 
 WASTED_REQUESTS = f"""

@@ -79,6 +79,8 @@ TABLES = {
     "pending_facts": struct(struct(write_seq=LONG, load_date=DATE), HISTORY),
     "tracker_readings": READINGS,
 }
+# The tables whose rows name a vehicle of the registry by its plate.
+PLATE_TABLES = tuple(name for name, schema in TABLES.items() if name != "vehicle" and "plate" in schema.names)
 
 
 def require_columns(rows: DataFrame, schema: T.StructType) -> None:

@@ -74,6 +74,7 @@ STATED = {
     history.backfill_from_readings: history_sql.BACKFILL_FROM_READINGS,
     database.registry_database_extract: database_sql.REGISTRY_DATABASE_EXTRACT,
     database.history_database_upsert: database_sql.HISTORY_DATABASE_UPSERT,
+    database.sync_between_databases: database_sql.SYNC_BETWEEN_DATABASES,
     usage.monthly_vehicle_summary: usage_sql.MONTHLY_VEHICLE_SUMMARY,
     usage.fleet_subtotals: usage_sql.FLEET_SUBTOTALS,
     usage.rolling_vehicle_metrics: usage_sql.ROLLING_VEHICLE_METRICS,
@@ -86,6 +87,7 @@ STATED = {
     readings.approx_flooding_trackers: readings_sql.FLOODING_TRACKERS,
     readings.tracker_health: readings_sql.TRACKER_HEALTH,
     streams.stream_sync_responses: sync_sql.SYNC_SUCCESSIVE_RUNS,
+    streams.consolidate_history_sources: sync_sql.CONSOLIDATED_HISTORY,
     streams.stream_history_upsert: history_sql.SAVE_HISTORY,
     streams.stream_current_status: streams_sql.CURRENT_STATUS,
     streams.stream_reading_intake: streams_sql.ROUTED_READINGS,
@@ -142,11 +144,12 @@ def test_plan_matches_its_sql(result_of, tables, plan):
 
 
 def test_quarantined_records_match_apart_from_json_formatting(spark, tables):
-    def canonical(rows):
+    def canonical(table):
+        rows = table.to_pylist()
         texts = (json.dumps(json.loads(row["raw_element"], parse_int=float), sort_keys=True) for row in rows)
         return [row | {"raw_element": text} for row, text in zip(rows, texts)]
 
-    actual = responses.quarantine_bad_records(spark, tables).toArrow().to_pylist()
+    actual = responses.quarantine_bad_records(spark, tables).toArrow()
     assert_same_rows(canonical(actual), canonical(query_tables(tables, responses_sql.QUARANTINE_BAD_RECORDS)))
 
 
@@ -154,3 +157,9 @@ def test_manifest_matches_the_input_after_a_second_load(spark, tables):
     manifest = history.history_partitioned_load(spark, tables)
     assert_same_rows(manifest.drop("data_files"), query_tables(tables, history_sql.MONTH_CONTROL_TOTALS))
     assert manifest.where("data_files < 1").isEmpty()
+
+
+def test_compaction_keeps_every_row_and_leaves_no_other_on_storage(spark, tables):
+    report = history.history_compaction(spark, tables)
+    assert_same_rows(report.drop("files_before", "files_after"), query_tables(tables, history_sql.COMPACTED_TOTALS))
+    assert report.where("files_after <> 1").isEmpty() and not report.where("files_before > 1").isEmpty()
