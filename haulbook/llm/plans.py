@@ -15,7 +15,7 @@ from haulbook.llm.packing import pack_sequences
 from haulbook.llm.personal_data import KINDS, with_personal_data
 from haulbook.llm.quality import fit_quality, with_quality
 from haulbook.llm.sharding import assign_shards
-from haulbook.llm.tokens import tokenizer_path, with_token_counts
+from haulbook.llm.tokens import TRAINING_TOKENIZER, tokenizer_path, with_token_counts
 from haulbook.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from haulbook.llm.training import is_held_out
 from haulbook.llm.urls import UrlRule, judge_urls, mine_block_rules, url_path, written_rule
@@ -44,7 +44,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None) -> DataFrame:
     """Documents packed by their token counts, with no source and no text twice in a sequence."""
-    counted = with_token_counts(docs.select("doc_id", "source", "text"), tokenizer or tokenizer_path())
+    counted = _with_training_tokens(docs.select("doc_id", "source", "text"), tokenizer)
     return pack_sequences(counted, capacity, F.col("n_tokens"), F.col("source"), F.xxhash64(whole_text()))
 
 
@@ -109,7 +109,7 @@ def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None)
 
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 24, tokenizer: str | None = None) -> DataFrame:
     """Each document's shard and slot. Equal texts stay together, and a row's size is its text's bytes plus 8."""
-    sized = with_token_counts(_texts(spark, folder), tokenizer or tokenizer_path()).select(
+    sized = _with_training_tokens(_texts(spark, folder), tokenizer).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
@@ -165,5 +165,9 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread_small(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def _with_training_tokens(docs: DataFrame, tokenizer: str | None) -> DataFrame:
+    return with_token_counts(docs, tokenizer or tokenizer_path(TRAINING_TOKENIZER))
+
+
 def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "labels").where(~is_held_out())

@@ -6,9 +6,12 @@ add up exactly. Equal pieces within an Arrow batch are encoded once.
 
 from __future__ import annotations
 
+import base64
 import os
+import string
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +21,21 @@ from pyspark.sql import DataFrame
 from haulbook.llm.batches import Measure, balanced_by_bytes, run_sums, utf8_bytes, with_measures
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# The same vocabulary as a rank file, which encodes several times faster and takes special strings for ordinary text.
+TRAINING_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 _ENCODE_BYTES = 2**16
 # The first UTF-8 bytes of all white space beyond ASCII, and of the mark that SentencePiece writes for a space.
 _TWO_BYTE_BLANK, _THREE_BYTE_BLANKS = 0xC2, (0xE1, 0xE3)
-_PROBE = " It's 12.5 km,\n\nof the   naïve\tone (in a day) - 中文 \n and  so on. "
+_PROBE = " It's 12.5 km,\n\nof the   naïve\tone (in a day) - 中文 \n and  so on, e.g. here!\n"
+# How byte-level BPE divides a text before it merges, which a rank file does not say. Long white space is taken 64
+# characters at a time, which matches the same and keeps the library's backtracking stack from overflowing.
+_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64}(?=\s\s))*\s+(?!\S)|\s+"""
+
+# Gives the number of tokens in each of some texts.
+Lengths = Callable[[list[str]], list[int]]
+# Gives the pieces of some texts, and the offsets that divide those among the texts.
+Split = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -33,19 +46,19 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
 def with_token_counts(docs: DataFrame, tokenizer: str, batch_bytes: int = 2**24) -> DataFrame:
     """``docs`` with ``n_tokens``, in place of any column of that name.
 
-    ``tokenizer`` is a ``.json`` file for the tokenizers library or a ``.model`` file for SentencePiece. Only the
+    ``tokenizer`` is a ``.json`` file for tokenizers, a ``.model`` for SentencePiece or a ``.tiktoken`` file. Only the
     application reads it. No begin or end token is added and nothing is truncated or padded; special strings inside a
     text count as the library counts them. A null or empty text has 0 tokens. Long texts are counted whole, though a
     stretch without white space is encoded in one piece. Repeated rows stay repeated, and no rows give no rows.
     """
     path = Path(tokenizer)
-    loaders = {".json": _from_tokenizers, ".model": _from_sentencepiece}
+    loaders = {".json": _from_tokenizers, ".model": _from_sentencepiece, ".tiktoken": _from_ranks}
     if path.suffix not in loaders:
-        raise ValueError(f"A tokenizer is a .json or a .model file, not {path.name}")
+        raise ValueError(f"A tokenizer file ends in one of {', '.join(loaders)}; {path.name} does not")
     load, content = loaders[path.suffix], path.read_bytes()
 
     def start() -> Measure:
-        counter = load(content).checked()
+        counter = load(content)
         return lambda texts: {"n_tokens": counter.count(texts)}
 
     return with_measures(docs, start, "n_tokens long", batch_bytes)
@@ -53,10 +66,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str, batch_bytes: int = 2**24)
 
 @dataclass(frozen=True)
 class _Counter:
-    """A library's batch encoder, and a rule that gives the pieces of texts and the offsets that divide those."""
+    """A library's batch encoder, and a way to cut texts that changes none of its counts."""
 
-    lengths: Callable[[list[str]], list[int]]
-    split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    lengths: Lengths
+    split: Split
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pieces, bounds = self.split(texts)
@@ -65,11 +78,11 @@ class _Counter:
         lengths = np.array([length for batch in batches for length in self.lengths(batch.to_pylist())], np.int64)
         return run_sums(lengths[distinct.indices.to_numpy()], bounds)
 
-    def checked(self) -> _Counter:
-        """This counter, or one that never cuts if the vocabulary shows tokens that span white space."""
-        if self.count(pa.array([_PROBE])).tolist() == self.lengths([_PROBE]):
-            return self
-        return replace(self, split=lambda texts: (texts, np.arange(len(texts) + 1)))
+
+def _safe_counter(lengths: Lengths, *splits: Split, probe: str = _PROBE) -> _Counter:
+    """The counter with the first of ``splits`` that keeps the count of ``probe``, or else one that never cuts."""
+    counters = (_Counter(lengths, split) for split in (*splits, lambda texts: (texts, np.arange(len(texts) + 1))))
+    return next(counter for counter in counters if counter.count(pa.array([probe])).tolist() == lengths([probe]))
 
 
 def _from_tokenizers(content: bytes) -> _Counter:
@@ -80,24 +93,40 @@ def _from_tokenizers(content: bytes) -> _Counter:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _Counter(
-        lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))), _split_after_words
+    special = " a ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return _safe_counter(
+        lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))),
+        partial(_split_after_words, marks="".join(set(string.punctuation) - set(special))),
+        _split_after_words,
+        probe=_PROBE + special + _PROBE,
     )
 
 
+def _from_ranks(content: bytes) -> _Counter:
+    from tiktoken import Encoding
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    encode = Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    split = partial(_split_after_words, marks=string.punctuation)
+    return _safe_counter(lambda texts: list(map(len, map(encode, texts))), split)
+
+
 def _from_sentencepiece(content: bytes) -> _Counter:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=content)
-    return _Counter(lambda texts: list(map(len, processor.encode(texts, num_threads=1))), _split_on_lone_spaces)
+    return _safe_counter(lambda texts: list(map(len, processor.encode(texts, num_threads=1))), _split_on_lone_spaces)
 
 
-def _split_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut wherever ASCII white space follows a character that is not white space."""
+def _split_after_words(texts: pa.Array, marks: str = "") -> tuple[pa.Array, np.ndarray]:
+    """Cut where ASCII white space follows anything but white space, and where one of ``marks`` follows a letter."""
     data, bounds = utf8_bytes(texts)
     is_space = (data == 32) | ((data >= 9) & (data <= 13))
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = is_space[1:] & ~_may_be_blank(data)[:-1]
+    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    word_ends = np.flatnonzero(is_letter[:-1] & ~(is_letter | is_space)[1:]) + 1
+    starts[word_ends] = np.isin(data[word_ends], list(marks.encode()))
     return _pieces(data, bounds, starts)
 
 
