@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulbook.llm.batches import with_measures
 from haulbook.llm.disguises import IDENTIFIER_CUE, Transducer, Undisguised, standard_chain
@@ -52,10 +53,11 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
-def redact_personal_data(docs: DataFrame) -> DataFrame:
+def redact_personal_data(docs: DataFrame, length_column: str | None = None) -> DataFrame:
     """``docs`` with each span of `with_personal_data` replaced in ``text`` by a tag such as ``[EMAIL]``.
 
-    Overlapping spans become one tag, that of the first. A null text stays null, and no other column changes.
+    Overlapping spans become one tag, that of the first. A null text stays null. No other column changes, but for
+    ``length_column``, which takes the new number of characters in the rows that were redacted.
     """
     chain = standard_chain()
 
@@ -63,9 +65,11 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         found = enumerate(_spans_of_batch(texts, chain))
         return {"redacted": [_redacted(texts[row].as_py(), spans) if spans else None for row, spans in found]}
 
-    changed = with_measures(docs.selectExpr("struct(*) AS row", "text"), lambda: redact, "redacted string")
-    changed = changed.selectExpr("row", "coalesce(redacted, text) AS text")
-    return changed.select(changed.row.withField("text", changed.text).alias("row")).select("row.*")
+    searched = with_measures(docs.select(F.struct("*").alias("row"), "text"), lambda: redact, "redacted string")
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("redacted").cast(docs.schema[length_column].dataType))
+    return searched.select(F.nvl2("redacted", changed, "row").alias("row")).select("row.*")
 
 
 def find_spans(text: str, chain: list[Transducer]) -> list[Span]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,10 +28,13 @@ TRAINING_TOKENIZER = "byte_bpe_50k.tiktoken"
 _ENCODE_BYTES = 2**16
 # The first UTF-8 bytes of all white space beyond ASCII, and of the mark that SentencePiece writes for a space.
 _TWO_BYTE_BLANK, _THREE_BYTE_BLANKS = 0xC2, (0xE1, 0xE3)
-_PROBE = " It's 12.5 km,\n\nof the   naïve\tone (in a day) - 中文 \n and  so on, e.g. here!\n"
+# An ideographic comma or full stop after a character from U+5000 to U+9FFF, in UTF-8.
+_STOP_AFTER_IDEOGRAPH = re.compile(rb"\xe3\x80[\x81\x82](?<=[\xe5-\xe9].....)")
+_MARKS = string.punctuation + string.digits
+_PROBE = " It's 12.5 km,\n\nof the   naïve\tone (in a day) - 中文。 \n and  so on, e.g. mp3 here!\n"
 # How byte-level BPE divides a text before it merges, which a rank file does not say. Long white space is taken 64
 # characters at a time, which matches the same and keeps the library's backtracking stack from overflowing.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64}(?=\s\s))*\s+(?!\S)|\s+"""
+_RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64}(?=\s\s))*\s+(?!\S)|\s+"
 
 # Gives the number of tokens in each of some texts.
 Lengths = Callable[[list[str]], list[int]]
@@ -49,7 +53,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, batch_bytes: int = 2**24)
     ``tokenizer`` is a ``.json`` file for tokenizers, a ``.model`` for SentencePiece or a ``.tiktoken`` file. Only the
     application reads it. No begin or end token is added and nothing is truncated or padded; special strings inside a
     text count as the library counts them. A null or empty text has 0 tokens. Long texts are counted whole, though a
-    stretch without white space is encoded in one piece. Repeated rows stay repeated, and no rows give no rows.
+    single word is always encoded in one piece. Repeated rows stay repeated, and no rows give no rows.
     """
     path = Path(tokenizer)
     loaders = {".json": _from_tokenizers, ".model": _from_sentencepiece, ".tiktoken": _from_ranks}
@@ -96,7 +100,7 @@ def _from_tokenizers(content: bytes) -> _Counter:
     special = " a ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     return _safe_counter(
         lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))),
-        partial(_split_after_words, marks="".join(set(string.punctuation) - set(special))),
+        partial(_split_after_words, marks="".join(set(_MARKS) - set(special))),
         _split_after_words,
         probe=_PROBE + special + _PROBE,
     )
@@ -107,7 +111,7 @@ def _from_ranks(content: bytes) -> _Counter:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encode = Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    split = partial(_split_after_words, marks=string.punctuation)
+    split = partial(_split_after_words, marks=_MARKS)
     return _safe_counter(lambda texts: list(map(len, map(encode, texts))), split)
 
 
@@ -119,7 +123,11 @@ def _from_sentencepiece(content: bytes) -> _Counter:
 
 
 def _split_after_words(texts: pa.Array, marks: str = "") -> tuple[pa.Array, np.ndarray]:
-    """Cut where ASCII white space follows anything but white space, and where one of ``marks`` follows a letter."""
+    """Cut where ASCII white space follows anything but white space.
+
+    With ``marks``, also cut where one of them follows a letter and where a stop follows an ideograph, which divides
+    texts that have no spaces.
+    """
     data, bounds = utf8_bytes(texts)
     is_space = (data == 32) | ((data >= 9) & (data <= 13))
     starts = np.zeros(len(data) + 1, bool)
@@ -127,6 +135,8 @@ def _split_after_words(texts: pa.Array, marks: str = "") -> tuple[pa.Array, np.n
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
     word_ends = np.flatnonzero(is_letter[:-1] & ~(is_letter | is_space)[1:]) + 1
     starts[word_ends] = np.isin(data[word_ends], list(marks.encode()))
+    if marks:
+        starts[[stop.start() for stop in _STOP_AFTER_IDEOGRAPH.finditer(data)]] = True
     return _pieces(data, bounds, starts)
 
 

@@ -13,7 +13,8 @@ from haulbook.llm.batches import balanced_by_bytes
 from haulbook.llm.tokens import DEFAULT_TOKENIZER, TRAINING_TOKENIZER, tokenizer_path, with_token_counts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [*"ab1.'é中 \n\t\r\x1c\x85\xa0   ", "'s", "<|endoftext|>", "<s>", "the", *map(chr, (0x301, 0x2581, 0x3000))]
+FRAGMENTS = [*"ab1.'é中 \n\t\r\x1c\x85\xa0   ", "'s", "<|endoftext|>", "<s>", "the", "文", "。"]
+FRAGMENTS += map(chr, (0x301, 0x2581, 0x3000))
 
 
 def whole_counts(path, texts):
