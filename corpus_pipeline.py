@@ -8,7 +8,6 @@ folder of input tables, and all but the last return the columns that they were g
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulbook.llm.decontamination import without_contaminated
 from haulbook.llm.jaccard import without_near_duplicates
@@ -35,8 +34,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Every row stays, and one without a text as it is."""
-    return redact_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace personal data by tags and count ``n_chars`` anew. Other rows, null and empty ones too, are unchanged."""
+    return redact_personal_data(spread_small(docs), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
