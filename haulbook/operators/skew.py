@@ -99,7 +99,8 @@ def distinct_in_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     heavy = heavy_group_test(rows, keys)
     if heavy is None:
         return rows.repartition(*keys).distinct()
-    return rows.where(~heavy).repartition(*keys).distinct().unionByName(rows.where(heavy).distinct())
+    salted = rows.withColumn("_salt", F.when(heavy, F.hash(*rows.columns)))
+    return salted.repartition(*keys, "_salt").distinct().drop("_salt")
 
 
 def join_skewed(

@@ -116,27 +116,29 @@ def rest_lookup(spark: SparkSession, folder: str, run_date: date = RUN_DATE) ->
     return materialize(answers.select(*ATTEMPT_KEY, "http_status", "body"), "answers")
 
 
-def _unwrapped(spark: SparkSession, folder: str) -> DataFrame:
-    answered = read_log(spark, folder).where("http_status = 200")
-    return responses.unwrap(spread_small(responses.once_per_attempt(answered, "http_status", "body")))
+def _read_from_answers(spark: SparkSession, folder: str, **values: str) -> DataFrame:
+    """SQL ``values`` of each unwrapped answer. Repeats are dropped afterwards, so that no body is shuffled for it."""
+    unwrapped = responses.unwrap(spread_small(read_log(spark, folder).where("http_status = 200")))
+    read = unwrapped.selectExpr(*ATTEMPT_KEY, *(f"{value} AS {name}" for name, value in values.items()))
+    return responses.once_per_attempt(read, *values)
 
 
 def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """For each answer with status 200: the shape of its JSON, and the length of its record list, if any."""
     length = f"array_size({responses.record_list('VARIANT')})"
-    return _unwrapped(spark, folder).selectExpr(*ATTEMPT_KEY, "shape", f"{length} AS list_length")
+    return _read_from_answers(spark, folder, shape="shape", list_length=length)
 
 
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every element of every record list, with its position and JSON type."""
-    exploded = f"posexplode({responses.record_list('VARIANT')}) AS (pos, element)"
-    elements = _unwrapped(spark, folder).selectExpr(*ATTEMPT_KEY, exploded)
-    kind = payload.json_type(payload.json_text("element"))
-    return elements.selectExpr(*ATTEMPT_KEY, "pos", f"{kind} AS json_type")
+    kinds = f"transform({responses.record_list('VARIANT')}, item -> {payload.json_type(payload.json_text('item'))})"
+    answers = _read_from_answers(spark, folder, kinds=kinds)
+    return answers.selectExpr(*ATTEMPT_KEY, "posexplode(kinds) AS (pos, json_type)")
 
 
 def _objects(spark: SparkSession, folder: str, items: str) -> DataFrame:
-    exploded = _unwrapped(spark, folder).selectExpr(*ATTEMPT_KEY, f"posexplode({items}) AS (pos, item)")
+    answers = _read_from_answers(spark, folder, items=items)
+    exploded = answers.selectExpr(*ATTEMPT_KEY, "posexplode(items) AS (pos, item)")
     return exploded.where("item IS NOT NULL").select(*ATTEMPT_KEY, "pos", "item.*")
 
 

@@ -59,7 +59,7 @@ def test_a_heavy_tie_shares_a_rank_across_slices(settings, skewed):
     tied = skewed.withColumn("value", F.greatest("value", F.lit(0)))
     groups = OrderedGroups.of(tied, ["key"], [F.desc("value"), "id"])
     assert groups.heavy.where("value = 0").select(SLICE).distinct().count() > 2
-    rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))).cast("long")
     assert_same_rows(groups.with_rank("rank", shared_by="value").rows(), tied.withColumn("rank", rank))
 
 
