@@ -1,3 +1,3 @@
 """Haulbook keeps a haulier's daily vehicle telemetry history current and reports on it, with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
