@@ -7,8 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# The folders that this process made. It removes no others.
-_OWN_FOLDERS: set[str] = set()
+# The files and folders that this process made. It removes no others.
+_OWN_PATHS: set[str] = set()
 
 
 class Folder:
@@ -56,19 +56,22 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            return False
+        _OWN_PATHS.add(target.toString())
+        return True
 
     def claim(self, name: str) -> str:
         """The path of a folder that does not exist yet and that the caller is about to make."""
         path = self._child(name)
         if self._system.exists(path):
             raise FileExistsError(path.toString())
-        _OWN_FOLDERS.add(path.toString())
+        _OWN_PATHS.add(path.toString())
         return path.toString()
 
     def remove_if_own(self, name: str) -> None:
-        """Remove a folder if this process made it through `claim`. Any other is left alone."""
-        if self._child(name).toString() in _OWN_FOLDERS:
+        """Remove what this process made through `claim` or `publish_text`. Anything else is left alone."""
+        if self._child(name).toString() in _OWN_PATHS:
             self._system.delete(self._child(name), True)
 
     def finish_moves(self, moves: Sequence[tuple[str, str]]) -> None:

@@ -33,18 +33,25 @@ _FOREIGN_WRITE = "00000000-foreign"
 class PlainTable(PartitionedTable):
     """A table whose folder shows exactly its rows. Read it again after a write, as replaced files have moved."""
 
-    def files(self, partitions: Iterable[Partition] | None = None, since: int = -1) -> list[str]:
-        """The data files of the given partitions, or of all, that were written after version ``since``."""
+    def files(self, partitions: Iterable[Partition] | None = None, since: int = 0) -> list[str]:
+        """The data files of the given partitions, or of all.
+
+        With ``since``, only those written after that version, and not those that merely merged earlier ones.
+        """
         folders = [self._any_partition] if partitions is None else dict.fromkeys(map(self._name_of, partitions))
-        names = (name for folder in folders for name in self._folder.find(f"{folder}/*.parquet"))
-        return [name for name in names if int(_write_of(name)[:8]) > since]
+        versions = ",".join(f"{version:08d}" for version in range(since + 1, self.commit.version + 1) if since)
+        pattern = f"{{{versions}}}-????????-part-*.parquet" if since else "*.parquet"
+        return [name for folder in folders for name in self._folder.find(f"{folder}/{pattern}")]
 
     def hidden_files(self) -> list[str]:
         """The data files that are out of sight: replaced ones, and those of writes that were never committed."""
         return self._folder.find(f"{WRITES}/*/{self._any_partition}/*.parquet")
 
     def partitions(self, since: int = 0) -> list[Partition]:
-        return list(dict.fromkeys(self.partition_of(name) for name in self.files(since=since or -1)))
+        if since:
+            return list(dict.fromkeys(map(self.partition_of, self.files(since=since))))
+        folders = self._folder.find(self._any_partition)
+        return [self._partition_named(name) for name in folders if self._folder.find_last(f"{name}/*.parquet")]
 
     def fingerprints(self) -> dict[Partition, int]:
         """For each partition, a number that changes whenever a file of it comes or goes."""
@@ -82,13 +89,13 @@ class PlainTable(PartitionedTable):
         brought = set(map(self.partition_of, added))
         replaced = brought if partitions is None else set(partitions)
         self._refuse_strays(name.rpartition("/")[0] for name in self.files(brought - replaced))
-        self._exchange(self.files(replaced), write, added, {})
+        self._exchange(self.files(replaced), write, added)
 
     def replace_files(
         self, files: Sequence[str], rows: DataFrame, rows_per_file: int = 0, followed: Mapping[str, int] | None = None
     ) -> None:
         """Put ``rows`` in the place of ``files``, and note in the same commit how far some sources are ``followed``."""
-        self._exchange(files, *self._stage(rows, rows_per_file), followed or {})
+        self._exchange(files, *self._stage(rows, rows_per_file), followed)
 
     def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
         """Merge each partition's small files, and remove the hidden ones that this application wrote itself.
@@ -98,7 +105,8 @@ class PlainTable(PartitionedTable):
         """
         while merges := self._merges(file_bytes):
             merged = (self.read_files(files).repartition(count) for files, count in merges)
-            self.replace_files([name for files, _ in merges for name in files], reduce(DataFrame.union, merged))
+            write, added = self._stage(reduce(DataFrame.union, merged))
+            self._exchange([name for files, _ in merges for name in files], write, added, mark="merged-")
         if self._folder.find(f"{WRITES}/write={self.commit.version + 1:08d}-*"):
             # Taking this version makes sure that a write which seems to have stopped can never be committed.
             self._publish(self.commit.next())
@@ -115,17 +123,24 @@ class PlainTable(PartitionedTable):
         merges = ((list(sizes), max(ceil(sum(sizes.values()) / file_bytes), 1)) for sizes in small.values())
         return [(files, count) for files, count in merges if count < len(files)]
 
-    def _stage(self, rows: DataFrame, rows_per_file: int) -> tuple[str, list[str]]:
+    def _stage(self, rows: DataFrame, rows_per_file: int = 0) -> tuple[str, list[str]]:
         write = self._write(rows, rows_per_file)
         return write, self._folder.find(f"{WRITES}/{write}/{self._any_partition}/*.parquet")
 
-    def _exchange(self, replaced: Sequence[str], write: str, added: Sequence[str], followed: Mapping[str, int]) -> None:
+    def _exchange(
+        self,
+        replaced: Sequence[str],
+        write: str,
+        added: Sequence[str],
+        followed: Mapping[str, int] | None = None,
+        mark: str = "",
+    ) -> None:
         moves = [(name, f"{WRITES}/write={_write_of(name)}/{name}") for name in replaced]
         for name in added:
             folder, _, file = name.removeprefix(f"{WRITES}/{write}/").rpartition("/")
-            moves.append((name, f"{folder}/{write.removeprefix('write=')}-{file}"))
+            moves.append((name, f"{folder}/{write.removeprefix('write=')}-{mark}{file}"))
         if moves or followed:
-            self._publish(self.commit.next(moves=moves, followed={**self.commit.followed, **followed}))
+            self._publish(self.commit.next(moves=moves, followed={**self.commit.followed, **(followed or {})}))
             self._folder.finish_moves(moves)
         self._folder.remove_if_own(f"{WRITES}/{write}")
 

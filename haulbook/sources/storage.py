@@ -161,10 +161,6 @@ class StoredTable(PartitionedTable):
         ]
         return self._scan(f"{self.path}/{WRITES}", folders, struct(self.schema, write=STRING))
 
-    def identity(self) -> str:
-        """A name that a table which is only appended to keeps wherever it is moved: that of its first write."""
-        return min((writes[0] for writes in self.commit.writes.values()), default="")
-
     def append(self, rows: DataFrame) -> None:
         write, names = self._stage(rows)
         added = {name: [*self.commit.writes.get(name, ()), write] for name in names}

@@ -15,13 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from haulbook.operators.skew import is_small, without_known
-from haulbook.sources.storage import Partition, PartitionedTable, StoredTable
+from haulbook.sources.plain import PlainTable
+from haulbook.sources.storage import Partition, StoredTable
 
+# A stream merges the small files of its ledgers after this many micro-batches.
+BATCHES_PER_COMPACTION = 50
 
-def append_unseen(ledger: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> None:
+
+def append_unseen(ledger: PlainTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Add the rows whose ``key`` the ledger lacks, once each. Rows with the same key must be copies of each other."""
     unseen = rows.select(*ledger.schema.names).distinct()
-    if ledger.partitions():
+    if ledger.commit.version:
         unseen = without_known(unseen, ledger.read(ledger.count_by_partition(rows)), key)
     # A small batch would otherwise make a tiny file per task and day; a large one is not worth shuffling again.
     ledger.append(ledger.clustered(unseen) if is_small(rows) else unseen)
@@ -35,11 +39,17 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.ledgers: list[PlainTable] = []
 
     def table(self, name: str, schema: StructType, *partition_by: str) -> StoredTable:
         """One of the job's own tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
+    def new_ledger(self, name: str, schema: StructType, *partition_by: str) -> PlainTable:
+        """One of the job's tables that is only appended to, and so needs compacting now and then."""
+        self.ledgers.append(PlainTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self.ledgers[-1]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream itself."""
         return stream
@@ -60,7 +70,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/{checkpoint}")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._take_batch)
             .start()
         )
 
@@ -69,6 +79,12 @@ class StreamJob(ABC):
         self.start(stream, checkpoint=checkpoint).awaitTermination()
         return self.result()
 
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for ledger in self.ledgers:
+                ledger.compact()
+
 
 class SummaryStream(StreamJob):
     """A stream whose rows, identified by ``key``, go into ``ledger`` and from there into mergeable ``summaries``.
@@ -77,7 +93,7 @@ class SummaryStream(StreamJob):
     """
 
     key: Sequence[str]
-    ledger: StoredTable
+    ledger: PlainTable
     summaries: StoredTable
 
     def affected(self, new_rows: DataFrame) -> list[Partition]:

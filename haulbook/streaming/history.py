@@ -11,6 +11,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Collection
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class HistoryStream(StreamJob):
         super().__init__(spark, folder)
         self.history = StoredHistory(spark, history_path)
         changes = struct(_DAY, self.remembered, kept=_KEPT, updated=_UPDATED, turn=INT)
-        self.journal = self.table("journal", changes, *MONTH)
+        self.journal = self.new_ledger("journal", changes, *MONTH)
 
     @abstractmethod
     def changes(self, matched: DataFrame) -> DataFrame:
@@ -75,8 +76,10 @@ class HistoryStream(StreamJob):
         stored = stored.selectExpr(*HISTORY_KEY, f"{KEPT} AS stored_kept", f"{UPDATED} AS stored_updated")
         earlier = journal.groupBy(*HISTORY_KEY).agg(F.max_by(F.struct("*"), "turn").alias("earlier"))
         changes = self.changes(writes.join(stored, list(HISTORY_KEY), "left").join(earlier, list(HISTORY_KEY), "left"))
-        turn = F.lit(self.journal.commit.version)
-        self.journal.append(changes.withColumns({"turn": turn, **month_of("record_date")}))
+        changes = changes.withColumns({"turn": F.lit(self.journal.commit.version), **month_of("record_date")})
+        # The history knows a journal by a number that stays with it wherever its folder is moved.
+        identity = {} if self.journal.reflects("identity") else {"identity": uuid4().int}
+        self.journal.replace_files([], changes, followed=identity)
         self._catch_up()
 
     def result(self) -> DataFrame:
@@ -86,7 +89,7 @@ class HistoryStream(StreamJob):
     def _catch_up(self) -> None:
         """Have the history take in the journal's last batch, unless it has."""
         self.history.reopen()
-        name, latest = self.journal.identity(), self.journal.commit.version
+        name, latest = f"journal {self.journal.reflects('identity')}", self.journal.commit.version
         if latest > self.history.reflects(name):
             self.history.patch(self.journal.read(since=latest - 1), {name: latest})
 
@@ -148,8 +151,9 @@ class ResponseSync(HistoryStream):
         self.source_tag = source_tag
         self.fleet_rules = fleet_rules
         self.response_rules = response_rules
-        self.answered = self.table("answered_days", _ANSWERED_DAYS, "run_date", *MONTH)
+        self.answered = self.new_ledger("answered_days", _ANSWERED_DAYS, "run_date", *MONTH)
         self.rejected = rejected_responses(self.spark, folder)
+        self.ledgers.append(self.rejected)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return counted_attempts(stream, self.response_rules).select(*ATTEMPT_KEY, "http_status", "body")

@@ -23,8 +23,9 @@ class ReadingIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.accepted = self.table("accepted", struct(READINGS, received_date=DATE), "received_date")
-        self.quarantine = self.table("quarantine", struct(READINGS, received_date=DATE, route=STRING), "received_date")
+        received = struct(READINGS, received_date=DATE)
+        self.accepted = self.new_ledger("accepted", received, "received_date")
+        self.quarantine = self.new_ledger("quarantine", struct(received, route=STRING), "received_date")
 
     def apply(self, batch: DataFrame) -> None:
         routed = batch.withColumns({"route": ops.route(), "received_date": F.expr("date(received_at)")})
@@ -50,7 +51,7 @@ class DailyRollup(SummaryStream):
     def __init__(self, fleet: DataFrame, folder: str):
         super().__init__(fleet.sparkSession, folder)
         self.groups = materialize(fleet.select("plate", "vehicle_group"), "fleet")
-        self.ledger = self.table("readings", _LEDGER, "record_date")
+        self.ledger = self.new_ledger("readings", _LEDGER, "record_date")
         self.summaries = self.table("days", struct(ops.SUMMARY, plate=STRING, record_date=DATE), "record_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ class TripSessions(SummaryStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = self.table("readings", _LEDGER, "record_date")
+        self.ledger = self.new_ledger("readings", _LEDGER, "record_date")
         trips = struct(ops.SUMMARY, plate=STRING, first_day=DATE, last_day=DATE)
         self.summaries = self.table("trips", trips, "first_day", "last_day")
 

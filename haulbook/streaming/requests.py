@@ -43,7 +43,7 @@ class RequestHealth(SummaryStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = self.table("requests", _LEDGER, "run_date")
+        self.ledger = self.new_ledger("requests", _LEDGER, "run_date")
         self.summaries = self.table("windows", struct(_WINDOW, **dict.fromkeys(_SUMS, LONG)), "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def test_compacting_again_changes_nothing_and_writers_carry_on(spark, writers):
 
 
 def test_files_of_earlier_applications_are_hidden_and_listed_but_not_removed(writers, monkeypatch):
-    monkeypatch.setattr(files, "_OWN_FOLDERS", set())
+    monkeypatch.setattr(files, "_OWN_PATHS", set())
     writers.save(write("A", "2024-01-05", 7.0))
     _, unused = writers.history().compact()
     assert values(pq.read_table(unused), "distance_km") == [100.0] and writers.as_outsider() == [("A", 5, 7.0)]

@@ -11,6 +11,7 @@ from haulbook.jobs.sync import rejected_responses
 from haulbook.plans import history_sql, streams, streams_sql, sync_sql
 from haulbook.sources.storage import PartitionedTable
 from haulbook.sources.tables import stream_table
+from haulbook.streaming import batches
 from haulbook.streaming.readings import ReadingIntake, TripSessions
 from tests.crafted import days_body, fact, random_tables, registry, response
 from tests.support import arrow_table, assert_same_rows, at, day, query_tables, values, write_tables
@@ -44,6 +45,7 @@ class Feed:
 
 @pytest.mark.parametrize("plan", STREAMS, ids=lambda plan: plan.__name__)
 def test_shuffled_batches_with_a_stop_after_every_commit(spark, crafted, tmp_path, monkeypatch, plan):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     streamed, sql = STREAMS[plan]
     tables = random_tables(seed=1)
     rows = tables.pop(streamed)
@@ -122,6 +124,16 @@ def test_a_late_reading_joins_two_trips_across_midnight_and_leaves_other_days_al
     assert job.summaries.partitions(since=2) == [("2024-01-04", "2024-01-05")]
 
 
+def test_a_stream_merges_the_files_of_its_ledger_and_counts_no_row_twice_for_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 3)
+    feed = Feed(tmp_path, "tracker_readings")
+    for number in range(4):
+        feed.land([reading(number, f"2024-01-05 10:0{number}"), reading(0, "2024-01-05 10:00")])
+    job = TripSessions(spark, feed.output)
+    assert values(job.drain(stream_table(spark, feed.folder, "tracker_readings", files_per_batch=1)), "readings") == [4]
+    assert len(job.ledger.files()) == 2 and job.ledger.hidden_files() == []
+
+
 def test_a_running_intake_stores_whole_readings_as_they_land(spark, tmp_path):
     feed = Feed(tmp_path, "tracker_readings")
     job = ReadingIntake(spark, feed.output)
