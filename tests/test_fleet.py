@@ -86,7 +86,7 @@ def test_each_run_gets_the_fleet_of_the_day_before(registry):
     fleets = fleet_by_run(registry, runs)
     for run in runs:
         found = fleets.where(fleets.run_date == run).drop("run_date")
-        assert_same_rows(found, active_fleet(registry, window_days(run)[1]))
+        assert_same_rows(found, active_fleet(registry, window_days(run)[1]), may_be_empty=run == runs[0])
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from tests.support import SPLIT_EARLY, assert_same_rows, at, frame, query_tables
 def filter_one_by_one(folder):
     ordered = f"FROM ({USABLE_READINGS}) WHERE odometer_m IS NOT NULL ORDER BY reading_ts, reading_id"
     anchors, failures, days = {}, Counter(), defaultdict(Counter)
-    for reading in query_tables(folder, ordered):
+    for reading in query_tables(folder, ordered).to_pylist():
         plate = reading["plate"]
         tally = days[plate, reading["reading_ts"].date()]
         anchor = anchors.get(plate, reading)
