@@ -24,8 +24,8 @@ _LOOK_ALIKES = (
     ("αβεικνορτυχ", "abeikvoptux"),
     ("‐‑‒–−·•。", "-----..."),
 )
-# The soft hyphen, the zero-width characters and the direction marks.
-_INVISIBLE = "­​-‏⁠﻿"
+# Characters that take no room, as the inside of a character class.
+_INVISIBLE = "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
 # A bare "at" is an everyday word, so it counts only before a domain with one of these endings.
 _DOMAIN_ENDINGS = "au biz br ca cn co com de edu es eu fr gov info io jp net nl org pt ru uk"
 

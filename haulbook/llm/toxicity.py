@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import bounds_of, run_positions, run_sums, with_measures
+from haulbook.llm.batches import run_positions, run_sums, with_measures
 from haulbook.llm.gru import Pass, initial_weights
 from haulbook.llm.training import Adam, Sample, Weights, labelled_sample, log_odds, sigmoid
 from haulbook.llm.words import Words, character_ngrams

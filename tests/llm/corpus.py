@@ -11,7 +11,7 @@ SCHEMAS = {
     "benchmark": {"item_id": "int64", "text": "string"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
 }
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "one", "Ünï \U0001f69a 中文　\x00 İẞ ΣΑΣ", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "one", "Ünï \U0001f69a 中文\N{EM SPACE}\x00 İẞ ΣΑΣ", "x" * 70_000]
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu é ñ".split()
 
