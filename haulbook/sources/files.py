@@ -20,12 +20,12 @@ class Folder:
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._root):
-            raise FileExistsError(self._root.toString())
-        self._system.mkdirs(self._root)
-        self._system.deleteOnExit(self._root)
+    def create_temporary(self, name: str) -> str:
+        """Create a folder, which must be new, and have it removed when the application ends. Returns its path."""
+        path = self.claim(name)
+        self._system.mkdirs(self._child(name))
+        self._system.deleteOnExit(self._child(name))
+        return path
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""

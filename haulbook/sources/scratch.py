@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.files import Folder
 
+# The scratch folders made so far inside `materialize_alone`.
+_INTERMEDIATE: ContextVar[list[str]] = ContextVar("intermediate")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -26,9 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/haulbook-{label}-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    name = f"haulbook-{label}-{uuid4().hex}"
+    _INTERMEDIATE.get([]).append(name)
+    return Folder(spark, shared_folder(spark)).create_temporary(name)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -39,6 +43,20 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what ``build`` returns, and then free the scratch folders that it made on the way."""
+    names: list[str] = []
+    outer = _INTERMEDIATE.set(names)
+    try:
+        rows = build()
+    finally:
+        _INTERMEDIATE.reset(outer)
+    result, shared = materialize(rows, label), Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    for name in names:
+        shared.remove_if_own(name)
+    return result
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """`materialize` for the length of the block, so that a stream does not fill scratch batch by batch."""

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
 from haulbook.schemas import INT, STRING, struct
 from haulbook.sources.plain import PlainTable
-from haulbook.sources.scratch import materialize, shared_folder
+from haulbook.sources.scratch import materialize, materialize_alone, shared_folder
 from haulbook.sources.storage import ConcurrentWriteError, StoredTable, superseded_paths
 from tests.support import values
 
@@ -122,6 +123,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_only_the_steps_on_the_way_to_a_result_are_freed(rows):
+    earlier, steps = materialize(rows((1, "a")), "test"), []
+    result = materialize_alone(lambda: steps.append(materialize(earlier, "test")) or steps[0], "test")
+    assert values(result, "name") == values(earlier, "name") == ["a"]
+    assert not any(Path(urlsplit(file).path).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)
