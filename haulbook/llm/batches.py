@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Both the JVM and the worker hold several batches of text at a time, outside the executor's heap.
+ARROW_BATCH_BYTES = 2**23
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Takes texts and gives named columns with one value per text.
 Measure = Callable[[pa.Array], Mapping[str, ArrayLike]]
 
@@ -26,8 +30,11 @@ def whole_text(column: str = "text") -> Column:
 def with_measures(docs: DataFrame, start: Callable[[], Measure], columns: str, batch_bytes: int = 2**21) -> DataFrame:
     """``docs`` with the ``columns`` (in DDL) measured on each text. They replace any columns of the same names.
 
-    ``start`` is called once per task, to load what the measure needs. Nothing is shuffled.
+    ``start`` is called once per task, to load what the measure needs. Nothing is shuffled. A session that has not
+    chosen a size for Arrow batches gets `ARROW_BATCH_BYTES`.
     """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
@@ -36,6 +43,7 @@ def with_measures(docs: DataFrame, start: Callable[[], Measure], columns: str, b
         for batch in batches:
             for found in map(measure, balanced_by_bytes(batch, batch_bytes)):
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
+        pa.default_memory_pool().release_unused()
 
     measured = F.arrow_udf(measure_all, schema)(whole_text())
     # Behind a generator, the function runs once even if a later filter names its columns.

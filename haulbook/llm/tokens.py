@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from haulbook.llm.batches import Measure, balanced_by_bytes, run_sums, utf8_bytes, with_measures
+from haulbook.llm.batches import ARROW_BATCH_BYTES, Measure, balanced_by_bytes, run_sums, utf8_bytes, with_measures
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The same vocabulary as a rank file, which encodes several times faster and takes special strings for ordinary text.
@@ -47,7 +47,7 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def with_token_counts(docs: DataFrame, tokenizer: str, batch_bytes: int = 2**24) -> DataFrame:
+def with_token_counts(docs: DataFrame, tokenizer: str, batch_bytes: int = 2 * ARROW_BATCH_BYTES) -> DataFrame:
     """``docs`` with ``n_tokens``, in place of any column of that name.
 
     ``tokenizer`` is a ``.json`` file for tokenizers, a ``.model`` for SentencePiece or a ``.tiktoken`` file. Only the
