@@ -122,7 +122,7 @@ def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     flags = bytearray(len(nodes))
     wanted = np.frombuffer(flags, bool)
     for query, size in enumerate(sizes[:-1].tolist()):
-        wanted[:] = sizes * above <= size * below
+        wanted[:] = np.minimum(index.shared, index.shared[query]) * (above + below) >= above * (size + sizes)
         wanted[: query + 1] = False
         if two_blocks:
             wanted &= blocks != blocks[query]

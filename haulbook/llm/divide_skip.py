@@ -15,7 +15,7 @@ from itertools import islice
 
 import numpy as np
 
-from haulbook.llm.batches import bounds_of
+from haulbook.llm.batches import bounds_of, run_sums
 
 # The paper's coefficient. It is low here because a probe is vectorised and a step of the heap is not.
 _MU = 0.002
@@ -32,6 +32,8 @@ class InvertedIndex:
         # All lists lie end to end in one sorted array of list number * count + set number.
         self._postings = np.sort(self._lists * self._count + np.repeat(np.arange(self._count), np.diff(bounds)))
         self._members = memoryview(self._postings % self._count)
+        # How many of each set's elements another set has too. No overlap of that set can be larger.
+        self.shared = run_sums((self._lengths > 1).astype(np.int64)[self._lists], bounds)
 
     def search(self, query: int, threshold: int, wanted: bytearray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the ``wanted`` sets that share at least ``threshold`` elements with ``query``, and how many.

@@ -28,7 +28,7 @@ from haulbook.llm.batches import bounds_of, with_measures
 from haulbook.llm.cells import BlockSize, CellSearch
 from haulbook.llm.words import Words, ngram_hashes
 from haulbook.operators.skew import join_lookup
-from haulbook.sources.scratch import materialize
+from haulbook.sources.scratch import materialize, materialize_alone
 
 _SET_COLUMNS = "n_shingles long, fingerprint binary, shingles array<long>"
 # The screen counts this many times the share of a set that a partner may lack.
@@ -57,27 +57,7 @@ def jaccard_groups(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and a shingle has at least one word")
     with _shuffles_released(docs.sparkSession):
-        screened = _with_sets(docs.select("doc_id", "text"), shingle_words, min(_SCREEN_MARGIN * (1 - threshold), 1))
-        rows = materialize(screened.withColumn("node", F.monotonically_increasing_id()), "shingle-screen")
-        can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-        nodes = rows.where(can_link).groupBy("fingerprint", "n_shingles")
-        nodes = nodes.agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        nodes = materialize(nodes, "shingle-sets")
-
-        suspects = materialize(_screen(rows, nodes, threshold), "suspects")
-        sets = materialize(_shared_shingles(docs, suspects, shingle_words, threshold), "shared-shingles")
-        search = CellSearch(sets, _cells(sets, threshold), threshold, block)
-        roots, links = search.count_links() if count_links else (search.connect(), None)
-
-        rooted = join_lookup(nodes, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        groups = join_lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
-        groups = groups.select("fingerprint", "component_id", "node", "copies")
-        result = join_lookup(rows.select("doc_id", "n_shingles", "fingerprint"), groups, "fingerprint", "left")
-    columns = {"component_id": F.when(can_link, F.col("component_id")).otherwise(F.col("doc_id"))}
-    if count_links:
-        result = join_lookup(result, links, "node", "left")
-        columns["n_links"] = F.when(can_link, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
-    return result.withColumns(columns).select("doc_id", "n_shingles", *columns)
+        return materialize_alone(partial(_join, docs, shingle_words, threshold, count_links, block), "jaccard-groups")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -107,6 +87,30 @@ def shingle_sets(texts: pa.Array, shingle_words: int, share: Fraction) -> dict[s
     return {"n_shingles": sizes, "fingerprint": fingerprints, "shingles": lowest}
 
 
+def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, count_links: bool, block: BlockSize) -> DataFrame:
+    screened = _with_sets(docs.select("doc_id", "text"), shingle_words, min(_SCREEN_MARGIN * (1 - threshold), 1))
+    rows = materialize(screened.withColumn("node", F.monotonically_increasing_id()), "shingle-screen")
+    can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    nodes = rows.where(can_link).groupBy("fingerprint", "n_shingles")
+    nodes = nodes.agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    nodes = materialize(nodes, "shingle-sets")
+
+    suspects = materialize(_screen(rows, nodes, threshold), "suspects")
+    sets = materialize_alone(partial(_shared_shingles, docs, suspects, shingle_words, threshold), "shared-shingles")
+    search = CellSearch(sets, _cells(sets, threshold), threshold, block)
+    roots, links = search.count_links() if count_links else (search.connect(), None)
+
+    rooted = join_lookup(nodes, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = join_lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+    groups = groups.select("fingerprint", "component_id", "node", "copies")
+    result = join_lookup(rows.select("doc_id", "n_shingles", "fingerprint"), groups, "fingerprint", "left")
+    columns = {"component_id": F.when(can_link, F.col("component_id")).otherwise(F.col("doc_id"))}
+    if count_links:
+        result = join_lookup(result, links, "node", "left")
+        columns["n_links"] = F.when(can_link, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
+    return result.withColumns(columns).select("doc_id", "n_shingles", *columns)
+
+
 def _with_sets(docs: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     measure = partial(shingle_sets, shingle_words=shingle_words, share=share)
     return with_measures(docs, lambda: measure, _SET_COLUMNS, 2**22).drop("text")
@@ -153,13 +157,22 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``cell`` with every ``node`` in it. Any two nodes that link are together in some cell.
 
     A shingle's cell is named after the smallest node that has it in front, so the many shingles that the same few
-    nodes share make one cell and not many.
+    nodes share make one cell and not many. From the first shingle that two nodes share, their overlap can ``reach``
+    no further than either's list goes on. So a node stays out of a cell where that is too little for any partner.
     """
+    above, below = threshold.as_integer_ratio()
+
+    def could_link(partner_size: str) -> Column:
+        return F.col("reach") * (above + below) >= above * (F.col("n_shingles") + F.col(partner_size))
+
     front = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(threshold) + 1).cast("int"))
-    postings = sets.select("node", "n_shingles", F.explode(front).alias("shingle"))
-    cells = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
-    cells = materialize(cells.where(F.col("holders") > 1).drop("holders"), "shingle-cells")
-    return postings.join(cells, "shingle").select("cell", "node", "n_shingles").distinct()
+    postings = sets.select("node", "n_shingles", F.size("shingles").alias("listed"), F.posexplode(front))
+    postings = postings.selectExpr("node", "n_shingles", "col AS shingle", "bigint(listed - pos) AS reach")
+    # Only a node that could link to one of its own size can be the smaller end of a link.
+    smallest = F.min(F.when(could_link("n_shingles"), F.col("n_shingles"))).alias("smallest")
+    cells = postings.groupBy("shingle").agg(F.min("node").alias("cell"), smallest, F.count("*").alias("holders"))
+    cells = materialize(cells.where("holders > 1 AND smallest IS NOT NULL").drop("holders"), "shingle-cells")
+    return postings.join(cells, "shingle").where(could_link("smallest")).select("cell", "node", "n_shingles").distinct()
 
 
 @contextmanager
