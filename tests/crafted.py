@@ -194,4 +194,6 @@ def random_tables(seed):
         "pending_facts": _pending(chance),
         "tracker_readings": _readings(chance),
     }
-    return {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled["vehicle_modality"] += [("v 1", "FROTA"), ("V-1", "FROTA")]
+    return shuffled

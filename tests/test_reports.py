@@ -50,6 +50,17 @@ def test_a_day_of_readings_ends_at_midnight_and_ties_go_by_id(check):
     check(readings.daily_rollup, columns, expected, tracker_readings=rows)
 
 
+def test_a_tracker_fault_counts_once_however_often_its_reading_was_delivered(check):
+    rows = [
+        reading(1, "2024-01-09", 1, 1, 0.0),
+        *[reading(2, "2024-01-10", 0, 1, NAN)] * 3,
+        reading(3, "2000-01-01", 1, None, 255.0),
+        reading(4, None, None, 1, 50.0),
+    ]
+    columns = "readings redelivered undated future late no_odometer no_fuel bad_speed"
+    check(readings.tracker_health, columns, [(4, 2, 1, 1, 1, 2, 1, 2)], tracker_readings=rows)
+
+
 CHANGES = log(
     ("A", ACTIVE, "2023-12-31 12:00"),
     ("A", SOLD, "2024-01-01"),
