@@ -21,7 +21,7 @@ from haulbook.schemas import METRICS
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 # Spark's cast also takes Java's spellings, such as 12d and 0x1p3.
-_DECIMAL = r"(?i)^\s*[+-]?([\d.]+(e[+-]?\d+)?|nan|inf|infinity|true)\s*\z"
+_DECIMAL = r"(?i)^\s*[+-]?([\d.]+(e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 
 
 def struct_type(kinds: Mapping[str, str]) -> str:
@@ -120,8 +120,12 @@ def field_value(field: str, names: Sequence[str]) -> str:
     """The coerced value of a field's `first_truthy` member. Without one, a metric is 0 and the date is null."""
     if field not in METRICS:
         return first_truthy(field, {name: f"coerced.`{name}`" for name in names})
-    numbers = {name: f"if(string(sent.`{name}`) RLIKE r'{_DECIMAL}', coerced.`{name}`, NULL)" for name in names}
-    return first_truthy(field, numbers, "0D")
+    return first_truthy(field, {name: _number(name) for name in names}, "0D")
+
+
+def _number(name: str) -> str:
+    """A coerced member, unless it is text that is not decimal. Only text casts to BINARY, so no number is printed."""
+    return f"if(string(try_cast(sent.`{name}` AS BINARY)) NOT RLIKE r'{_DECIMAL}', NULL, coerced.`{name}`)"
 
 
 def record_date(text: str) -> str:
