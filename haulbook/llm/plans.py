@@ -90,8 +90,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     last_number = F.try_element_at(F.regexp_extract_all(url_path(F.col("url")), F.lit("[0-9]+"), 0), F.lit(-1))
     labelled = join_lookup(pages.withColumn("doc_id", last_number.try_cast("long")), by_document, "doc_id", "left")
     blocked = F.coalesce(written_rule(F.col("url"), URL_RULES)["verdict"] == "block", F.col("unwanted"))
-    mined = mine_block_rules(labelled.select("url", blocked.alias("blocked")))
-    return judge_urls(pages, URL_RULES, mined).select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+    return page_verdicts(spark, folder, labelled.select("url", blocked.alias("blocked")))
+
+
+def page_verdicts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict by `URL_RULES`, or else by rules mined from ``labelled`` rows of ``url`` and ``blocked``."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, mine_block_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 
 def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
