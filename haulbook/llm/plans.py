@@ -18,9 +18,9 @@ from haulbook.llm.sharding import assign_shards
 from haulbook.llm.tokens import TRAINING_TOKENIZER, tokenizer_path, with_token_counts
 from haulbook.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from haulbook.llm.training import is_held_out
-from haulbook.llm.urls import UrlRule, judge_urls, mine_block_rules, url_path, written_rule
+from haulbook.llm.urls import UrlRule, judge_urls, mine_block_rules
 from haulbook.llm.warc import read_chunks, whole_records, write_archives
-from haulbook.operators.skew import join_lookup, spread_small
+from haulbook.operators.skew import spread_small
 from haulbook.sources.scratch import scratch_folder
 
 URL_RULES = (
@@ -78,21 +78,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict by `URL_RULES`, or else by rules mined from the labelled pages.
-
-    A page is labelled by the written rule that fits it. Failing that, it takes the labels of the document whose id is
-    the last number in its path, and counts as blocked if that document is toxic or of low quality.
-    """
-    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")
-    unwanted = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0))
-    by_document = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg(unwanted.alias("unwanted"))
-    last_number = F.try_element_at(F.regexp_extract_all(url_path(F.col("url")), F.lit("[0-9]+"), 0), F.lit(-1))
-    labelled = join_lookup(pages.withColumn("doc_id", last_number.try_cast("long")), by_document, "doc_id", "left")
-    blocked = F.coalesce(written_rule(F.col("url"), URL_RULES)["verdict"] == "block", F.col("unwanted"))
-    return page_verdicts(spark, folder, labelled.select("url", blocked.alias("blocked")))
-
-
 def page_verdicts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
     """Each page's verdict by `URL_RULES`, or else by rules mined from ``labelled`` rows of ``url`` and ``blocked``."""
     pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")

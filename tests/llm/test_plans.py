@@ -12,7 +12,6 @@ from tests.support import assert_same_rows, computed_ahead
 PLANS = [
     plans.toxicity_scores,
     plans.personal_data_spans,
-    plans.url_verdicts,
     plans.warc_round_trip,
     plans.balanced_shards,
     plans.jaccard_join,

@@ -62,5 +62,11 @@ def test_a_frequent_url_of_many_tokens_does_not_explode_the_search(spark):
 
 def test_the_plan_blocks_unlabelled_pages_that_resemble_the_labelled_bad_ones(spark, tmp_path):
     pages = [(n, f"https://{'casino' if n % 2 else 'news'}.example.net/en/{n}") for n in range(30)]
-    folder = write_corpus(tmp_path, pages=pages, labels=[(n, 1, n % 2) for n in range(20)])
-    assert [row["verdict"] for row in by_id(plans.url_verdicts(spark, folder), "page_id")] == ["allow", "block"] * 15
+    labelled = spark.createDataFrame([(url, n % 2 == 1) for n, url in pages[:20]], "url string, blocked boolean")
+    rows = by_id(plans.page_verdicts(spark, write_corpus(tmp_path, pages=pages), labelled), "page_id")
+    assert [row["verdict"] for row in rows] == ["allow", "block"] * 15
+
+
+def test_the_plan_runs_on_empty_tables(spark, tmp_path):
+    labelled = spark.createDataFrame([], "url string, blocked boolean")
+    assert plans.page_verdicts(spark, write_corpus(tmp_path), labelled).isEmpty()
