@@ -1,7 +1,7 @@
 """Finding benchmark text in a corpus, even where it was lightly edited.
 
-Case and the amount of white space are ignored. A long item is searched as several passages, which loses no match of
-the whole item, since one of them must be within its share of the edits, and which also finds partial copies.
+Case and the amount of white space are ignored. A long item is searched as overlapping passages, which loses no match
+of the whole item, since one of them must be within its share of the edits, and which also finds partial copies.
 
 The corpus is never shuffled. The passages travel to it in blocks of a bounded size, one scan per block.
 """
@@ -31,8 +31,9 @@ _SPACE = ord(" ")
 class LeakRules:
     """A document leaks an item if it holds one of the item's passages with at most ``edit_percent`` edits.
 
-    Items are cut into equal passages of at most ``passage_chars``. An item under ``min_item_chars`` would match by
-    chance, so it is no evidence of a leak. ``q`` and ``block_chars`` change the cost of the search, not its result.
+    Items are cut into equal passages of at most ``passage_chars``, each beginning halfway through the one before. So
+    an excerpt of one and a half passages is found wherever it was taken from. An item under ``min_item_chars`` would
+    match by chance, so it is no evidence of a leak. ``q`` and ``block_chars`` change only the cost of the search.
     """
 
     edit_percent: int = 10
@@ -86,12 +87,12 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules
 def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = benchmark.select("item_id", F.trim(F.regexp_replace(whole_text(), r"[\x00-\x20]+", " ")).alias("text"))
     length = F.length("text").cast("long")
-    parts = F.ceil(length / rules.passage_chars)
-    start, end = (F.floor((F.col("passage") + step) * length / parts).cast("int") for step in (0, 1))
+    halves = 2 * F.ceil(length / rules.passage_chars)
+    start, end = (F.floor((F.col("passage") + step) * length / halves).cast("int") for step in (0, 2))
     return (
         items.distinct()
         .where(length >= rules.min_item_chars)
-        .withColumn("passage", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+        .withColumn("passage", F.explode(F.sequence(F.lit(0), (halves - 2).cast("int"))))
         .select("item_id", "passage", F.substr("text", start + 1, end - start).alias("text"))
     )
 

@@ -76,6 +76,13 @@ def test_case_spacing_length_and_partial_copies_hide_nothing_and_halves_do_not_a
     assert by_id(without_contaminated(docs.union(docs), benchmark)) == by_id(docs.union(docs))[6:]
 
 
+def test_an_excerpt_of_one_and_a_half_passages_is_found_wherever_it_begins(spark):
+    item = prose("long item", 200).replace(" ", "_")[:640]
+    docs = documents(spark, [item[start : start + 240] for start in range(401)] + [item[250:350]])
+    kept = without_contaminated(docs, table(spark, "benchmark", [(1, item)]))
+    assert [row["doc_id"] for row in by_id(kept)] == [401]
+
+
 def test_the_plan_flags_every_verbatim_item_and_next_to_nothing_else(spark, sample):
     items = [row.text for row in plans.read_corpus_table(spark, sample, "benchmark").collect()]
     docs = by_id(plans.read_corpus_table(spark, sample, "documents"))
