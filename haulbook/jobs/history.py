@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.periods import is_one_of, month_of
 from haulbook.functions.values import has_activity
-from haulbook.operators.skew import broadcast_if_small
+from haulbook.operators.skew import broadcast_if_small, has_too_few_splits
 from haulbook.operators.upsert import flatten, upsert
 from haulbook.schemas import HISTORY, HISTORY_KEY, LOAD_ORDER, MONTH, require_columns
 from haulbook.sources.plain import PlainTable
@@ -45,15 +45,19 @@ class StoredHistory(PlainTable):
     def load(self, rows: DataFrame) -> None:
         """Store an existing history, replacing the months it brings and no others.
 
-        Each task writes the months that it holds. The rows are shuffled by month only if that would otherwise
-        scatter them over many small files, so a history that is already in order of time is just copied.
+        Each task writes the months that it holds, so a large history that is in order of time is just copied. The
+        rows are shuffled only if that would scatter them over many small files, or leave most cores idle.
         """
         require_columns(rows, HISTORY)
         would_be_files = rows.withColumn("task", F.spark_partition_id()).groupBy("task", *MONTH).count()
         files, total = would_be_files.selectExpr("count(*)", "sum(count)").first()
-        if files:
-            scattered = files > _FEW_FILES and total / files < _SMALL_FILE_ROWS
-            self.replace(self.clustered(rows) if scattered else rows, rows_per_file=_rows_per_file(total))
+        if not files:
+            return
+        if files > _FEW_FILES and total / files < _SMALL_FILE_ROWS:
+            rows = self.clustered(rows)
+        elif total / files > _LEAST_FILE_ROWS and has_too_few_splits(rows):
+            rows = _in_whole_days(rows)
+        self.replace(rows, rows_per_file=_rows_per_file(total))
 
     def save(
         self, batch: DataFrame, order: Sequence[str] = LOAD_ORDER, followed: Mapping[str, int] | None = None
@@ -83,9 +87,13 @@ class StoredHistory(PlainTable):
         files = self.files_with(read_days(self, days), keys)
         stored = self.read_files(files)
         unchanged = stored.join(keys, list(HISTORY_KEY), "left_anti")
-        rows = self.clustered(unchanged.unionByName(flatten(changes.where("updated IS NOT NULL"))))
-        rows_per_file = _rows_per_file(stored.count() + sum(days.values()))
-        self.replace_files(files, rows.sortWithinPartitions(*MONTH, "record_date"), rows_per_file, followed)
+        rows = _in_whole_days(unchanged.unionByName(flatten(changes.where("updated IS NOT NULL"))))
+        self.replace_files(files, rows, _rows_per_file(stored.count() + sum(days.values())), followed)
+
+
+def _in_whole_days(rows: DataFrame) -> DataFrame:
+    """``rows`` shuffled so that a day lies in as few files as it needs, and a change to it rewrites only those."""
+    return rows.hint("rebalance", "record_date").sortWithinPartitions(*MONTH, "record_date")
 
 
 def _rows_per_file(rows: int) -> int:

@@ -66,14 +66,15 @@ def join_per_day(rows: DataFrame, one_per_day: DataFrame, day: str, how: str = "
     return rows.join(F.broadcast(one_per_day), day, how)
 
 
-def spread_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out over all cores ahead of costly work on each row.
-
-    A few small files have too few row groups to keep the cores busy. Any other input is returned unshuffled.
-    """
+def has_too_few_splits(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from a few small files, which have too few row groups to keep the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few_splits = _planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
-    return rows.repartition(cores) if too_few_splits else rows
+    return _planned_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+
+
+def spread_small(rows: DataFrame) -> DataFrame:
+    """Deal an input that `has_too_few_splits` out over all cores ahead of costly work on each row; leave any other."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_too_few_splits(rows) else rows
 
 
 def heavy_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

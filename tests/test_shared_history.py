@@ -111,6 +111,14 @@ def test_one_streamed_row_rewrites_one_small_file_and_its_redelivery_nothing(spa
     assert writers.on_storage() == stored
 
 
+def test_a_stream_leaves_each_day_in_one_file_when_several_tasks_write_its_month(writers, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    writers.stream_rows(*(write(plate, f"2024-02-{n:02d}", 1.0) for plate in "ABCDEF" for n in range(1, 29)))
+    before = set(writers.history().files([("2024", "2")]))
+    writers.stream_rows(*(write(plate, "2024-02-10", 2.0, seq=2) for plate in "ABCDEF"))
+    assert len(before) > 1 and len(before - set(writers.history().files())) == 1
+
+
 def test_one_status_change_rewrites_one_part_and_its_redelivery_nothing(spark, tmp_path):
     job, seen = CurrentStatus(frame(spark, "vehicle_status", LOOKUPS["vehicle_status"]), str(tmp_path)), []
     first = [(n, f"P{n}", 1, at("2024-01-01")) for n in range(200)]
