@@ -6,6 +6,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
@@ -64,9 +65,12 @@ def mine_block_rules(
     """The smallest token combinations that predict ``blocked``, from rows of ``url`` and ``blocked``.
 
     A rule fits at least ``min_count`` blocked rows, which are at least ``min_support`` of all rows and at least
-    ``min_confidence`` of those that it fits. A URL with n frequent tokens has 2**n frequent subsets, so FP-growth is
-    fitted on the ``basket_tokens`` of each URL that lean most towards blocking. Its proposals are then measured again
-    on whole URLs. Returns ``tokens``, ``support`` and ``confidence``.
+    ``min_confidence`` of those that it fits. Every such rule that holds no shorter one is returned, as ``tokens``,
+    ``support`` and ``confidence``.
+
+    A URL with n frequent tokens has 2**n frequent subsets. So tokens that are rules by themselves leave the search,
+    and those that always occur together enter it as one. FP-growth mines the rest, unless a URL is still left with
+    more than ``basket_tokens``; then combinations are counted level by level. That choice changes only the cost.
 
     Rows with a null label are ignored, a null URL has no tokens, repeated rows count each time, and no rows give no
     rules.
@@ -74,16 +78,21 @@ def mine_block_rules(
     rows = materialize(labelled.where(F.col("blocked").isNotNull()).select("url", "blocked"), "labelled-urls")
     total = max(rows.count(), 1)
     needed = max(min_count, math.ceil(min_support * total))
-    baskets = materialize(_baskets(rows, needed, basket_tokens), "baskets")
-    growth = FPGrowth(itemsCol="items", minSupport=min((needed - 0.5) / total, 1))
-    itemsets = growth.fit(baskets).freqItemsets.select(F.array_sort("items").alias("tokens"), "freq")
-    proposals = _minimal(_confident(materialize(itemsets, "itemsets"), min_confidence))
-
     by_url = rows.groupBy("url").agg(F.count("*").alias("fits"), F.count_if("blocked").alias("hits"))
-    measured = matching_rules(by_url, proposals).groupBy("tokens").agg(*(F.sum(n).alias(n) for n in ("fits", "hits")))
-    return measured.where((F.col("hits") >= needed) & (F.col("hits") / F.col("fits") >= min_confidence)).select(
-        "tokens", (F.col("hits") / total).alias("support"), (F.col("hits") / F.col("fits")).alias("confidence")
-    )
+    postings = by_url.withColumn("token", F.explode(url_tokens(F.col("url"))))
+    groups = materialize(_token_groups(postings, needed), "token-groups")
+    confidence = F.col("hits") / F.col("fits")
+    confident = confidence >= min_confidence
+
+    undecided = groups.where(~confident)
+    baskets = materialize(_baskets(postings, undecided), "baskets")
+    if baskets.where(F.size("items") > basket_tokens).isEmpty():
+        combined = _by_growth(rows, baskets, min((needed - 0.5) / total, 1), needed, confident)
+    else:
+        combined = _by_levels(baskets, undecided, needed, confident)
+    alone = groups.where(confident).select(F.array("token").alias("tokens"), "fits", "hits")
+    rules = _spelled_out(materialize(alone.unionByName(combined), "group-rules"), groups)
+    return rules.select("tokens", (F.col("hits") / total).alias("support"), confidence.alias("confidence"))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -145,32 +154,100 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
-def _baskets(rows: DataFrame, needed: int, size: int) -> DataFrame:
-    """For each row, its label and up to ``size`` of its tokens: those that could be in a rule, most telling first."""
-    distinct = rows.groupBy("url", "blocked").agg(F.count("*").alias("copies"))
-    tokens = distinct.withColumn("token", F.explode(url_tokens(F.col("url"))))
-    hits = F.sum(F.col("copies") * F.col("blocked").cast("long"))
-    telling = tokens.groupBy("token").agg(hits.alias("hits"), (hits / F.sum("copies")).alias("leaning"))
-    ranked = F.sort_array(F.collect_list(F.struct("leaning", "token")), asc=False)
-    chosen = (
-        join_lookup(tokens, telling.where(F.col("hits") >= needed), "token")
-        .groupBy("url", "blocked")
-        .agg(F.slice(ranked.token, 1, size).alias("tokens"))
+def _summed() -> list[Column]:
+    """The number of rows that fit, and of the blocked ones among them."""
+    return [F.sum(name).alias(name) for name in ("fits", "hits")]
+
+
+def _token_groups(postings: DataFrame, needed: int) -> DataFrame:
+    """The frequent tokens as groups of ``members`` that occur in the same URLs, each named by its first ``token``.
+
+    Sets of URLs are compared by their counts and two 64-bit hashes.
+    """
+    urls = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "url")) for seed in (1, 2)))
+    return (
+        postings.groupBy("token")
+        .agg(*_summed(), urls.alias("urls"))
+        .where(F.col("hits") >= needed)
+        .groupBy("urls", "fits", "hits")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+        .drop("urls")
     )
-    items = F.when(F.col("blocked"), F.array_append("tokens", _BLOCKED)).otherwise(F.col("tokens"))
-    return join_lookup(rows, chosen, ["url", "blocked"]).select(items.alias("items"))
 
 
-def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The token sets that go with the label in at least ``min_confidence`` of their baskets."""
-    with_label = itemsets.where(F.array_contains("tokens", _BLOCKED)).select(
+def _baskets(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each URL with the names of all the ``groups`` that it has, as sorted ``items``."""
+    held = join_lookup(postings, groups.select("token"), "token")
+    return held.groupBy("url", "fits", "hits").agg(F.sort_array(F.collect_list("token")).alias("items"))
+
+
+def _by_growth(rows: DataFrame, baskets: DataFrame, support: float, needed: int, confident: Column) -> DataFrame:
+    """The smallest confident combinations, picked from all frequent ones as FP-growth lists them."""
+    items = F.when(F.col("blocked"), F.array_append("items", _BLOCKED)).otherwise(F.col("items"))
+    labelled = join_lookup(rows, baskets.select("url", "items"), "url").select(items.alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support).fit(materialize(labelled, "labelled-baskets"))
+    itemsets = materialize(model.freqItemsets.select(F.array_sort("items").alias("tokens"), "freq"), "itemsets")
+    with_label = itemsets.where(F.array_contains("tokens", _BLOCKED) & (F.col("freq") >= needed)).select(
         F.array_remove("tokens", _BLOCKED).alias("tokens"), F.col("freq").alias("hits")
     )
-    return with_label.join(itemsets, "tokens").where(F.col("hits") / F.col("freq") >= min_confidence).select("tokens")
+    return _minimal(with_label.join(itemsets.withColumnRenamed("freq", "fits"), "tokens").where(confident))
 
 
 def _minimal(rules: DataFrame) -> DataFrame:
-    """The rules that are not another rule with one more token, since those block nothing new."""
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    redundant = rules.withColumn("shorter", shorter).join(rules.toDF("shorter"), "shorter", "left_semi")
+    """The rules that are not another rule with more tokens, since those block nothing new."""
+    subsets = F.aggregate(
+        "tokens",
+        F.array(F.array()).cast("array<array<string>>"),
+        lambda sets, token: F.concat(sets, F.transform(sets, lambda subset: F.array_append(subset, token))),
+    )
+    parts = rules.select("tokens", F.explode(subsets).alias("shorter")).where(F.size("shorter") < F.size("tokens"))
+    redundant = parts.join(rules.select(F.col("tokens").alias("shorter")), "shorter", "left_semi")
     return rules.join(redundant, "tokens", "left_anti")
+
+
+def _by_levels(baskets: DataFrame, groups: DataFrame, needed: int, confident: Column) -> DataFrame:
+    """The smallest confident combinations, grown a token at a time until none is left that could become one.
+
+    A combination stops growing once it is rare or confident. It also stops if one of its tokens excludes no allowed
+    row, since whatever grew from it would be at least as confident without that token.
+    """
+    misses = F.col("fits") - F.col("hits")
+    growing = groups.select(F.array("token").alias("tokens"), "fits", "hits")
+    # A branch lists the tokens of a basket that extend one stem to a growing combination.
+    branches = baskets.groupBy("items").agg(*_summed())
+    branches = branches.withColumns({"basket": F.monotonically_increasing_id(), "stem": F.slice("items", 1, 0)})
+    found = []
+    while True:
+        held = (
+            materialize(branches.where(F.size("items") > 1), "branches")
+            .withColumn("first", F.explode("items"))
+            .withColumn("last", F.explode(F.filter("items", lambda item: item > F.col("first"))))
+            .withColumn("stem", F.array_append("stem", F.col("first")))
+            .withColumn("tokens", F.array_append("stem", F.col("last")))
+        )
+        frequent = held.groupBy("tokens").agg(*_summed()).where(F.col("hits") >= needed)
+        shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+        parents = growing.select(F.col("tokens").alias("shorter"), misses.alias("misses_before"))
+        level = (
+            join_lookup(frequent.withColumn("shorter", shorter), parents, "shorter")
+            .where(misses < F.col("misses_before"))
+            .groupBy("tokens", "fits", "hits")
+            .count()
+        )
+        level = materialize(level.where(F.col("count") == F.size("tokens")).drop("count"), "combinations")
+        found.append(level.where(confident))
+        growing = level.where(~confident)
+        if growing.isEmpty():
+            return reduce(DataFrame.union, found)
+        branches = join_lookup(held, growing.select("tokens"), "tokens").groupBy("basket", "stem", "fits", "hits")
+        branches = branches.agg(F.collect_list("last").alias("items"))
+
+
+def _spelled_out(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each rule over names of ``groups``, once for every way of choosing one member from each."""
+    named = join_lookup(rules.withColumn("token", F.explode("tokens")), groups.select("token", "members"), "token")
+    spelled = named.groupBy("tokens", "fits", "hits").agg(F.collect_list("members").alias("choices"))
+    chosen = [f"token_{at}" for at in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 1)]
+    for at, name in enumerate(chosen):
+        spelled = spelled.withColumn(name, F.explode_outer(F.get("choices", at)))
+    return spelled.select(F.sort_array(F.array_compact(F.array(*chosen))).alias("tokens"), "fits", "hits")

@@ -57,7 +57,33 @@ def test_mined_rules_are_those_that_trying_every_combination_finds(spark):
 
 def test_a_frequent_url_of_many_tokens_does_not_explode_the_search(spark):
     rows = [("https://spam.test/" + "/".join(map(str, range(60))), True), ("https://fine.test/", False)] * 20
-    assert mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean")).count() == 8
+    mined = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    tokens = ["host:spam", *(f"path:{n}" for n in range(60))]
+    assert sorted(map(tuple, mined.collect())) == [([token], 0.5, 1.0) for token in sorted(tokens)]
+    assert judge_urls(table(spark, "pages", [(1, "https://spam.test/other")]), [], mined).first().verdict == "block"
+
+
+def test_tokens_that_always_occur_together_each_get_their_rules(spark):
+    path = "/".join(map(str, range(60)))
+    rows = [(f"https://a.b/{path}", True), (f"https://c/{path}", False), ("https://a.b/", False)] * 20
+    mined = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean")).collect()
+    assert sorted(row.tokens for row in mined) == sorted([f"host:{h}", f"path:{n}"] for h in "ab" for n in range(60))
+
+
+@pytest.mark.parametrize("options", [{}, {"basket_tokens": 12}], ids=["by levels", "by growth"])
+def test_long_urls_lose_no_rule_however_they_are_searched(spark, options):
+    chance = random.Random(2)
+    paths = [set(chance.sample("abcdefghijk", chance.randint(4, 10))) for _ in range(120)]
+    labelled = [(path, path >= set("abc") or chance.random() < 0.4) for path in paths + paths[:30]]
+    smallest = {}
+    for rule in (rule for size in range(1, 11) for rule in combinations("abcdefghijk", size)):
+        fitting = [blocked for path, blocked in labelled if path.issuperset(rule)]
+        if sum(fitting) >= 5 and sum(fitting) / len(fitting) >= 0.9 and not any(map(set(rule).issuperset, smallest)):
+            smallest[rule] = ([f"path:{t}" for t in rule], sum(fitting) / len(labelled), sum(fitting) / len(fitting))
+    rows = [("https://test/" + "/".join(sorted(path)), blocked) for path, blocked in labelled]
+    mined = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"), **options)
+    assert sorted(map(tuple, mined.collect())) == sorted(smallest.values())
+    assert max(map(len, smallest)) > 3
 
 
 def test_the_plan_blocks_unlabelled_pages_that_resemble_the_labelled_bad_ones(spark, tmp_path):
