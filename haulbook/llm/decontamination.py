@@ -1,7 +1,8 @@
 """Finding benchmark text in a corpus, even where it was lightly edited.
 
 Case and the amount of white space are ignored. A long item is searched as overlapping passages, which loses no match
-of the whole item, since one of them must be within its share of the edits, and which also finds partial copies.
+of the whole item, since one of them must be within its share of the edits. Shorter passages at close strides find
+partial quotations.
 
 The corpus is never shuffled. The passages travel to it in blocks of a bounded size, one scan per block.
 """
@@ -31,9 +32,10 @@ _SPACE = ord(" ")
 class LeakRules:
     """A document leaks an item if it holds one of the item's passages with at most ``edit_percent`` edits.
 
-    Items are cut into equal passages of at most ``passage_chars``, each beginning halfway through the one before. So
-    an excerpt of one and a half passages is found wherever it was taken from. An item under ``min_item_chars`` would
-    match by chance, so it is no evidence of a leak. ``q`` and ``block_chars`` change only the cost of the search.
+    Items are cut into equal passages of at most ``passage_chars``, each beginning halfway through the one before.
+    Numbered after those come passages of ``excerpt_chars``, so close together that a verbatim excerpt of that length
+    is found wherever it was taken from. An item under ``min_item_chars`` would match by chance, so it is no evidence
+    of a leak. ``q`` and ``block_chars`` change only the cost of the search.
     """
 
     edit_percent: int = 10
@@ -41,9 +43,11 @@ class LeakRules:
     min_item_chars: int = 25
     q: int = 8
     block_chars: int = 2**20
+    excerpt_chars: int = 80
 
     def __post_init__(self) -> None:
-        if not 0 <= self.edit_percent < 50 or min(self.passage_chars, self.min_item_chars, self.q) < 1:
+        lengths = (self.passage_chars, self.excerpt_chars, self.min_item_chars, self.q)
+        if not 0 <= self.edit_percent < 50 or min(lengths) < 1:
             raise ValueError("Edits must be under 50 percent, and all lengths positive")
 
 
@@ -89,11 +93,19 @@ def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     length = F.length("text").cast("long")
     halves = 2 * F.ceil(length / rules.passage_chars)
     start, end = (F.floor((F.col("passage") + step) * length / halves).cast("int") for step in (0, 2))
+    # An excerpt that begins between two short passages lacks no more of the nearer one than its edits allow.
+    stride = 2 * (rules.excerpt_chars * rules.edit_percent // 100) + 1
+    spare = length - rules.excerpt_chars
+    strides = F.ceil(spare / stride)
+    excerpts = F.when(spare > 0, strides + 1).otherwise(0)
+    excerpt = F.col("passage") - (halves - 1)
+    short = F.substr("text", F.floor(excerpt * spare / strides).cast("int") + 1, F.lit(rules.excerpt_chars))
+    text = F.when(excerpt >= 0, short).otherwise(F.substr("text", start + 1, end - start))
     return (
         items.distinct()
         .where(length >= rules.min_item_chars)
-        .withColumn("passage", F.explode(F.sequence(F.lit(0), (halves - 2).cast("int"))))
-        .select("item_id", "passage", F.substr("text", start + 1, end - start).alias("text"))
+        .withColumn("passage", F.explode(F.sequence(F.lit(0), (halves - 2 + excerpts).cast("int"))))
+        .select("item_id", "passage", text.alias("text"))
     )
 
 
@@ -108,9 +120,12 @@ class _Searcher:
         # Texts are searched end to end, with more padding between them than any band is wide.
         self._padding = 3 * int(budgets.max(initial=0)) + 2
         self._indexes = []
-        for q in np.unique(sizes).tolist():
-            part = passages.filter(sizes == q)
-            index = PassageIndex(*code_points(pc.utf8_lower(part["text"].combine_chunks())), budgets[sizes == q], q)
+        # An index aligns in bands as wide as its largest budget needs, so the many excerpts are kept from the rest.
+        is_long = lengths > rules.excerpt_chars
+        for q, long in sorted(set(zip(sizes.tolist(), is_long.tolist()))):
+            chosen = (sizes == q) & (is_long == long)
+            part = passages.filter(chosen)
+            index = PassageIndex(*code_points(pc.utf8_lower(part["text"].combine_chunks())), budgets[chosen], q)
             self._indexes.append((index, list(zip(part["item_id"].to_pylist(), part["passage"].to_pylist()))))
 
     def __call__(self, texts: pa.Array) -> dict[str, list[list[tuple]]]:

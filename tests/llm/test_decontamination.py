@@ -54,12 +54,14 @@ def test_leaks_are_those_of_a_full_alignment_however_the_benchmark_is_divided(sp
     chance = random.Random(1)
     items = [prose(f"item {n}", 40).replace(" ", "_")[:size] for n, size in enumerate([25, 30, 31, 77, 160])]
     texts = [prose(n, n % 9) + corrupted(items[n % 5], n // 5, chance) + prose(-n, n % 4) for n in range(100)]
-    distances = {(d, i): fewest_edits(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    passages = {(i, 0): item for i, item in enumerate(items)}
+    passages |= {(4, n): items[4][start : start + 80] for n, start in enumerate(range(0, 81, 16), 1)}
+    distances = {(d, p): fewest_edits(passages[p], text) for d, text in enumerate(texts) for p in passages}
     leaks = find_leaks(documents(spark, texts), table(spark, "benchmark", enumerate(items)), LeakRules(block_chars=120))
-    found = {(leak.doc_id, leak.item_id): leak for leak in leaks.collect()}
-    assert found.keys() == {(d, i) for (d, i), edits in distances.items() if edits <= len(items[i]) // 10}
-    for (d, i), leak in found.items():
-        assert leak.edits == distances[d, i] == fewest_edits(items[i], texts[d][leak.start : leak.end])
+    found = {(leak.doc_id, (leak.item_id, leak.passage)): leak for leak in leaks.collect()}
+    assert found.keys() == {(d, p) for (d, p), edits in distances.items() if edits <= len(passages[p]) // 10}
+    for (d, p), leak in found.items():
+        assert leak.edits == distances[d, p] == fewest_edits(passages[p], texts[d][leak.start : leak.end])
 
 
 def test_case_spacing_length_and_partial_copies_hide_nothing_and_halves_do_not_add_up(spark):
@@ -70,17 +72,28 @@ def test_case_spacing_length_and_partial_copies_hide_nothing_and_halves_do_not_a
     docs = documents(spark, texts).withColumns({"leaks": F.lit(1), "item_id": F.lit(2)})
     rows = by_id(with_contamination(docs, benchmark))
     assert [row["doc_id"] for row in rows if row["contaminated"]] == [0, 1, 2]
+    places = list(enumerate([(0, 100), (0, 80), (10, 90), (20, 100)]))
     assert [row["leaks"] for row in rows[:2]] == [
-        [{"item_id": 1, "passage": 0, "start": start, "end": start + 100, "edits": 0}] for start in (4, len(filler))
+        [{"item_id": 1, "passage": n, "start": at + start, "end": at + end, "edits": 0} for n, (start, end) in places]
+        for at in (4, len(filler))
     ]
     assert by_id(without_contaminated(docs.union(docs), benchmark)) == by_id(docs.union(docs))[6:]
 
 
-def test_an_excerpt_of_one_and_a_half_passages_is_found_wherever_it_begins(spark):
-    item = prose("long item", 200).replace(" ", "_")[:640]
-    docs = documents(spark, [item[start : start + 240] for start in range(401)] + [item[250:350]])
-    kept = without_contaminated(docs, table(spark, "benchmark", [(1, item)]))
-    assert [row["doc_id"] for row in by_id(kept)] == [401]
+def test_an_excerpt_of_eighty_characters_or_more_is_found_wherever_it_begins(spark):
+    items = [prose(f"item of {size}", 200).replace(" ", "_")[:size] for size in (80, 81, 97, 160, 320, 640)]
+    excerpts = [item[at : at + size] for item in items for size in (80, 240) for at in range(len(item) - size + 1)]
+    docs = documents(spark, [items[-1][250:310], *excerpts])
+    kept = without_contaminated(docs, table(spark, "benchmark", enumerate(items)))
+    assert [row["doc_id"] for row in by_id(kept)] == [0]
+
+
+def test_twenty_words_from_the_middle_are_found_and_so_is_an_item_with_all_its_edits_there(spark):
+    item = prose("quoted item", 60)
+    copies = [" ".join(item.split()[20:40]), item[25:215], ITEM[:45] + "#" * 10 + ITEM[55:], ""]
+    docs = documents(spark, [f"{prose(1, 30)} {copy} {prose(2, 30)}" for copy in copies])
+    rows = by_id(with_contamination(docs, table(spark, "benchmark", [(1, item), (2, ITEM)])))
+    assert [row["contaminated"] for row in rows] == [True, True, True, False]
 
 
 def test_the_plan_flags_every_verbatim_item_and_next_to_nothing_else(spark, sample):
