@@ -20,7 +20,7 @@ from haulbook.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from haulbook.llm.training import is_held_out
 from haulbook.llm.urls import UrlRule, judge_urls, mine_block_rules
 from haulbook.llm.warc import read_chunks, whole_records, write_archives
-from haulbook.operators.skew import spread_small
+from haulbook.operators.skew import join_lookup, spread_small
 from haulbook.sources.scratch import scratch_folder
 
 URL_RULES = (
@@ -125,8 +125,12 @@ def jaccard_join(spark: SparkSession, folder: str, shingle_words: int = 4, simil
 
 
 def packed_sequences(spark: SparkSession, folder: str, capacity: int = 2048, tokenizer: str | None = None) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return pack_documents(spread_small(read_corpus_table(spark, folder, "documents")), capacity, tokenizer)
+    """The place of every piece of every document, with no source and no group of near copies twice in a sequence."""
+    docs = spread_small(read_corpus_table(spark, folder, "documents")).select("doc_id", "source", "text")
+    counted = _with_training_tokens(docs, tokenizer).withColumn("text_hash", F.xxhash64(whole_text())).drop("text")
+    grouped = join_lookup(counted, _near_copies(docs), "text_hash", "left")
+    cluster = F.coalesce("component_id", "text_hash")
+    return pack_sequences(grouped, capacity, F.col("n_tokens"), F.col("source"), cluster)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,5 +164,15 @@ def _with_training_tokens(docs: DataFrame, tokenizer: str | None) -> DataFrame:
     return with_token_counts(docs, tokenizer or tokenizer_path(TRAINING_TOKENIZER))
 
 
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """Each ``text_hash`` that is not the smallest of its group of near copies, with that one as ``component_id``.
+
+    Texts go by their hashes, because ids may be missing or repeated, and equal texts without words are copies too.
+    """
+    texts = docs.select(F.xxhash64(whole_text()).alias("doc_id"), "text")
+    groups = jaccard_groups(texts, shingle_words=5, similarity=0.8).withColumnRenamed("doc_id", "text_hash")
+    return groups.where(F.col("text_hash") != F.col("component_id")).select("text_hash", "component_id").distinct()
+
+
 def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "labels").where(~is_held_out())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm import plans
 from haulbook.llm.packing import best_fit, pack_sequences
+from tests.llm.corpus import prose, write_corpus
 
 
 def packed(spark, rows, capacity, **options):
@@ -54,6 +55,21 @@ def test_only_documents_longer_than_a_sequence_are_cut_and_odd_rows_are_placed(s
     assert_sound(pieces, 10)
 
 
+def test_the_plan_keeps_near_and_exact_copies_apart_whatever_their_ids(spark, tmp_path):
+    first, second = prose(1, 60), prose(2, 60)
+    groups = [
+        [(1, first), (2, f"{first} more"), (None, f"{first} again"), (3, first)],
+        [(3, second), (4, f"{second} more")],
+        [(5, ""), (6, None)],
+        [(7, prose(3, 60))],
+    ]
+    docs = [(*doc, "xx", f"{g}-{n}") for g, group in enumerate(groups) for n, doc in enumerate(group)]
+    pieces = plans.packed_sequences(spark, write_corpus(tmp_path, documents=docs)).toPandas()
+    assert sorted(pieces.source) == [doc[3] for doc in docs] and pieces.cluster.nunique() == len(groups)
+    for _, copies in pieces.groupby(pieces.source.str[0]):
+        assert copies.sequence_id.is_unique and copies.cluster.nunique() == 1
+
+
 def test_the_plan_packs_every_token_tightly(spark, sample):
     pieces, counts = plans.packed_sequences(spark, sample).toPandas(), plans.token_counts(spark, sample).toPandas()
     assert pieces.groupby("doc_id").n_tokens.sum().to_dict() == dict(zip(counts.doc_id, counts.n_tokens))
