@@ -14,11 +14,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.sources.storage import WRITES, Partition, PartitionedTable, superseded_paths
@@ -28,6 +29,7 @@ FILE_BYTES = 128 * 2**20
 _WRITE_OF_FILE = re.compile(r"(?:.*/)?(\d{8}-[0-9a-f]{8})-[^/]*")
 # Stands for the write of files that another program put into the folder.
 _FOREIGN_WRITE = "00000000-foreign"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class PlainTable(PartitionedTable):
@@ -104,8 +106,8 @@ class PlainTable(PartitionedTable):
         application's to remove, so they are left to a retention job.
         """
         while merges := self._merges(file_bytes):
-            merged = (self.read_files(files).repartition(count) for files, count in merges)
-            write, added = self._stage(reduce(DataFrame.union, merged))
+            with _unsorted_writes(self.spark):
+                write, added = self._stage(self._merged(merges))
             self._exchange([name for files, _ in merges for name in files], write, added, mark="merged-")
         if self._folder.find(f"{WRITES}/write={self.commit.version + 1:08d}-*"):
             # Taking this version makes sure that a write which seems to have stopped can never be committed.
@@ -123,6 +125,17 @@ class PlainTable(PartitionedTable):
         merges = ((list(sizes), max(ceil(sum(sizes.values()) / file_bytes), 1)) for sizes in small.values())
         return [(files, count) for files, count in merges if count < len(files)]
 
+    def _merged(self, merges: Sequence[tuple[list[str], int]]) -> DataFrame:
+        """The rows of the `_merges`, with a task for each file to be written.
+
+        They are shuffled after the union, since Spark runs a union of one-task parts as a single task.
+        """
+        parts, tasks = [], 0
+        for files, count in merges:
+            parts.append(self.read_files(files).selectExpr("*", f"int({tasks} + pmod(xxhash64(*), {count})) AS _task"))
+            tasks += count
+        return reduce(DataFrame.union, parts).repartitionById(tasks, "_task")
+
     def _stage(self, rows: DataFrame, rows_per_file: int = 0) -> tuple[str, list[str]]:
         write = self._write(rows, rows_per_file)
         return write, self._folder.find(f"{WRITES}/{write}/{self._any_partition}/*.parquet")
@@ -145,6 +158,18 @@ class PlainTable(PartitionedTable):
         self._folder.remove_if_own(f"{WRITES}/{write}")
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks that hold one partition each write rows as they come. Spark would first gather and sort them all."""
+    earlier = spark.conf.get(_OPEN_WRITERS)
+    # Spark goes back to sorting as soon as this many files are open.
+    spark.conf.set(_OPEN_WRITERS, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, earlier)
+
+
 def _write_of(file: str) -> str:
     match = _WRITE_OF_FILE.fullmatch(file)
     return match[1] if match else _FOREIGN_WRITE

@@ -1,10 +1,12 @@
 """One stored history with several writers, outside readers, stops and compaction."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from haulbook.jobs.compaction import compact_history
 from haulbook.jobs.history import StoredHistory
@@ -160,6 +162,19 @@ def test_a_stop_amid_the_renames_of_a_compaction_doubles_and_loses_nothing(write
     assert writers.as_outsider() == expected
 
 
+def test_each_month_is_merged_by_its_own_task_and_without_a_sort(spark, writers, monkeypatch):
+    rows = [fact("B", f"2024-0{month}-06") for month in (1, 2, 3)]
+    for plate in "BC":
+        writers.history().append(frame(spark, "telemetry_history", rows).withColumn("plate", F.lit(plate)))
+    expected, history, setting = writers.as_outsider(), writers.history(), "spark.sql.maxConcurrentOutputFileWriters"
+    open_files, stage = [], history._stage
+    monkeypatch.setattr(history, "_stage", lambda rows: open_files.append(spark.conf.get(setting)) or stage(rows))
+    history.compact()
+    tasks = [re.search(r"part-(\d+)", name)[1] for name in history.files()]
+    assert len(tasks) == len(set(tasks)) == 3 and writers.as_outsider() == expected
+    assert open_files == ["2"] and spark.conf.get(setting) == "0"
+
+
 def test_compacting_again_changes_nothing_and_writers_carry_on(spark, writers):
     writers.stream_rows(write("B", "2024-01-06", 2.0, seq=2))
     writers.history()._write(frame(spark, "telemetry_history", [fact("NEVER COMMITTED", "2024-01-05")]))
