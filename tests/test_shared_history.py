@@ -14,7 +14,7 @@ from haulbook.plans import streams
 from haulbook.schemas import HISTORY
 from haulbook.sources import files
 from haulbook.sources.files import Folder
-from haulbook.sources.tables import read_registry
+from haulbook.sources.tables import read_registry, stream_table
 from haulbook.streaming.history import HistoryUpsert, ResponseSync
 from haulbook.streaming.readings import DailyRollup
 from haulbook.streaming.status import CurrentStatus
@@ -100,6 +100,24 @@ def test_runs_and_loads_take_turns_by_date_and_a_second_call_changes_nothing(spa
         assert [km for _, km in values(history, "record_date", "distance_km")] == [40.0, 7.0, 61.0]
 
 
+@pytest.mark.parametrize("between_loads", [False, True])
+def test_a_streamed_body_is_read_once(spark, writers, settings, tmp_path, between_loads):
+    # As in a new session, in which no body has been parsed yet.
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: reads.add(1) or body, "string")
+    feed = Feed(tmp_path / "feed", "api_responses")
+    feed.land([response("A", days_body(d5=50)), response("B", days_body(d6=60))])
+    stream = stream_table(spark, feed.folder, "api_responses").withColumn("body", counted("body"))
+    job = ResponseSync(writers.registry, writers.path, "NEW", feed.output)
+    if between_loads:
+        job.drain_between_loads(stream, frame(spark, "pending_facts", [write("A", "2024-01-05", 7.0)]))
+    else:
+        job.drain(stream)
+    assert writers.as_outsider() == [("A", 5, 50.0), ("B", 6, 60.0)]
+    assert reads.value == 2
+
+
 def test_one_streamed_row_rewrites_one_small_file_and_its_redelivery_nothing(spark, writers):
     one_day = frame(spark, "telemetry_history", [fact("A", "2024-01-05")]).drop("plate")
     writers.history().load(one_day.selectExpr("*", "explode(transform(sequence(1, 40000), n -> string(n))) AS plate"))
