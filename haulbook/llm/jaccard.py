@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.batches import bounds_of, with_measures
 from haulbook.llm.cells import BlockSize, CellSearch
-from haulbook.llm.words import Words, ngram_hashes
+from haulbook.llm.holders import count_unshared, list_shared, packed
+from haulbook.llm.words import hashed_words, ngram_hashes
 from haulbook.operators.skew import join_lookup
 from haulbook.sources.scratch import materialize, materialize_alone
 
-_SET_COLUMNS = "n_shingles long, fingerprint binary, shingles array<long>"
+_SET_COLUMNS = "n_shingles long, fingerprint binary, shingles binary"
 # The screen counts this many times the share of a set that a partner may lack.
 _SCREEN_MARGIN = Fraction(8, 5)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,32 +73,34 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity:
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int, share: Fraction) -> dict[str, object]:
-    """The size and a hash of each text's set, and those of its shingles that hash into the lowest ``share``."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = ngram_hashes(words.hashes(), words.bounds, shingle_words)
-    counts = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
+    """The size and a hash of each text's set, and its shingles that hash into the lowest ``share``, `packed`."""
+    words, bounds = hashed_words(pc.ascii_lower(texts))
+    hashes, n_words = ngram_hashes(words, bounds, shingle_words), np.diff(bounds)
+    counts = np.minimum(n_words, np.maximum(n_words - shingle_words + 1, 1))
     highest = np.uint64(int(share * (2**64 - 1)))
     sizes, fingerprints, parts = [], [], []
-    for start, count in zip(words.bounds.tolist(), counts.tolist()):
+    for start, count in zip(bounds.tolist(), counts.tolist()):
         shingles = np.sort(hashes[start : start + count])
         shingles = np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
         sizes.append(len(shingles))
         fingerprints.append(xxhash.xxh3_128_digest(shingles))
         parts.append(shingles[: shingles.searchsorted(highest, "right")])
-    lowest = pa.ListArray.from_arrays(bounds_of(list(map(len, parts))), np.concatenate(parts).view(np.int64))
+    lowest = packed(np.concatenate(parts), bounds_of(list(map(len, parts))))
     return {"n_shingles": sizes, "fingerprint": fingerprints, "shingles": lowest}
 
 
 def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, count_links: bool, block: BlockSize) -> DataFrame:
-    screened = _with_sets(docs.select("doc_id", "text"), shingle_words, min(_SCREEN_MARGIN * (1 - threshold), 1))
+    share = min(_SCREEN_MARGIN * (1 - threshold), 1)
+    screened = _with_sets(docs.select("doc_id", "text"), shingle_words, share)
     rows = materialize(screened.withColumn("node", F.monotonically_increasing_id()), "shingle-screen")
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     nodes = rows.where(can_link).groupBy("fingerprint", "n_shingles")
     nodes = nodes.agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = materialize(nodes, "shingle-sets")
 
-    suspects = materialize(_screen(rows, nodes, threshold), "suspects")
-    sets = materialize_alone(partial(_shared_shingles, docs, suspects, shingle_words, threshold), "shared-shingles")
+    suspects = materialize(_screen(rows, nodes, threshold, _buckets(nodes, share, block)), "suspects")
+    shared = partial(_shared_shingles, docs, suspects, shingle_words, threshold, _buckets(suspects, Fraction(1), block))
+    sets = materialize_alone(shared, "shared-shingles")
     search = CellSearch(sets, _cells(sets, threshold), threshold, block)
     roots, links = search.count_links() if count_links else (search.connect(), None)
 
@@ -121,36 +125,29 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}")
 
 
-def _screen(rows: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+def _buckets(nodes: DataFrame, share: Fraction, block: BlockSize) -> int:
+    """The number of blocks that a ``share`` of the nodes' shingles would fill."""
+    (shingles,) = nodes.agg(F.sum("n_shingles")).first()
+    return max(ceil(share * (shingles or 0) / block.shingles), 1)
+
+
+def _screen(rows: DataFrame, nodes: DataFrame, threshold: Fraction, buckets: int) -> DataFrame:
     """The nodes that keep enough shingles to link once those known to be theirs alone are taken away."""
-    postings = join_lookup(rows, nodes.select("node"), "node", "left_semi")
-    alone = (
-        postings.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("alone"))
-    )
+    alone = count_unshared(join_lookup(rows, nodes.select("node"), "node", "left_semi"), buckets)
     left = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
     return nodes.join(alone, "node", "left").where(left >= _least_overlap(threshold)).drop("alone")
 
 
-def _shared_shingles(docs: DataFrame, suspects: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def _shared_shingles(
+    docs: DataFrame, suspects: DataFrame, shingle_words: int, threshold: Fraction, buckets: int
+) -> DataFrame:
     """The suspects that share enough shingles with the others, with those ``shingles``, rarest first."""
     wanted = suspects.select("doc_id", "node", F.col("fingerprint").alias("wanted"))
     whole = _with_sets(join_lookup(docs.select("doc_id", "text"), wanted, "doc_id"), shingle_words, Fraction(1))
     whole = whole.where(F.col("fingerprint") == F.col("wanted")).select("node", "shingles").dropDuplicates(["node"])
-    postings = materialize(whole, "whole-sets").select("node", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    return (
-        postings.join(materialize(shared, "shingle-counts"), "shingle")
-        .repartition("node")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).shingle.alias("shingles"))
-        .join(suspects.select("node", "n_shingles", "copies"), "node")
-        .where(F.size("shingles") >= _least_overlap(threshold))
-    )
+    shared = list_shared(materialize(whole, "whole-sets"), buckets)
+    sets = join_lookup(shared, suspects.select("node", "n_shingles", "copies"), "node")
+    return sets.where(F.size("shingles") >= _least_overlap(threshold))
 
 
 def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -26,6 +26,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 _ENCODE_BYTES = 2**16
+# As a special token, this lets one call encode many texts, each by itself, provided that none of them holds it.
+_TEXT_END = "\0"
 # The first UTF-8 bytes of all white space beyond ASCII, and of the mark that SentencePiece writes for a space.
 _TWO_BYTE_BLANK, _THREE_BYTE_BLANKS = 0xC2, (0xE1, 0xE3)
 # An ideographic comma or full stop after a character from U+5000 to U+9FFF, in UTF-8.
@@ -79,7 +81,9 @@ class _Counter:
         pieces, bounds = self.split(texts)
         distinct = pieces.dictionary_encode()
         batches = balanced_by_bytes(distinct.dictionary, _ENCODE_BYTES)
-        lengths = np.array([length for batch in batches for length in self.lengths(batch.to_pylist())], np.int64)
+        # By way of NumPy, strings reach Python in a tenth of the time that ``to_pylist`` takes.
+        listed = (batch.to_numpy(zero_copy_only=False).tolist() for batch in batches)
+        lengths = np.array([length for batch in listed for length in self.lengths(batch)], np.int64)
         return run_sums(lengths[distinct.indices.to_numpy()], bounds)
 
 
@@ -110,9 +114,17 @@ def _from_ranks(content: bytes) -> _Counter:
     from tiktoken import Encoding
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encode = Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    split = partial(_split_after_words, marks=_MARKS)
-    return _safe_counter(lambda texts: list(map(len, map(encode, texts))), split)
+    end = max(ranks.values()) + 1
+    encoding = Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={_TEXT_END: end})
+
+    def lengths(texts: list[str]) -> list[int]:
+        joined = _TEXT_END.join([*texts, ""])
+        if joined.count(_TEXT_END) > len(texts):
+            return list(map(len, map(encoding.encode_ordinary, texts)))
+        ends = np.flatnonzero(encoding.encode_to_numpy(joined, allowed_special="all") == end)
+        return (np.diff(ends, prepend=-1) - 1).tolist()
+
+    return _safe_counter(lengths, partial(_split_after_words, marks=_MARKS))
 
 
 def _from_sentencepiece(content: bytes) -> _Counter:

@@ -10,12 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from haulbook.llm.batches import bounds_of, code_points
+from haulbook.llm.batches import bounds_of, code_points, utf8_bytes
 
 # Odd multipliers from the golden ratio, which spread the low bits of a number over the high ones.
 GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 GOLDEN_32 = np.uint32(0x9E3779B1)
 
+# Words of up to this many bytes are hashed all at once, eight bytes at a time; longer ones one by one.
+_SHORT_WORD_BYTES = 64
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -56,6 +60,28 @@ class Words:
         return whole
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the `Words`, and their bounds. It is read off the bytes, with no vocabulary built."""
+    data, bounds = utf8_bytes(texts)
+    solid = np.pad((data != 32) & (data - np.uint8(9) > 4), 1)
+    inside = solid[1:] & solid[:-1]
+    inside[bounds] = False
+    starts = np.flatnonzero(solid[1:] ^ inside)
+    lengths = np.flatnonzero(solid[:-1] ^ inside) - starts
+
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    hashes, unfinished = _scrambled(lengths.astype(np.uint64)), np.arange(len(starts))
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        chosen = unfinished if offset else slice(None)
+        left = lengths[chosen] - offset
+        part = eight_bytes[starts[chosen] + offset] & _LOW_BYTES.take(left, mode="clip")
+        hashes[chosen] = _scrambled(hashes[chosen] ^ part)
+        unfinished = unfinished[left > 8]
+    for word in unfinished.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, bounds)
+
+
 def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """For every word, a hash of the ``size`` words from there on, or of as many as its text has left."""
     mixed = hashes.copy()
@@ -86,6 +112,15 @@ def character_ngrams(vocabulary: pa.Array, sizes: Sequence[int], bits: int) -> t
     return np.stack(buckets), bounds
 
 
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """SplitMix64's finaliser, applied in place: different numbers stay different, and every bit affects all others."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers ^= numbers >> np.uint64(shift)
+        numbers *= np.uint64(multiplier)
+    numbers ^= numbers >> np.uint64(31)
+    return numbers
+
+
 def _run_tails(bounds: np.ndarray, length: int) -> np.ndarray:
     """The last ``length`` positions of each run between ``bounds``."""
     positions = bounds[1:, None] - np.arange(1, length + 1)

@@ -49,3 +49,9 @@ def test_the_plan_counts_every_document(spark, sample):
     texts = [doc["text"] for doc in by_id(plans.read_corpus_table(spark, sample, "documents"))]
     expected = [(len(text.encode()), n, n > 1024) for text, n in zip(texts, whole_counts(tokenizer_path(), texts))]
     assert [tuple(row.values())[1:] for row in by_id(plans.token_counts(spark, sample))] == expected
+
+
+def test_texts_that_hold_the_mark_between_texts_are_counted_like_any_other(spark):
+    path, texts = tokenizer_path(TRAINING_TOKENIZER), ["\0", "one\0two \0\0 three\0", prose(1, 50)]
+    counted = with_token_counts(documents(spark, texts).coalesce(1), path)
+    assert [row["n_tokens"] for row in by_id(counted)] == whole_counts(path, texts)
