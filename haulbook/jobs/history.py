@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.periods import is_one_of, month_of
 from haulbook.functions.values import has_activity
-from haulbook.operators.skew import broadcast_if_small, has_too_few_splits
+from haulbook.operators.skew import broadcast_if_few, has_too_few_splits, is_small, join_per_day
 from haulbook.operators.upsert import flatten, upsert
 from haulbook.schemas import HISTORY, HISTORY_KEY, LOAD_ORDER, MONTH, require_columns
 from haulbook.sources.plain import PlainTable
@@ -65,14 +65,15 @@ class StoredHistory(PlainTable):
         """Upsert the rows with activity as if one by one in ``order``; return their number, repeats included.
 
         Only the months that the batch touches are read and written. An empty batch does not open the table.
-        The batch is read twice, so store it first if it is costly to compute.
+        The batch is read up to three times, so store it first if it is costly to compute.
         """
         require_columns(batch, HISTORY)
         submitted = batch.where(has_activity()).withColumns(month_of("record_date"))
         months = self.count_by_partition(submitted)
         if months:
             self.reopen()
-            self.replace_files(self.files(months), upsert(self.read(months), submitted, order), followed=followed)
+            rows = _upsert_by_day(self.read(months), submitted, order)
+            self.replace_files(self.files(months), rows, followed=followed)
         count = sum(months.values())
         _log.info("Submitted %d rows to %d months of %s", count, len(months), self.path)
         return count
@@ -83,7 +84,7 @@ class StoredHistory(PlainTable):
         Only the files that hold one of the keys are rewritten, so the cost follows the changes and not the month.
         """
         days = count_by_day(changes)
-        keys = broadcast_if_small(changes.select(*HISTORY_KEY))
+        keys = broadcast_if_few(changes.select(*HISTORY_KEY), sum(days.values()))
         files = self.files_with(read_days(self, days), keys)
         stored = self.read_files(files)
         unchanged = stored.join(keys, list(HISTORY_KEY), "left_anti")
@@ -91,6 +92,18 @@ class StoredHistory(PlainTable):
         self.replace_files(files, rows, _rows_per_file(stored.count() + sum(days.values())), followed)
 
 
+def _upsert_by_day(stored: DataFrame, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`upsert`, with the days of a large history that ``batch`` does not bring left out of the shuffle.
+
+    Those also end up in files of their own, which a later change to the batch's days need not rewrite.
+    """
+    if is_small(stored):
+        return upsert(stored, batch, order)
+    days = batch.select("record_date").distinct()
+    brought, others = (join_per_day(stored, days, "record_date", how) for how in ("left_semi", "left_anti"))
+    return upsert(brought, batch, order).unionByName(others)
+
+
 def _in_whole_days(rows: DataFrame) -> DataFrame:
     """``rows`` shuffled so that a day lies in as few files as it needs, and a change to it rewrites only those."""
     return rows.hint("rebalance", "record_date").sortWithinPartitions(*MONTH, "record_date")

@@ -14,6 +14,7 @@ BROADCAST_BYTES = ("spark.haulbook.broadcastBytes", 8 * 2**20)
 HEAVY_GROUP_ROWS = ("spark.haulbook.heavyGroupRows", 50_000)
 
 _SPREAD_BYTES_PER_CORE = 32 * 2**20
+_KEY_ROW_BYTES = 32
 
 
 def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
@@ -46,6 +47,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """``count`` rows of ``keys``, marked for broadcast if they are few and for a shuffled join if not.
+
+    Keys take so little room in a file that Spark's estimate would send millions of them to every executor.
+    """
+    few = count * _KEY_ROW_BYTES <= _setting(keys.sparkSession, BROADCAST_BYTES)
+    return keys.hint("broadcast" if few else "merge")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a table that should be small: broadcast if it is, else shuffled, where Spark splits skewed partitions."""
     return rows.join(broadcast_if_small(_measured(lookup)), on, how)

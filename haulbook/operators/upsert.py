@@ -25,13 +25,24 @@ def collapse_writes(batch: DataFrame, order: Sequence[str], counted: str = "true
     ``first_at`` and ``last_at`` are the positions of those two rows. Rows that fail the SQL test ``counted`` only
     name their key; a key without any other row has nulls.
     """
-    positioned = batch.selectExpr("*", f"if({counted}, struct({', '.join(order)}), NULL) AS position")
-    return positioned.groupBy(*HISTORY_KEY).agg(
-        F.expr(f"min_by({KEPT}, position) AS kept"),
-        F.expr(f"max_by({UPDATED}, position) AS updated"),
-        F.expr("min(position) AS first_at"),
-        F.expr("max(position) AS last_at"),
+    # Spark copies every struct of an aggregate anew for each row, so position and columns share one flat struct.
+    first, last = (", ".join(dict.fromkeys((*order, *columns))) for columns in (KEPT_COLUMNS, UPDATED_COLUMNS))
+    ends = batch.groupBy(*HISTORY_KEY).agg(
+        F.expr(f"min(if({counted}, struct({first}), NULL)) AS first_row"),
+        F.expr(f"max(if({counted}, struct({last}), NULL)) AS last_row"),
     )
+    return ends.selectExpr(
+        *HISTORY_KEY,
+        f"{_part_of('first_row', KEPT_COLUMNS)} AS kept",
+        f"{_part_of('last_row', UPDATED_COLUMNS)} AS updated",
+        f"{_part_of('first_row', order)} AS first_at",
+        f"{_part_of('last_row', order)} AS last_at",
+    )
+
+
+def _part_of(row: str, names: Sequence[str]) -> str:
+    """SQL for a struct of some fields of the struct ``row``; null if that is."""
+    return f"if({row} IS NULL, NULL, struct({', '.join(f'{row}.{name} AS {name}' for name in names)}))"
 
 
 def match_stored(stored: DataFrame, writes: DataFrame, *carried: str) -> DataFrame:

@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 
 from haulbook.jobs.compaction import compact_history
 from haulbook.jobs.history import StoredHistory
-from haulbook.plans import streams
+from haulbook.operators.skew import BROADCAST_BYTES
+from haulbook.plans import streams, sync_sql
 from haulbook.schemas import HISTORY
 from haulbook.sources import files
 from haulbook.sources.files import Folder
 from haulbook.sources.tables import read_registry, stream_table
+from haulbook.streaming import history as history_streams
 from haulbook.streaming.history import HistoryUpsert, ResponseSync
 from haulbook.streaming.readings import DailyRollup
 from haulbook.streaming.status import CurrentStatus
 from tests.crafted import LOOKUPS, days_body, fact, registry, response
-from tests.support import at, day, frame, values, write_tables
+from tests.support import assert_same_rows, at, day, frame, query_tables, values, write_tables
+from tests.test_physical_plans import physical_plan
 from tests.test_streams import Feed, reading
 
+NOTHING_IS_SMALL = {BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write(plate, record_date, km, seq=1, load_date="2024-01-13"):
     return fact(plate, record_date, distance_km=km, write_seq=seq, load_date=day(load_date))
@@ -118,6 +123,57 @@ def test_a_streamed_body_is_read_once(spark, writers, settings, tmp_path, betwee
     assert reads.value == 2
 
 
+def test_runs_and_loads_end_in_the_same_history_when_nothing_counts_as_small(spark, crafted, settings):
+    settings(NOTHING_IS_SMALL)
+    history = streams.consolidate_history_sources(spark, crafted)
+    assert_same_rows(history, query_tables(crafted, sync_sql.CONSOLIDATED_HISTORY))
+
+
+def test_a_large_batch_displaces_its_own_answers_and_leaves_other_plates_alone(writers, settings):
+    settings(NOTHING_IS_SMALL)
+    writers.stream_responses(*(response(plate, days_body(d5=50, d6=60), attempt=2) for plate in "AB"))
+    writers.save(write("B", "2024-01-05", 7.0))
+    writers.stream_responses(response("A", days_body(d5=51)))
+    assert writers.as_outsider() == [("A", 5, 51.0), ("B", 5, 7.0), ("B", 6, 60.0)]
+
+
+def test_answered_days_lie_in_even_files_and_are_shuffled_and_sorted_once(writers, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ResponseSync, "write", lambda _, writes, *__: plans.append(physical_plan(writes)))
+    monkeypatch.setattr(history_streams, "_LEAST_FILE_DAYS", 1, raising=False)
+    writers.stream_responses(response("A", days_body(d5=50, d6=60, d7=70)))
+    (plan,) = plans
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    assert len(list(writers.folder.glob("sync/answered_days/run_date=*/*/*/*.parquet"))) == 3
+
+
+@pytest.mark.parametrize(("plates", "broadcast"), [(10, True), (20_000, False)])
+def test_changed_keys_are_broadcast_only_while_they_are_few(spark, writers, settings, monkeypatch, plates, broadcast):
+    settings({BROADCAST_BYTES[0]: "200000"})
+    plans, files_with = [], StoredHistory.files_with
+
+    def watched(history, rows, keys):
+        plans.append(physical_plan(rows.join(keys, keys.columns, "left_semi")))
+        return files_with(history, rows, keys)
+
+    monkeypatch.setattr(StoredHistory, "files_with", watched)
+    one_day = frame(spark, "pending_facts", [write("A", "2024-01-05", 1.0)]).drop("plate")
+    job = HistoryUpsert(spark, writers.path, f"{writers.folder}/upsert")
+    job.apply(one_day.selectExpr("*", f"explode(transform(sequence(1, {plates}), n -> string(n))) AS plate"))
+    assert ["Broadcast" in plan for plan in plans] == [broadcast]
+    assert writers.history().read().count() == plates + 1
+
+
+def test_a_save_to_a_large_history_keeps_other_days_apart_from_its_own(writers, settings):
+    writers.save(*(write(plate, f"2024-01-0{n}", 1.0) for plate in "AB" for n in (5, 6)))
+    settings(NOTHING_IS_SMALL)
+    writers.save(write("A", "2024-01-06", 2.0))
+    before = writers.history().commit.version
+    writers.stream_rows(write("B", "2024-01-06", 3.0))
+    assert values(writers.history().read(since=before), "plate", "distance_km") == [("A", 2.0), ("B", 3.0)]
+    assert writers.as_outsider() == [("A", 5, 1.0), ("A", 6, 2.0), ("B", 5, 1.0), ("B", 6, 3.0)]
+
+
 def test_one_streamed_row_rewrites_one_small_file_and_its_redelivery_nothing(spark, writers):
     one_day = frame(spark, "telemetry_history", [fact("A", "2024-01-05")]).drop("plate")
     writers.history().load(one_day.selectExpr("*", "explode(transform(sequence(1, 40000), n -> string(n))) AS plate"))
